@@ -1,0 +1,97 @@
+-- Reference SQL (DuckDB) for the merged disaster table: one row per declared
+-- disaster with public assistance, over views named declarations,
+-- public_assistance and disaster_summaries.  Row position is the scan order.
+WITH decl AS (
+    SELECT
+        disasterNumber, state, declarationType, fyDeclared, incidentType, region, designatedArea,
+        row_number() OVER () AS pos,
+        CASE WHEN regexp_full_match(declarationDate, '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?')
+             THEN CASE WHEN regexp_matches(declarationDate, '(Z|[+-]\d{2}:\d{2})$')
+                       THEN TRY_CAST(declarationDate AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+                       ELSE TRY_CAST(declarationDate AS TIMESTAMP) END END AS declarationDate,
+        CASE WHEN regexp_full_match(incidentBeginDate, '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?')
+             THEN CASE WHEN regexp_matches(incidentBeginDate, '(Z|[+-]\d{2}:\d{2})$')
+                       THEN TRY_CAST(incidentBeginDate AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+                       ELSE TRY_CAST(incidentBeginDate AS TIMESTAMP) END END AS incidentBeginDate,
+        CASE WHEN regexp_full_match(incidentEndDate, '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?')
+             THEN CASE WHEN regexp_matches(incidentEndDate, '(Z|[+-]\d{2}:\d{2})$')
+                       THEN TRY_CAST(incidentEndDate AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+                       ELSE TRY_CAST(incidentEndDate AS TIMESTAMP) END END AS incidentEndDate,
+        CASE lower(paProgramDeclared) WHEN 'true' THEN true WHEN 'false' THEN false END AS paProgramDeclared,
+        CASE lower(iaProgramDeclared) WHEN 'true' THEN true WHEN 'false' THEN false END AS iaProgramDeclared,
+        CASE lower(hmProgramDeclared) WHEN 'true' THEN true WHEN 'false' THEN false END AS hmProgramDeclared,
+        CASE lower(tribalRequest) WHEN 'true' THEN true WHEN 'false' THEN false END AS tribalRequest
+    FROM declarations
+),
+ordered AS (
+    SELECT *, (CASE WHEN declarationDate IS NULL THEN 1 ELSE 0 END) AS dnull,
+           coalesce(epoch_us(declarationDate), 0) AS dus
+    FROM decl WHERE disasterNumber IS NOT NULL
+),
+rolled AS (
+    SELECT disasterNumber,
+        arg_min(state, (dnull, dus, pos)) FILTER (WHERE state IS NOT NULL) AS state,
+        arg_min(declarationType, (dnull, dus, pos)) FILTER (WHERE declarationType IS NOT NULL) AS declarationType,
+        min(declarationDate) AS declarationDate,
+        arg_min(fyDeclared, (dnull, dus, pos)) FILTER (WHERE fyDeclared IS NOT NULL) AS fyDeclared,
+        arg_min(incidentType, (dnull, dus, pos)) FILTER (WHERE incidentType IS NOT NULL) AS incidentType,
+        min(incidentBeginDate) AS incidentBeginDate,
+        max(incidentEndDate) AS incidentEndDate,
+        arg_min(region, (dnull, dus, pos)) FILTER (WHERE region IS NOT NULL) AS region,
+        arg_min(paProgramDeclared, (dnull, dus, pos)) FILTER (WHERE paProgramDeclared IS NOT NULL) AS paProgramDeclared,
+        arg_min(iaProgramDeclared, (dnull, dus, pos)) FILTER (WHERE iaProgramDeclared IS NOT NULL) AS iaProgramDeclared,
+        arg_min(hmProgramDeclared, (dnull, dus, pos)) FILTER (WHERE hmProgramDeclared IS NOT NULL) AS hmProgramDeclared,
+        arg_min(tribalRequest, (dnull, dus, pos)) FILTER (WHERE tribalRequest IS NOT NULL) AS tribalRequest,
+        count(designatedArea) AS numDesignatedAreas
+    FROM ordered GROUP BY disasterNumber
+),
+summ_pos AS (
+    SELECT *, row_number() OVER () AS pos FROM disaster_summaries
+),
+summ AS (
+    SELECT * FROM summ_pos
+    QUALIFY row_number() OVER (PARTITION BY disasterNumber ORDER BY pos) = 1
+),
+summ_money AS (
+    SELECT disasterNumber,
+        coalesce(CASE WHEN isnan(totalNumberIaApproved) THEN NULL ELSE totalNumberIaApproved END, 0) AS totalNumberIaApproved,
+        coalesce(CASE WHEN isnan(totalAmountIhpApproved) THEN NULL ELSE totalAmountIhpApproved END, 0) AS totalAmountIhpApproved,
+        coalesce(CASE WHEN isnan(totalAmountHaApproved) THEN NULL ELSE totalAmountHaApproved END, 0) AS totalAmountHaApproved,
+        coalesce(CASE WHEN isnan(totalAmountOnaApproved) THEN NULL ELSE totalAmountOnaApproved END, 0) AS totalAmountOnaApproved,
+        coalesce(CASE WHEN regexp_full_match(totalObligatedAmountPa, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+                      THEN TRY_CAST(totalObligatedAmountPa AS DOUBLE) END, 0) AS totalObligatedAmountPa,
+        coalesce(CASE WHEN isnan(totalObligatedAmountCatAb) THEN NULL ELSE totalObligatedAmountCatAb END, 0) AS totalObligatedAmountCatAb,
+        coalesce(CASE WHEN isnan(totalObligatedAmountCatC2g) THEN NULL ELSE totalObligatedAmountCatC2g END, 0) AS totalObligatedAmountCatC2g,
+        coalesce(CASE WHEN isnan(totalObligatedAmountHmgp) THEN NULL ELSE totalObligatedAmountHmgp END, 0) AS totalObligatedAmountHmgp
+    FROM summ
+),
+pa AS (
+    SELECT disasterNumber,
+        sum(coalesce(CASE WHEN regexp_full_match(projectAmount, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+                          THEN TRY_CAST(projectAmount AS DOUBLE) END, 0)) AS projectAmount,
+        sum(coalesce(CASE WHEN isnan(federalShareObligated) THEN NULL ELSE federalShareObligated END, 0)) AS federalShareObligated,
+        sum(coalesce(CASE WHEN isnan(totalObligated) THEN NULL ELSE totalObligated END, 0)) AS totalObligated,
+        sum(coalesce(CASE WHEN isnan(mitigationAmount) THEN NULL ELSE mitigationAmount END, 0)) AS mitigationAmount,
+        count(pwNumber) AS numProjects
+    FROM public_assistance WHERE disasterNumber IS NOT NULL GROUP BY disasterNumber
+)
+SELECT r.disasterNumber, r.state, r.declarationType, r.declarationDate, r.fyDeclared, r.incidentType,
+    r.incidentBeginDate, coalesce(r.incidentEndDate, r.incidentBeginDate) AS incidentEndDate, r.region,
+    r.paProgramDeclared, r.iaProgramDeclared, r.hmProgramDeclared, r.tribalRequest, r.numDesignatedAreas,
+    coalesce(s.totalNumberIaApproved, 0) AS totalNumberIaApproved,
+    coalesce(s.totalAmountIhpApproved, 0) AS totalAmountIhpApproved,
+    coalesce(s.totalAmountHaApproved, 0) AS totalAmountHaApproved,
+    coalesce(s.totalAmountOnaApproved, 0) AS totalAmountOnaApproved,
+    coalesce(s.totalObligatedAmountPa, 0) AS totalObligatedAmountPa,
+    coalesce(s.totalObligatedAmountCatAb, 0) AS totalObligatedAmountCatAb,
+    coalesce(s.totalObligatedAmountCatC2g, 0) AS totalObligatedAmountCatC2g,
+    coalesce(s.totalObligatedAmountHmgp, 0) AS totalObligatedAmountHmgp,
+    coalesce(p.projectAmount, 0) AS projectAmount,
+    coalesce(p.federalShareObligated, 0) AS federalShareObligated,
+    coalesce(p.totalObligated, 0) AS totalObligated,
+    coalesce(p.mitigationAmount, 0) AS mitigationAmount,
+    coalesce(p.numProjects, 0) AS numProjects
+FROM rolled r
+LEFT JOIN summ_money s ON r.disasterNumber = s.disasterNumber
+LEFT JOIN pa p ON r.disasterNumber = p.disasterNumber
+WHERE r.paProgramDeclared
