@@ -16,6 +16,7 @@ from reliefcost.functions.numeric import log1p_clip
 from reliefcost.operators import profile as Pr
 from reliefcost.operators import relations as R
 from reliefcost.operators.features import numeric_columns
+from reliefcost.operators.quantiles import approx_quantile_columns
 from reliefcost.plans.cleaning import median_cost_by, merged_table
 
 
@@ -223,3 +224,31 @@ def exploratory_report(spark: SparkSession, raw_root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- Approximate versions for very large merged tables ---------------------------
+
+
+def approx_describe_numeric(spark: SparkSession, raw_root: str) -> DataFrame:
+    """``describe_numeric`` with sketch quartiles (rank error at most 1% of n)."""
+    m = _merged(spark, raw_root)
+    long = Pr.long_form(m, numeric_columns(m))
+    exact = long.groupBy("column").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    q = approx_quantile_columns(long, "value", Pr.QUARTILES, ["column"], accuracy=1000)
+    return exact.join(q.drop("n"), "column").select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def approx_median_cost_by_category(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Sketch median of the cost target for every value of each category column, all groups kept."""
+    m = _merged(spark, raw_root)
+    cols = [c for c in P.MEDIAN_CATEGORIES if c in m.columns]
+    long = Pr.long_form(m, cols, lambda c: F.col(c).cast("string"), keep=[P.TARGET]).where(F.col("value").isNotNull())
+    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("disasters"))
+    med = approx_quantile_columns(long, P.TARGET, {"median_cost": 0.5}, ["column", "value"], accuracy=1000)
+    return counts.join(med.drop("n"), ["column", "value"], "left").select("column", "value", "disasters", "median_cost")
