@@ -3,6 +3,11 @@
 Raw disaster tables carry dates, programme flags and money as text.  Each rule
 here is one JVM-side expression, so it runs inside whole-stage codegen and
 never leaves the executor.  None of them depends on the session time zone.
+
+Every rule is written once as SQL text over an input expression (``*_sql``)
+and wrapped as a ``Column`` with a single ``F.expr`` call: building wide
+projections then costs one round trip to the JVM per column instead of one
+per function call.
 """
 
 from __future__ import annotations
@@ -12,18 +17,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 # ISO 8601: a date, or a date-time with optional seconds, fraction and zone.
-ISO_TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
-)
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
 _ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-_EPOCH_NTZ_TEXT = "1970-01-01 00:00:00"
 
 # A plain decimal: optional sign, digits with optional fraction, optional exponent.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A raw SQL string literal: backslashes are kept as written."""
+    return "r'" + text.replace("'", "\\'") + "'"
+
+
+def text_literal(text: str) -> str:
+    """A SQL string literal with quotes and backslashes escaped."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _text(c: Column | str) -> str | None:
+    return ident(c) if isinstance(c, str) else None
+
+
+def iso_timestamp_sql(s: str) -> str:
+    """SQL text: ISO 8601 text to a UTC wall-clock ``timestamp_ntz``, else null."""
+    zoned = f"timestampadd(MICROSECOND, unix_micros(try_cast({s} AS TIMESTAMP)), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return (
+        f"CASE WHEN {s} RLIKE {sql_string(ISO_TIMESTAMP_PATTERN)} THEN "
+        f"CASE WHEN {s} RLIKE {sql_string(_ZONE_SUFFIX)} THEN {zoned} ELSE try_cast({s} AS TIMESTAMP_NTZ) END END"
+    )
 
 
 def iso_timestamp(c: Column | str) -> Column:
@@ -35,26 +61,44 @@ def iso_timestamp(c: Column | str) -> Column:
     becomes null.  Zoned text goes through its epoch microseconds, which do
     not depend on the session time zone.
     """
-    s = _col(c)
+    s = _text(c)
+    if s is not None:
+        return F.expr(iso_timestamp_sql(f"CAST({s} AS STRING)"))
     zoned = F.timestamp_add(
-        "MICROSECOND", F.unix_micros(s.try_cast("timestamp")), F.lit(_EPOCH_NTZ_TEXT).cast("timestamp_ntz")
-    )
-    return F.when(
-        s.rlike(ISO_TIMESTAMP_PATTERN),
-        F.when(s.rlike(_ZONE_SUFFIX), zoned).otherwise(s.try_cast("timestamp_ntz")),
+        "MICROSECOND", F.unix_micros(c.try_cast("timestamp")), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     )
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), F.when(c.rlike(_ZONE_SUFFIX), zoned).otherwise(c.try_cast("timestamp_ntz")))
 
 
 def is_iso_timestamp(c: Column | str) -> Column:
     """True where the text is a readable ISO 8601 time, null where it is null."""
-    s = _col(c)
-    return F.when(s.isNull(), F.lit(None)).otherwise(iso_timestamp(s).isNotNull())
+    s = _text(c)
+    if s is None:
+        return F.when(c.isNull(), F.lit(None)).otherwise(iso_timestamp(c).isNotNull())
+    return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE ({iso_timestamp_sql(f'CAST({s} AS STRING)')}) IS NOT NULL END")
+
+
+def strict_flag_sql(s: str) -> str:
+    return f"CASE lower(CAST({s} AS STRING)) WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
 def strict_flag(c: Column | str) -> Column:
     """``true``/``false`` after lower-casing; anything else (``1``, `` true``) is null."""
-    s = F.lower(_col(c).cast("string"))
-    return F.when(s == "true", F.lit(True)).when(s == "false", F.lit(False))
+    s = _text(c)
+    if s is not None:
+        return F.expr(strict_flag_sql(s))
+    low = F.lower(c.cast("string"))
+    return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+
+
+def money_sql(s: str, numeric: bool) -> str:
+    """SQL text of the money rule over expression ``s``."""
+    if numeric:
+        value = f"CAST({s} AS DOUBLE)"
+    else:
+        t = f"CAST({s} AS STRING)"
+        value = f"CASE WHEN {t} RLIKE {sql_string(PLAIN_DECIMAL_PATTERN)} THEN try_cast({t} AS DOUBLE) END"
+    return f"coalesce(nanvl({value}, CAST(NULL AS DOUBLE)), 0D)"
 
 
 def money(c: Column | str, dtype: DataType | None = None) -> Column:
@@ -64,30 +108,43 @@ def money(c: Column | str, dtype: DataType | None = None) -> Column:
     and null mapped to 0; text must match the plain-decimal pattern first, so
     ``1,234.50``, ``$5,000``, ``NA``, ``1d`` and ``Infinity`` all become 0.
     """
-    x = _col(c)
-    if dtype is not None and isinstance(dtype, NumericType):
-        value = x.cast("double")
+    numeric = dtype is not None and isinstance(dtype, NumericType)
+    s = _text(c)
+    if s is not None:
+        return F.expr(money_sql(s, numeric))
+    if numeric:
+        value = c.cast("double")
     else:
-        s = x.cast("string")
-        value = F.when(s.rlike(PLAIN_DECIMAL_PATTERN), s.try_cast("double"))
+        t = c.cast("string")
+        value = F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast("double"))
     return F.coalesce(F.nanvl(value, F.lit(None).cast("double")), F.lit(0.0))
 
 
 def money_readable(c: Column | str, dtype: DataType | None = None) -> Column:
     """True where a non-null value passes the money rule; NaN fails; null stays null."""
-    x = _col(c)
-    if dtype is not None and isinstance(dtype, NumericType):
-        return F.when(x.isNull(), F.lit(None)).otherwise(~F.isnan(x.cast("double")))
-    s = x.cast("string")
-    return F.when(s.isNull(), F.lit(None)).otherwise(
-        s.rlike(PLAIN_DECIMAL_PATTERN) & ~F.isnan(s.try_cast("double"))
-    )
+    numeric = dtype is not None and isinstance(dtype, NumericType)
+    s = _text(c)
+    if s is not None:
+        if numeric:
+            return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE NOT isnan(CAST({s} AS DOUBLE)) END")
+        t = f"CAST({s} AS STRING)"
+        return F.expr(
+            f"CASE WHEN {t} IS NULL THEN NULL ELSE ({t} RLIKE {sql_string(PLAIN_DECIMAL_PATTERN)} "
+            f"AND NOT isnan(try_cast({t} AS DOUBLE))) END"
+        )
+    if numeric:
+        return F.when(c.isNull(), F.lit(None)).otherwise(~F.isnan(c.cast("double")))
+    t = c.cast("string")
+    return F.when(t.isNull(), F.lit(None)).otherwise(t.rlike(PLAIN_DECIMAL_PATTERN) & ~F.isnan(t.try_cast("double")))
 
 
 def flag_readable(c: Column | str) -> Column:
     """True where a non-null flag reads as true or false under the strict rule."""
-    s = F.lower(_col(c).cast("string"))
-    return F.when(s.isNull(), F.lit(None)).otherwise(s.isin("true", "false"))
+    s = _text(c)
+    if s is None:
+        low = F.lower(c.cast("string"))
+        return F.when(low.isNull(), F.lit(None)).otherwise(low.isin("true", "false"))
+    return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE lower(CAST({s} AS STRING)) IN ('true', 'false') END")
 
 
 def is_text(dtype: DataType) -> bool:

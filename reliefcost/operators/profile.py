@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from reliefcost.functions.numeric import log1p_clip
+from reliefcost.functions.parsing import ident, text_literal
 from reliefcost.operators.cleaning import present
 from reliefcost.operators.features import numeric_columns
 from reliefcost.operators.quantiles import exact_quantile_columns
@@ -25,15 +26,29 @@ from reliefcost.operators.quantiles import exact_quantile_columns
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
+def explode_structs(fields: Sequence[str], rows: Sequence[Sequence[str]]) -> Column:
+    """One ``explode(array(named_struct(...), ...))`` expression built as SQL text.
+
+    ``rows`` holds SQL text per field; sending one expression keeps building
+    a wide long-form table to a single call into the JVM.
+    """
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"{text_literal(f)}, {v}" for f, v in zip(fields, r)) + ")" for r in rows
+    )
+    return F.expr(f"explode(array({structs}))")
+
+
 def long_form(df: DataFrame, cols: Sequence[str], value: callable = None, keep: Sequence[str] = ()) -> DataFrame:
     """``*keep, column, value``: one row per input row and listed column.
 
     ``value`` maps a column name to the expression stored (the column cast
     to double by default).
     """
+    cols = list(cols)
     value = value or (lambda c: F.col(c).cast("double"))
-    items = [F.struct(F.lit(c).alias("column"), value(c).alias("value")) for c in cols]
-    return df.select(*keep, F.explode(F.array(*items)).alias("_e")).select(*keep, "_e.column", "_e.value")
+    vals = df.select(*keep, *[value(c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    items = explode_structs(["column", "value"], [(text_literal(c), f"_v{i}") for i, c in enumerate(cols)])
+    return vals.select(*keep, items.alias("_e")).select(*keep, "_e.column", "_e.value")
 
 
 def _ranked(df: DataFrame, order: Sequence[Column], partition: Sequence[str] = (), name: str = "rank") -> DataFrame:
@@ -59,16 +74,17 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
 
 def null_counts(df: DataFrame, nan_as_null: bool = False) -> DataFrame:
     """``column, nulls`` for every column, in one aggregate."""
-    def missing(f):
-        c = F.col(f.name)
+
+    def missing(f) -> str:
+        c = ident(f.name)
         if nan_as_null and isinstance(f.dataType, (DoubleType, FloatType)):
-            return c.isNull() | F.isnan(c)
-        return c.isNull()
+            return f"count_if({c} IS NULL OR isnan({c}))"
+        return f"count_if({c} IS NULL)"
 
     fields = [f for f in df.schema.fields if not f.name.startswith("_")]
-    row = df.agg(*[F.count_if(missing(f)).alias(f"c{i}") for i, f in enumerate(fields)])
-    items = [F.struct(F.lit(f.name).alias("column"), F.col(f"c{i}").alias("nulls")) for i, f in enumerate(fields)]
-    return row.select(F.explode(F.array(*items)).alias("_e")).select("_e.*")
+    row = df.selectExpr(*[f"{missing(f)} AS c{i}" for i, f in enumerate(fields)])
+    items = explode_structs(["column", "nulls"], [(text_literal(f.name), f"c{i}") for i, f in enumerate(fields)])
+    return row.select(items.alias("_e")).select("_e.*")
 
 
 def missing_report(df: DataFrame) -> DataFrame:

@@ -27,55 +27,55 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reliefcost.functions.parsing import ident
+
 ACCURACY = 10_000
 WHOLE_GROUP_LIMIT = 2 * ACCURACY
 _MARGIN = 4.0 / ACCURACY
 
 
 def _value(value: str | Column) -> Column:
-    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    if isinstance(value, str):
+        v = f"CAST({ident(value)} AS DOUBLE)"
+        return F.expr(f"CASE WHEN {v} IS NOT NULL AND NOT isnan({v}) THEN {v} END")
+    v = value.cast("double")
     return F.when(v.isNotNull() & ~F.isnan(v), v)
 
 
 def _picked(df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str], extra: Mapping[str, Column]):
-    """The per-group aggregate (count, sketch, extras) and the exact quantiles in long form."""
+    """The per-group aggregate (count, sketch, extras) and the exact quantiles in long form.
+
+    Expressions are sent as SQL text, so building the plan costs a handful
+    of calls into the JVM whatever the number of levels.
+    """
     by = list(by)
-    v = _value(value)
+    qb = [ident(b) for b in by]
     levels: list[float] = []
     for p in probs:
         levels += [max(p - _MARGIN, 0.0), min(p + _MARGIN, 1.0)]
 
+    v = _value(value)
     groups = df.groupBy(*by).agg(
         F.count(v).alias("_n"),
         F.percentile_approx(v, levels, ACCURACY).alias("_sk"),
         *[e.alias(k) for k, e in extra.items()],
     )
-    bounds = []
+    structs = []
     for i, p in enumerate(probs):
-        small = F.col("_n") <= WHOLE_GROUP_LIMIT
-        lo = F.when(small | F.lit(levels[2 * i] <= 0.0), F.lit(float("-inf"))).otherwise(F.col("_sk")[2 * i])
-        hi = F.when(small | F.lit(levels[2 * i + 1] >= 1.0), F.lit(float("inf"))).otherwise(
-            F.col("_sk")[2 * i + 1]
-        )
-        pos = (F.col("_n") - 1) * F.lit(p)
-        bounds.append(
-            F.struct(
-                F.lit(p).alias("prob"),
-                lo.alias("_lo"),
-                hi.alias("_hi"),
-                F.floor(pos).alias("_klo"),
-                F.ceil(pos).alias("_khi"),
-                (pos - F.floor(pos)).alias("_frac"),
-            )
+        lo = f"CASE WHEN _n <= {WHOLE_GROUP_LIMIT} OR {levels[2 * i]!r}D <= 0D THEN double('-inf') ELSE _sk[{2 * i}] END"
+        hi = f"CASE WHEN _n <= {WHOLE_GROUP_LIMIT} OR {levels[2 * i + 1]!r}D >= 1D THEN double('inf') ELSE _sk[{2 * i + 1}] END"
+        pos = f"((_n - 1) * {float(p)!r}D)"
+        structs.append(
+            f"named_struct('prob', {float(p)!r}D, '_lo', {lo}, '_hi', {hi}, '_klo', floor({pos}), "
+            f"'_khi', ceil({pos}), '_frac', {pos} - floor({pos}))"
         )
     # One row per group and level: its bracket and the two ranks it needs.
-    targets = groups.where(F.col("_n") > 0).select(*by, "_n", F.explode(F.array(*bounds)).alias("_t"))
-    targets = targets.select(*by, "_n", "_t.*")
+    targets = groups.where("_n > 0").selectExpr(*qb, "_n", f"inline(array({', '.join(structs)}))")
 
-    base = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
+    base = df.select(*by, v.alias("_v")).where("_v IS NOT NULL")
     if by:
         joined = base.join(targets, by)
     else:
@@ -84,24 +84,19 @@ def _picked(df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequ
     # Values below the bracket collapse into one -inf row carrying their count.
     keys = [*by, "prob", "_n", "_klo", "_khi", "_frac"]
     inside = (
-        joined.where(F.col("_v") <= F.col("_hi"))
-        .select(*keys, F.when(F.col("_v") < F.col("_lo"), F.lit(float("-inf"))).otherwise(F.col("_v")).alias("_v"))
+        joined.where("_v <= _hi")
+        .select(*keys, F.expr("CASE WHEN _v < _lo THEN double('-inf') ELSE _v END").alias("_v"))
         .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*by, "prob").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = (
-        inside.withColumn("_end", F.sum("_c").over(w))
-        .groupBy(*keys)
-        .agg(
-            F.min(F.when(F.col("_end") > F.col("_klo"), F.col("_v"))).alias("_qlo"),
-            F.min(F.when(F.col("_end") > F.col("_khi"), F.col("_v"))).alias("_qhi"),
-        )
+        .agg(F.expr("count(1)").alias("_c"))
     )
-    q = F.when(F.col("_frac") == 0, F.col("_qlo")).otherwise(
-        F.col("_qlo") + F.col("_frac") * (F.col("_qhi") - F.col("_qlo"))
+    part = ", ".join([*qb, "prob"])
+    running = F.expr(f"sum(_c) OVER (PARTITION BY {part} ORDER BY _v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+    picked = inside.select(*keys, "_v", running.alias("_end")).groupBy(*keys).agg(
+        F.expr("min(CASE WHEN _end > _klo THEN _v END) AS _qlo"),
+        F.expr("min(CASE WHEN _end > _khi THEN _v END) AS _qhi"),
     )
-    return groups.drop("_sk"), picked.select(*by, "prob", q.alias("quantile"))
+    q = "CASE WHEN _frac = 0 THEN _qlo ELSE _qlo + _frac * (_qhi - _qlo) END AS quantile"
+    return groups.drop("_sk"), picked.selectExpr(*qb, "prob", q)
 
 
 def exact_quantiles(
@@ -139,7 +134,7 @@ def exact_quantile_columns(
     extra = dict(extra or {})
     groups, picked = _picked(df, value, [float(levels[k]) for k in names], by, extra)
     wide = picked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("prob") == F.lit(float(levels[k])), F.col("quantile"))).alias(k) for k in names]
+        *[F.expr(f"max(CASE WHEN prob = {float(levels[k])!r}D THEN quantile END) AS {ident(k)}") for k in names]
     )
     out = groups.join(wide, by, "left") if by else groups.crossJoin(wide)
     return out.select(*by, F.col("_n").alias("n"), *extra.keys(), *names)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reliefcost.functions.numeric import log1p_clip
 from reliefcost.operators.cleaning import present
-from reliefcost.operators.profile import _ranked, long_form
+from reliefcost.functions.parsing import text_literal
+from reliefcost.operators.profile import _ranked, explode_structs, long_form
 from reliefcost.operators.quantiles import exact_median
 
 
@@ -92,11 +93,8 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], transform=log1p_clip) -> Dat
     cols = list(cols)
     vals = df.select(*[transform(c).alias(f"_v{i}") for i, c in enumerate(cols)])
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    items = [
-        F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"_v{i}").alias("x"), F.col(f"_v{j}").alias("y"))
-        for i, j in pairs
-    ]
-    long = vals.select(F.explode(F.array(*items)).alias("_e")).select("_e.*")
+    items = explode_structs(["a", "b", "x", "y"], [(str(i), str(j), f"_v{i}", f"_v{j}") for i, j in pairs])
+    long = vals.select(items.alias("_e")).select("_e.*")
     long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     stats = long.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -119,9 +117,8 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], transform=log1p_clip) -> Dat
     )
     mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "pairs", "r")
     full = half.unionByName(mirrored)
-    label = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("a") + 1)
-    label_b = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("b") + 1)
-    return full.select(label.alias("col_a"), label_b.alias("col_b"), "pairs", "r")
+    names_sql = "array(" + ", ".join(text_literal(c) for c in cols) + ")"
+    return full.selectExpr(f"element_at({names_sql}, a + 1) AS col_a", f"element_at({names_sql}, b + 1) AS col_b", "pairs", "r")
 
 
 def top_correlations(matrix: DataFrame, target: str, k: int | None = 15) -> DataFrame:

@@ -110,16 +110,20 @@ _MERGED: dict[tuple[str, str], DataFrame] = {}
 
 
 def merged_table(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The merged table for ``raw_root``, built on first use and kept for the session.
+    """The merged table for ``raw_root``, written once per session and read back.
 
     Profiling jobs all start from it, as the exploratory analysis reads the
-    saved merged table.  It is persisted (memory, spilling to disk), so a
-    lost executor only recomputes its own partitions from the raw scans.
+    saved merged table.  Writing it to the shared checkpoint folder cuts the
+    lineage: later plans start from a Parquet scan (with column pruning and
+    pushdown) instead of re-analysing the whole cleaning plan, and a lost
+    executor never forces the cleaning to run again.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_root) if "://" not in raw_root else raw_root)
     df = _MERGED.get(key)
     if df is None:
-        df = build_merged(load_raw_tables(spark, raw_root)).persist()
+        path = fresh_path(spark, "merged-session")
+        write_parquet(build_merged(load_raw_tables(spark, raw_root)), path)
+        df = spark.read.parquet(path)
         _MERGED[key] = df
     return df
 
