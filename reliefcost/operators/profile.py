@@ -126,11 +126,13 @@ def describe_all(df: DataFrame) -> DataFrame:
     texts = [f.name for f in fields if isinstance(f.dataType, (StringType, BooleanType))]
     times = [f.name for f in fields if isinstance(f.dataType, (TimestampType, TimestampNTZType))]
     parts = []
-    if nums:
-        parts.append(_numeric_summary(long_form(df, nums)))
-    if times:
-        micros = long_form(df, times, lambda c: epoch_micros(df, c))
-        parts.append(_numeric_summary(micros, with_std=False))
+    if nums or times:
+        # Numbers and times share one quantile pass; times have no std.
+        long = long_form(df, nums + times, lambda c: epoch_micros(df, c) if c in times else F.col(c).cast("double"))
+        summary = _numeric_summary(long)
+        if times:
+            summary = summary.withColumn("std", F.when(~F.col("column").isin(*times), F.col("std")))
+        parts.append(summary)
     if texts:
         long = long_form(df, texts, lambda c: F.col(c).cast("string")).where(F.col("value").isNotNull())
         counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))

@@ -142,15 +142,20 @@ def raw_null_counts(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def orphan_project_disasters(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Disasters with funded projects but no declaration: rows, counted projects and obligations."""
+    """Disasters with funded projects but no declaration: rows, counted projects and obligations.
+
+    Projects are reduced to one row per disaster first (partially aggregated
+    on each task), so the anti-join compares one row per key on each side and
+    a disaster holding a large share of the projects never meets the join whole.
+    """
     pa = _project_money(_table(spark, raw_root, "public_assistance")).where(F.col(P.KEY).isNotNull())
-    decl = _table(spark, raw_root, "declarations").select(P.KEY).where(F.col(P.KEY).isNotNull())
-    orphans = pa.join(decl, P.KEY, "left_anti")
-    return orphans.groupBy(P.KEY).agg(
+    per_disaster = pa.groupBy(P.KEY).agg(
         F.count(F.lit(1)).alias("project_rows"),
         F.count(P.PROJECT_COUNTED).alias("numProjects"),
         F.sum("totalObligated").alias("totalObligated"),
     )
+    declared = _table(spark, raw_root, "declarations").select(P.KEY).where(F.col(P.KEY).isNotNull()).distinct()
+    return per_disaster.join(declared, P.KEY, "left_anti")
 
 
 def summary_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:

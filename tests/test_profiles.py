@@ -170,3 +170,31 @@ def test_pair_table_and_density(spark, sf001, merged):
         exp = np.exp(-0.5 * ((grid[:, None] - v[None, :]) / h) ** 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
         got = dens[dens.column == label].sort_values("point")
         assert np.allclose(got["x"], grid) and np.allclose(got["density"], exp, rtol=1e-9)
+
+
+def test_describe_all(spark, sf001, merged):
+    got = X.describe_all(spark, sf001).toPandas().set_index("column")
+    assert list(got.index) == list(merged.columns)
+    for c in merged.columns:
+        s = merged[c].dropna()
+        row = got.loc[c]
+        assert row["count"] == len(s), c
+        kind = merged[c].dtype.kind
+        if kind in "O" or merged[c].dtype == bool:
+            text = s.map(lambda v: ("true" if v else "false") if isinstance(v, (bool, np.bool_)) else str(v))
+            vc = text.value_counts()
+            top = sorted(vc.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+            assert (row["unique"], row["top"], row["freq"]) == (len(vc), top[0], top[1]), c
+            assert np.isnan(row["mean"]) or row["mean"] is None
+        elif kind == "M":
+            us = (s - pd.Timestamp("1970-01-01")) // pd.Timedelta(microseconds=1)
+            us = us.astype(float)
+            assert row["mean"] == pytest.approx(us.mean(), rel=1e-12)
+            assert (row["min"], row["max"]) == (us.min(), us.max())
+            assert row["p50"] == pytest.approx(np.quantile(us, 0.5), rel=1e-12)
+            assert row["std"] is None or np.isnan(row["std"])
+        else:
+            v = s.astype(float)
+            assert row["mean"] == pytest.approx(v.mean(), rel=1e-9)
+            assert row["p75"] == pytest.approx(np.quantile(v, 0.75), rel=1e-12)
+            assert row["std"] == pytest.approx(v.std(), rel=1e-9)
