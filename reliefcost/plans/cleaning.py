@@ -14,6 +14,7 @@ the roll-up on purpose: moving it earlier would change which rows are first.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,30 @@ from reliefcost.sources.writers import write_parquet
 from reliefcost.session import fresh_path
 
 
+# Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
+MERGED_DISASTERS_SQL = (Path(__file__).parent / "sql" / "merged_disasters.sql").read_text(encoding="utf-8")
+
+MEDIAN_COST_BY_INCIDENT_TYPE_SQL = f"""
+SELECT incidentType, count(*) AS disasters, quantile_cont(totalObligatedAmountPa, 0.5) AS median_cost
+FROM ({MERGED_DISASTERS_SQL}) AS merged
+WHERE incidentType IS NOT NULL
+GROUP BY incidentType
+"""
+
+PROJECT_COST_TOTALS_SQL = r"""
+SELECT disasterNumber,
+    sum(coalesce(CASE WHEN regexp_full_match(projectAmount, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+                      THEN TRY_CAST(projectAmount AS DOUBLE) END, 0)) AS projectAmount,
+    sum(coalesce(CASE WHEN isnan(federalShareObligated) THEN NULL ELSE federalShareObligated END, 0)) AS federalShareObligated,
+    sum(coalesce(CASE WHEN isnan(totalObligated) THEN NULL ELSE totalObligated END, 0)) AS totalObligated,
+    sum(coalesce(CASE WHEN isnan(mitigationAmount) THEN NULL ELSE mitigationAmount END, 0)) AS mitigationAmount,
+    count(pwNumber) AS numProjects
+FROM public_assistance
+WHERE disasterNumber IS NOT NULL
+GROUP BY disasterNumber
+"""
+
+
 # -- Per-table cleaning -----------------------------------------------------
 
 

@@ -17,7 +17,32 @@ from reliefcost.operators import profile as Pr
 from reliefcost.operators import relations as R
 from reliefcost.operators.features import numeric_columns
 from reliefcost.operators.quantiles import approx_quantile_columns
-from reliefcost.plans.cleaning import median_cost_by, merged_table
+from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, median_cost_by, merged_table
+
+# Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
+DISASTERS_PER_YEAR_SQL = f"""
+SELECT CAST(year(declarationDate) AS INTEGER) AS year, count(*) AS disasters
+FROM ({MERGED_DISASTERS_SQL}) AS merged
+WHERE declarationDate IS NOT NULL
+GROUP BY 1
+"""
+
+TARGET_ZERO_NULL_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE totalObligatedAmountPa = 0) AS zero_rows,
+       count(*) FILTER (WHERE totalObligatedAmountPa IS NULL) AS null_rows,
+       count(*) AS rows
+FROM ({MERGED_DISASTERS_SQL}) AS merged
+"""
+
+YEARLY_COST_STATS_SQL = f"""
+SELECT CAST(year(declarationDate) AS INTEGER) AS year,
+       quantile_cont(totalObligatedAmountPa, 0.5) AS median_cost,
+       coalesce(sum(totalObligatedAmountPa), 0) AS total_cost,
+       count(totalObligatedAmountPa) AS disasters
+FROM ({MERGED_DISASTERS_SQL}) AS merged
+WHERE declarationDate IS NOT NULL
+GROUP BY 1
+"""
 
 
 def _merged(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -23,6 +23,61 @@ from reliefcost.plans.cleaning import clean_public_assistance
 from reliefcost.sources.tables import POSITION, load_raw_tables, visible_columns
 
 
+# Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
+_MONEY_SQL = r"coalesce(CASE WHEN regexp_full_match({c}, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST({c} AS DOUBLE) END, 0)"
+_DOUBLE_MONEY_SQL = "coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0)"
+_ISO_SQL = (
+    r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}(T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}:\d{{2}})?)?') "
+    r"THEN CASE WHEN regexp_matches({c}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN TRY_CAST({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' "
+    r"ELSE TRY_CAST({c} AS TIMESTAMP) END END"
+)
+
+DAMAGE_CATEGORY_COSTS_SQL = f"""
+SELECT damageCategoryCode, count(*) AS projects,
+       sum({_MONEY_SQL.format(c="projectAmount")}) AS total_amount,
+       quantile_cont({_MONEY_SQL.format(c="projectAmount")}, 0.5) AS median_amount
+FROM public_assistance
+WHERE damageCategoryCode IS NOT NULL
+GROUP BY damageCategoryCode
+"""
+
+DESIGNATIONS_PER_YEAR_SQL = f"""
+SELECT CAST(year({_ISO_SQL.format(c="declarationDate")}) AS INTEGER) AS year,
+       count(*) AS designations, count(DISTINCT disasterNumber) AS disasters
+FROM declarations
+WHERE ({_ISO_SQL.format(c="declarationDate")}) IS NOT NULL
+GROUP BY 1
+"""
+
+YEARLY_PROJECT_OBLIGATIONS_SQL = f"""
+SELECT CAST(year({_ISO_SQL.format(c="declarationDate")}) AS INTEGER) AS year,
+       count(*) AS projects, count(DISTINCT disasterNumber) AS disasters,
+       sum({_DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS total_obligated
+FROM public_assistance
+WHERE ({_ISO_SQL.format(c="declarationDate")}) IS NOT NULL
+GROUP BY 1
+"""
+
+ORPHAN_PROJECT_DISASTERS_SQL = f"""
+SELECT disasterNumber, count(*) AS project_rows, count(pwNumber) AS numProjects,
+       sum({_DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated
+FROM public_assistance
+WHERE disasterNumber IS NOT NULL
+  AND disasterNumber NOT IN (SELECT disasterNumber FROM declarations WHERE disasterNumber IS NOT NULL)
+GROUP BY disasterNumber
+"""
+
+TOP_DISASTERS_BY_OBLIGATION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY totalObligated DESC, disasterNumber) AS INTEGER) AS rank,
+       disasterNumber, totalObligated, numProjects
+FROM (
+    SELECT disasterNumber, sum({_DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated, count(pwNumber) AS numProjects
+    FROM public_assistance WHERE disasterNumber IS NOT NULL GROUP BY disasterNumber
+) AS totals
+QUALIFY rank <= 20
+"""
+
+
 def _table(spark: SparkSession, raw_root: str, name: str, with_position: bool = False) -> DataFrame:
     return load_raw_tables(spark, raw_root, [name], with_position=with_position)[name]
 
