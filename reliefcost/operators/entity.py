@@ -47,7 +47,9 @@ def collapse_by_key(
     ``source``.  Other columns are dropped; ``columns`` fixes the output order.
     """
     tie = [F.col(POSITION)] if POSITION in df.columns else []
-    order = F.struct(F.col(order_by).isNull(), F.col(order_by), *tie)
+    # The ordering is built once per row and shared by every "first" column.
+    df = df.withColumn("_order", F.struct(F.col(order_by).isNull(), F.col(order_by), *tie))
+    order = F.col("_order")
     aggs: dict[str, Column] = {}
     for c in present(df, first):
         aggs[c] = first_non_null_by(c, order)

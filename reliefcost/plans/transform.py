@@ -18,7 +18,7 @@ from reliefcost.operators import features as Fe
 from reliefcost.plans.cleaning import build_merged, merged_table, run_cleaning
 from reliefcost.sources.tables import load_raw_tables
 from reliefcost.sources.writers import write_csv
-from reliefcost.session import fresh_path
+from reliefcost.session import fresh_path, materialize
 
 DATE_FEATURES = (
     "declaration_month",
@@ -60,9 +60,14 @@ def drop_low_value_columns(df: DataFrame) -> DataFrame:
     return Fe.drop_id_columns(Fe.drop_constant_columns(df), P.ID_COLUMNS)
 
 
+def encoded_table(merged: DataFrame) -> DataFrame:
+    """Date features and codes, written once: imputation and pruning each run actions over it."""
+    return materialize(encode_categoricals(extract_date_features(merged)), "encoded")
+
+
 def build_features(merged: DataFrame) -> DataFrame:
     """The feature table from a merged table (the key is dropped)."""
-    return drop_low_value_columns(handle_missing(encode_categoricals(extract_date_features(merged))))
+    return drop_low_value_columns(handle_missing(encoded_table(merged)))
 
 
 def run_transform(spark: SparkSession, merged_path: str, out_path: str) -> DataFrame:
@@ -86,7 +91,7 @@ def encode_categories(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def _encoded(spark: SparkSession, raw_root: str) -> DataFrame:
-    return encode_categoricals(extract_date_features(merged_table(spark, raw_root)))
+    return encoded_table(merged_table(spark, raw_root))
 
 
 def impute_missing(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -137,7 +142,7 @@ def constant_columns(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def features_with_key(merged: DataFrame) -> DataFrame:
     """The feature table with ``disasterNumber`` kept aside for splitting, not as a feature."""
-    prepared = handle_missing(encode_categoricals(extract_date_features(merged)))
+    prepared = handle_missing(encoded_table(merged))
     pruned = Fe.drop_id_columns(Fe.drop_constant_columns(prepared.drop(P.KEY)), P.ID_COLUMNS)
     return prepared.select(P.KEY, *pruned.columns)
 

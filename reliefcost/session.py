@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -42,3 +42,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the checkpoint folder for one run's output."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh path below the checkpoint folder and read it back.
+
+    Used before a job runs several actions over the same intermediate table:
+    each action then starts from the written table instead of recomputing
+    the lineage, and the table survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, *parts)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

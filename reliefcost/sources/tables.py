@@ -3,19 +3,23 @@
 Several rules of the pipeline say "the first row in the table": the first
 summary of a disaster, and the tie-break among declaration rows of the same
 date.  Spark tables carry no order, so every scan attaches ``_position``, a
-``struct<file: string, row: bigint>`` built from Parquet's hidden
-``_metadata`` column.  Structs compare field by field, so ordering by it gives
-file order and then row order within a file; a table written by Spark as
-``part-00000``, ``part-00001``, ... keeps its write order.  Reading it costs no
-extra pass: the row index comes from the Parquet reader itself.
+``bigint`` equal to ``file ordinal * 2^40 + row index``: the row index comes
+from the Parquet reader's hidden ``_metadata`` column, and the file ordinal
+is the file's rank among the table's files sorted by path, so a table written
+by Spark as ``part-00000``, ``part-00001``, ... keeps its write order.  A
+single number keeps the "first row" aggregations cheap: no path string is
+compared per row.  The ordinals come from the file listing the driver already
+holds for planning; a multi-file table joins them in by broadcast, a table of
+one file needs no join at all.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,13 +27,29 @@ from reliefcost.presets import RAW_TABLES
 
 POSITION = "_position"
 HIDDEN_COLUMNS = (POSITION,)
+_ROW_BITS = 40
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
-def position_column() -> Column:
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
-    )
+def _normalized(path: str) -> str:
+    """A file URI without scheme and authority, the same however the URI was spelled."""
+    return re.sub(_SCHEME, "", path)
+
+
+def with_position(df: DataFrame) -> DataFrame:
+    """``df`` (a Parquet scan) with ``_position``: file ordinal * 2^40 + row index."""
+    row = F.col("_metadata.row_index")
+    files = sorted(df.inputFiles(), key=_normalized)
+    if len(files) <= 1:
+        return df.select("*", row.alias(POSITION))
+    spark = df.sparkSession
+    ordinals = spark.createDataFrame([(_normalized(f), i) for i, f in enumerate(files)], "_file string, _ord bigint")
+    keyed = df.select("*", F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("_file"), row.alias("_row"))
+    # The ordinals table has one row per file of the table, a size the driver
+    # already holds.  A left join never drops a row, whatever the path spelling.
+    joined = keyed.join(F.broadcast(ordinals), "_file", "left")
+    position = F.shiftleft(F.coalesce(F.col("_ord"), F.lit(0).cast("long")), _ROW_BITS) + F.col("_row")
+    return joined.select(*df.columns, position.alias(POSITION))
 
 
 def table_path(root: str, name: str) -> str:
@@ -41,12 +61,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def read_table(spark: SparkSession, path: str, with_position: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, path: str, position: bool = True) -> DataFrame:
     """Read a Parquet table (one file or a folder of parts), types kept."""
     df = spark.read.parquet(path)
-    if with_position:
-        df = df.select("*", position_column().alias(POSITION))
-    return df
+    return with_position(df) if position else df
 
 
 def load_raw_tables(
