@@ -15,7 +15,15 @@ from pyspark.sql.types import StringType
 
 from reliefcost import presets as P
 from reliefcost.functions.numeric import log1p_clip
-from reliefcost.functions.parsing import flag_readable, is_iso_timestamp, iso_timestamp, money, money_readable
+from reliefcost.functions.parsing import (
+    flag_readable,
+    ident,
+    is_iso_timestamp,
+    iso_timestamp,
+    money,
+    money_readable,
+    strict_flag_sql,
+)
 from reliefcost.operators import profile as Pr
 from reliefcost.operators.cleaning import present
 from reliefcost.operators.quantiles import approx_quantile_columns, exact_median
@@ -259,3 +267,37 @@ def approx_disaster_amount_quantiles(spark: SparkSession, raw_root: str) -> Data
     pa = _project_money(_table(spark, raw_root, "public_assistance")).where(F.col(P.KEY).isNotNull())
     q = approx_quantile_columns(pa, "projectAmount", {"p50": 0.5, "p90": 0.9}, [P.KEY], accuracy=1000)
     return q.select(P.KEY, F.col("n").alias("projects"), "p50", "p90")
+
+
+# -- Roll-up audit ---------------------------------------------------------------
+
+
+def declaration_attribute_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Disasters whose designated-area rows disagree on an attribute the roll-up collapses.
+
+    One row per disaster and attribute (state, declaration type, fiscal year,
+    incident type, region and the four flags as read by the flag rule) with
+    at least two distinct non-null values: ``disasterNumber, column,
+    distinct_values, rows`` (rows with a non-null value) and ``kept``, the
+    value the roll-up keeps, as text.  Values are grouped per disaster and
+    attribute first, so a disaster with very many areas is reduced map-side.
+    """
+    from reliefcost.plans.cleaning import clean_declarations
+
+    decl = load_raw_tables(spark, raw_root, ["declarations"])["declarations"]
+    flags = [c for c in P.ROLLUP_FIRST if c in P.FLAG_COLUMNS]
+    cols = [c for c in P.ROLLUP_FIRST if c in decl.columns]
+
+    def as_text(c: str):
+        return F.expr(f"CAST({strict_flag_sql(ident(c))} AS STRING)") if c in flags else F.col(c).cast("string")
+
+    long = Pr.long_form(decl.where(F.col(P.KEY).isNotNull()), cols, as_text, keep=[P.KEY]).where(F.col("value").isNotNull())
+    per_value = long.groupBy(P.KEY, "column", "value").agg(F.count(F.lit(1)).alias("_c"))
+    per_column = per_value.groupBy(P.KEY, "column").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.sum("_c").alias("rows")
+    ).where(F.col("distinct_values") >= 2)
+    rolled = clean_declarations(decl)
+    kept = Pr.long_form(rolled, cols, lambda c: F.col(c).cast("string"), keep=[P.KEY]).withColumnRenamed("value", "kept")
+    return per_column.join(kept, [P.KEY, "column"], "left").select(
+        P.KEY, "column", "distinct_values", F.col("rows").cast("long").alias("rows"), "kept"
+    )

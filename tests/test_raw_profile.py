@@ -100,3 +100,41 @@ def test_approx_distinct_within_bound(spark, sf001):
     for c in pdf.columns:
         exact = pdf[c].dropna().nunique()
         assert abs(got[c] - exact) <= (1 if exact < 10 else 0.1 * exact), c
+
+
+def _text(v):
+    """A value as Spark renders it as text; pandas turns nullable integers into floats."""
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, float) and v.is_integer():
+        return str(int(v))
+    return str(v)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_declaration_conflicts_brute_force(spark, data_root, which):
+    import os
+
+    from reliefcost import presets as P
+    from reliefcost.plans import cleaning as L
+
+    root = os.path.join(data_root, which)
+    got = R.declaration_attribute_conflicts(spark, root).toPandas()
+    raw = spark.read.parquet(os.path.join(root, "declarations.parquet")).toPandas()
+    raw = raw[raw["disasterNumber"].notna()]
+    rolled = L.rollup_declarations(spark, root).toPandas().set_index("disasterNumber")
+    expected = {}
+    for c in P.ROLLUP_FIRST:
+        vals = raw[c]
+        if c in P.FLAG_COLUMNS:
+            vals = vals.map(lambda v: {"true": "true", "false": "false"}.get(str(v).lower()) if v is not None else None)
+        else:
+            vals = vals.map(_text)
+        frame = raw.assign(_v=vals).dropna(subset=["_v"])
+        for k, part in frame.groupby("disasterNumber"):
+            if part["_v"].nunique() >= 2:
+                kept = rolled.loc[k, c]
+                kept = str(kept).lower() if isinstance(kept, (bool, np.bool_)) else _text(kept)
+                expected[(int(k), c)] = (part["_v"].nunique(), len(part), kept)
+    actual = {(int(r.disasterNumber), r.column): (r.distinct_values, r.rows, r.kept) for r in got.itertuples()}
+    assert actual == expected
