@@ -17,7 +17,7 @@ from reliefcost.operators import cleaning as C
 from reliefcost.operators import features as Fe
 from reliefcost.plans.cleaning import build_merged, merged_table, run_cleaning
 from reliefcost.sources.tables import load_raw_tables
-from reliefcost.sources.writers import write_csv
+from reliefcost.sources.writers import read_written_csv, write_csv
 from reliefcost.session import fresh_path, materialize
 
 DATE_FEATURES = (
@@ -74,7 +74,7 @@ def run_transform(spark: SparkSession, merged_path: str, out_path: str) -> DataF
     """Read the merged Parquet table, build features, write CSV (replacing), return it read back typed."""
     features = build_features(spark.read.parquet(merged_path))
     write_csv(features, out_path)
-    return spark.read.schema(features.schema).option("header", "true").csv(out_path)
+    return read_written_csv(spark, out_path, features.schema)
 
 
 # -- Queries -------------------------------------------------------------------
