@@ -67,18 +67,25 @@ def read_table(spark: SparkSession, path: str, position: bool = True) -> DataFra
     return with_position(df) if position else df
 
 
+# Tables whose row order matters: the first summary row and the roll-up's tie-break.
+ORDERED_TABLES = ("declarations", "disaster_summaries")
+
+
 def load_raw_tables(
     spark: SparkSession,
     root: str,
     names: Iterable[str] = RAW_TABLES,
     with_position: bool = True,
 ) -> dict[str, DataFrame]:
-    """Load the named raw tables from ``root``; the first missing one raises ``FileNotFoundError``."""
+    """Load the named raw tables from ``root``; the first missing one raises ``FileNotFoundError``.
+
+    With ``with_position`` the tables whose row order matters get ``_position``.
+    """
     tables: dict[str, DataFrame] = {}
     for name in names:
         path = table_path(root, name)
         try:
-            tables[name] = read_table(spark, path, with_position)
+            tables[name] = read_table(spark, path, with_position and name in ORDERED_TABLES)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 raise FileNotFoundError(f"raw table {name!r} not found at {path}") from exc
