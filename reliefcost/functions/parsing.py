@@ -78,17 +78,27 @@ def is_iso_timestamp(c: Column | str) -> Column:
     return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE ({iso_timestamp_sql(f'CAST({s} AS STRING)')}) IS NOT NULL END")
 
 
-def strict_flag_sql(s: str) -> str:
-    return f"CASE lower(CAST({s} AS STRING)) WHEN 'true' THEN true WHEN 'false' THEN false END"
+def strict_flag_sql(s: str, true_values: tuple[str, ...] = ("true",), false_values: tuple[str, ...] = ("false",)) -> str:
+    trues = ", ".join(text_literal(v.lower()) for v in true_values)
+    falses = ", ".join(text_literal(v.lower()) for v in false_values)
+    low = f"lower(CAST({s} AS STRING))"
+    return f"CASE WHEN {low} IN ({trues}) THEN true WHEN {low} IN ({falses}) THEN false END"
 
 
-def strict_flag(c: Column | str) -> Column:
-    """``true``/``false`` after lower-casing; anything else (``1``, `` true``) is null."""
+def strict_flag(
+    c: Column | str, true_values: tuple[str, ...] = ("true",), false_values: tuple[str, ...] = ("false",)
+) -> Column:
+    """``true``/``false`` after lower-casing; anything else (``1``, `` true``) is null.
+
+    ``true_values``/``false_values`` widen the rule, e.g. ``("true", "1")``.
+    """
     s = _text(c)
     if s is not None:
-        return F.expr(strict_flag_sql(s))
+        return F.expr(strict_flag_sql(s, true_values, false_values))
     low = F.lower(c.cast("string"))
-    return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    return F.when(low.isin(*[v.lower() for v in true_values]), F.lit(True)).when(
+        low.isin(*[v.lower() for v in false_values]), F.lit(False)
+    )
 
 
 def money_sql(s: str, numeric: bool) -> str:

@@ -46,17 +46,22 @@ def parse_timestamps(df: DataFrame, cols: Iterable[str]) -> DataFrame:
             zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
             new[c] = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(c).cast("timestamp_ntz"))
             continue
-        new[c] = iso_timestamp(F.col(c).cast("string"))
+        new[c] = iso_timestamp(c)
     return _replace(df, new)
 
 
-def parse_booleans(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Text flags to booleans: only ``true``/``false`` after lower-casing map; others are null."""
+def parse_booleans(
+    df: DataFrame, cols: Iterable[str], true_values: tuple[str, ...] = ("true",), false_values: tuple[str, ...] = ("false",)
+) -> DataFrame:
+    """Text flags to booleans: only ``true``/``false`` after lower-casing map; others are null.
+
+    ``true_values``/``false_values`` widen the accepted tokens (compared lower-cased).
+    """
     new = {}
     for c in present(df, cols):
         if isinstance(df.schema[c].dataType, BooleanType):
             continue
-        new[c] = strict_flag(c)
+        new[c] = strict_flag(c, tuple(true_values), tuple(false_values))
     return _replace(df, new)
 
 

@@ -31,7 +31,8 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def text_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    """Text columns, hidden (underscore) columns excluded."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and not f.name.startswith("_")]
 
 
 def calendar_features(df: DataFrame, col: str, prefix: str) -> DataFrame:
@@ -57,8 +58,8 @@ def add_elapsed_days(df: DataFrame, start: str, end: str, out: str) -> DataFrame
 
 
 def drop_date_columns(df: DataFrame) -> DataFrame:
-    """Drop every column whose name contains ``Date`` or ``date``."""
-    return df.drop(*[c for c in df.columns if "Date" in c or "date" in c])
+    """Drop every column whose name contains ``Date`` or ``date`` (hidden columns stay)."""
+    return df.drop(*[c for c in df.columns if ("Date" in c or "date" in c) and not c.startswith("_")])
 
 
 def normalize_categories(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -83,9 +83,12 @@ def yearly_stats(df: DataFrame, ts: str, target: str) -> DataFrame:
     return med.select("year", "median_cost", "total_cost", "disasters")
 
 
-def corr_matrix(df: DataFrame, cols: Sequence[str], transform=log1p_clip) -> DataFrame:
+def corr_matrix(df: DataFrame, cols: Sequence[str], transform=log1p_clip, lower_only: bool = False) -> DataFrame:
     """``col_a, col_b, pairs, r`` for every ordered pair, the diagonal included.
 
+    With ``lower_only`` only the strict lower triangle (``col_a`` listed after
+    ``col_b``) is returned, as a heat map draws it.
+
     ``r`` is Pearson's correlation of the transformed values over rows where
     both are non-null; null with fewer than two such rows or when either side
     is constant on them.
@@ -116,7 +119,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], transform=log1p_clip) -> Dat
         "a", "b", F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"), "r"
     )
     mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "pairs", "r")
-    full = half.unionByName(mirrored)
+    full = mirrored if lower_only else half.unionByName(mirrored)
     names_sql = "array(" + ", ".join(text_literal(c) for c in cols) + ")"
     return full.selectExpr(f"element_at({names_sql}, a + 1) AS col_a", f"element_at({names_sql}, b + 1) AS col_b", "pairs", "r")
 

@@ -9,6 +9,8 @@ The cleaning writes Parquet and this job reads it, so the two stages connect.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,14 +67,23 @@ def encoded_table(merged: DataFrame) -> DataFrame:
     return materialize(encode_categoricals(extract_date_features(merged)), "encoded")
 
 
-def build_features(merged: DataFrame) -> DataFrame:
-    """The feature table from a merged table (the key is dropped)."""
-    return drop_low_value_columns(handle_missing(encoded_table(merged)))
+def build_features(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The feature table from a merged table.
+
+    The key and other identifiers are dropped; ``keep`` names merged columns
+    carried along untouched in front (for example the key, to join back).
+    They travel under hidden names, which no step of the job touches.
+    """
+    keep = list(keep)
+    tagged = merged.select(*merged.columns, *[F.col(c).alias(f"_keep{i}") for i, c in enumerate(keep)])
+    features = drop_low_value_columns(handle_missing(encoded_table(tagged)))
+    visible = [c for c in features.columns if not c.startswith("_keep")]
+    return features.select(*[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)], *visible)
 
 
-def run_transform(spark: SparkSession, merged_path: str, out_path: str) -> DataFrame:
+def run_transform(spark: SparkSession, merged_path: str, out_path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Read the merged Parquet table, build features, write CSV (replacing), return it read back typed."""
-    features = build_features(spark.read.parquet(merged_path))
+    features = build_features(spark.read.parquet(merged_path), keep)
     write_csv(features, out_path)
     return read_written_csv(spark, out_path, features.schema)
 
@@ -142,9 +153,7 @@ def constant_columns(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def features_with_key(merged: DataFrame) -> DataFrame:
     """The feature table with ``disasterNumber`` kept aside for splitting, not as a feature."""
-    prepared = handle_missing(encoded_table(merged))
-    pruned = Fe.drop_id_columns(Fe.drop_constant_columns(prepared.drop(P.KEY)), P.ID_COLUMNS)
-    return prepared.select(P.KEY, *pruned.columns)
+    return build_features(merged, keep=[P.KEY])
 
 
 def features_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -64,3 +64,24 @@ def test_dictionary_and_medians(spark, sf001):
     assert "paProgramDeclared" in set(consts["column"])
     med = T.imputation_medians(spark, sf001).toPandas()
     assert (med["nulls"] > 0).all()
+
+
+def test_keep_columns_for_joining_back(spark, sf001):
+    merged = L.merged_table(spark, sf001)
+    with_key = T.build_features(merged, keep=["disasterNumber", "declarationDate"])
+    plain = T.build_features(merged)
+    assert with_key.columns[:2] == ["disasterNumber", "declarationDate"]
+    assert with_key.columns[2:] == plain.columns
+    assert with_key.drop("disasterNumber", "declarationDate").exceptAll(plain).count() == 0
+    assert with_key.select("disasterNumber").distinct().count() == merged.count()
+
+
+def test_corr_lower_triangle(spark, sf001):
+    from reliefcost.operators.relations import corr_matrix
+
+    m = L.merged_table(spark, sf001)
+    cols = ["totalObligated", "projectAmount", "numProjects"]
+    lower = corr_matrix(m, cols, lower_only=True).toPandas()
+    assert sorted(zip(lower.col_a, lower.col_b)) == sorted(
+        [("projectAmount", "totalObligated"), ("numProjects", "totalObligated"), ("numProjects", "projectAmount")]
+    )

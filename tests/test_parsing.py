@@ -102,3 +102,8 @@ def test_elapsed_days(spark):
         "a timestamp_ntz, b timestamp_ntz",
     )
     assert [r[0] for r in df.select(elapsed_days("a", "b")).collect()] == [0, 7, 0, None]
+
+
+def test_widened_flags(spark):
+    got = _one(spark, lambda c: strict_flag(c, ("true", "1", "yes"), ("false", "0", "no")), ["1", "YES", "0", "no", "True", "maybe"])
+    assert got == [True, True, False, False, True, None]
