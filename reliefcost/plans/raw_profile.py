@@ -254,12 +254,23 @@ def top_disasters_by_obligation(spark: SparkSession, raw_root: str) -> DataFrame
 
 
 def approx_distinct_counts(spark: SparkSession, raw_root: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per raw project column (2% relative error)."""
+    """HyperLogLog++ estimate of distinct non-null values per raw project column (2% relative error).
+
+    Each value is hashed once (``xxhash64`` of its typed value, so text and
+    numbers compare exactly) and the table goes to long form, one sketch per
+    column group.  One aggregate holding a sketch per column would carry
+    hundreds of buffer fields per column and lose code generation.
+    """
     pa = _table(spark, raw_root, "public_assistance")
     cols = [c for c in pa.columns if not c.startswith("_")]
-    row = pa.agg(*[F.approx_count_distinct(c, 0.02).alias(f"c{i}") for i, c in enumerate(cols)])
-    items = [F.struct(F.lit(c).alias("column"), F.col(f"c{i}").alias("approx_distinct")) for i, c in enumerate(cols)]
-    return row.select(F.explode(F.array(*items)).alias("_e")).select("_e.*")
+    hashed = Pr.long_form(
+        pa, cols, lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c)))
+    ).where(F.col("value").isNotNull())
+    counts = hashed.groupBy("column").agg(F.approx_count_distinct("value", 0.02).alias("approx_distinct"))
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _i int")
+    return names.join(counts, "column", "left").orderBy("_i").select(
+        "column", F.coalesce(F.col("approx_distinct"), F.lit(0).cast("long")).alias("approx_distinct")
+    )
 
 
 def approx_disaster_amount_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
