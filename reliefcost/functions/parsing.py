@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType
 
 # ISO 8601: a date, or a date-time with optional seconds, fraction and zone.
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
@@ -155,7 +155,3 @@ def flag_readable(c: Column | str) -> Column:
         low = F.lower(c.cast("string"))
         return F.when(low.isNull(), F.lit(None)).otherwise(low.isin("true", "false"))
     return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE lower(CAST({s} AS STRING)) IN ('true', 'false') END")
-
-
-def is_text(dtype: DataType) -> bool:
-    return isinstance(dtype, StringType)

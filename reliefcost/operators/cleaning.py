@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, TimestampNTZType, TimestampType
 
 from reliefcost.functions.parsing import iso_timestamp, money, strict_flag
 from reliefcost.sources.tables import HIDDEN_COLUMNS, POSITION
@@ -121,7 +121,3 @@ def filter_flag(df: DataFrame, col: str) -> DataFrame:
     if col not in df.columns:
         return df
     return df.where(F.col(col) == F.lit(True))
-
-
-def is_string(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, StringType)
