@@ -14,7 +14,6 @@ the roll-up on purpose: moving it earlier would change which rows are first.
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,28 +28,106 @@ from reliefcost.session import fresh_path
 
 
 # Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
-MERGED_DISASTERS_SQL = (Path(__file__).parent / "sql" / "merged_disasters.sql").read_text(encoding="utf-8")
+# Row position is the scan order of each view.
+_ISO_SQL = (
+    r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}(T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}:\d{{2}})?)?') "
+    r"THEN CASE WHEN regexp_matches({c}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN TRY_CAST({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' "
+    r"ELSE TRY_CAST({c} AS TIMESTAMP) END END"
+)
+_FLAG_SQL = "CASE lower({c}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+_TEXT_MONEY_SQL = r"coalesce(CASE WHEN regexp_full_match({c}, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST({c} AS DOUBLE) END, 0)"
+_DOUBLE_MONEY_SQL = "coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0)"
+_FIRST_SQL = "arg_min({c}, (dnull, dus, pos)) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+
+ROLLUP_DECLARATIONS_SQL = f"""
+SELECT disasterNumber,
+    {_FIRST_SQL.format(c="state")}, {_FIRST_SQL.format(c="declarationType")},
+    min(declarationDate) AS declarationDate, {_FIRST_SQL.format(c="fyDeclared")},
+    {_FIRST_SQL.format(c="incidentType")}, min(incidentBeginDate) AS incidentBeginDate,
+    max(incidentEndDate) AS incidentEndDate, {_FIRST_SQL.format(c="region")},
+    {_FIRST_SQL.format(c="paProgramDeclared")}, {_FIRST_SQL.format(c="iaProgramDeclared")},
+    {_FIRST_SQL.format(c="hmProgramDeclared")}, {_FIRST_SQL.format(c="tribalRequest")},
+    count(designatedArea) AS numDesignatedAreas
+FROM (
+    SELECT *, CASE WHEN declarationDate IS NULL THEN 1 ELSE 0 END AS dnull, coalesce(epoch_us(declarationDate), 0) AS dus
+    FROM (
+        SELECT disasterNumber, state, declarationType, fyDeclared, incidentType, region, designatedArea,
+            row_number() OVER () AS pos,
+            {_ISO_SQL.format(c="declarationDate")} AS declarationDate,
+            {_ISO_SQL.format(c="incidentBeginDate")} AS incidentBeginDate,
+            {_ISO_SQL.format(c="incidentEndDate")} AS incidentEndDate,
+            {_FLAG_SQL.format(c="paProgramDeclared")} AS paProgramDeclared,
+            {_FLAG_SQL.format(c="iaProgramDeclared")} AS iaProgramDeclared,
+            {_FLAG_SQL.format(c="hmProgramDeclared")} AS hmProgramDeclared,
+            {_FLAG_SQL.format(c="tribalRequest")} AS tribalRequest
+        FROM declarations
+    ) AS parsed
+    WHERE disasterNumber IS NOT NULL
+) AS ordered
+GROUP BY disasterNumber
+"""
 
-MEDIAN_COST_BY_INCIDENT_TYPE_SQL = f"""
-SELECT incidentType, count(*) AS disasters, quantile_cont(totalObligatedAmountPa, 0.5) AS median_cost
-FROM ({MERGED_DISASTERS_SQL}) AS merged
-WHERE incidentType IS NOT NULL
-GROUP BY incidentType
+DEDUPE_DISASTER_SUMMARIES_SQL = f"""
+SELECT disasterNumber,
+    {_DOUBLE_MONEY_SQL.format(c="totalNumberIaApproved")} AS totalNumberIaApproved,
+    {_DOUBLE_MONEY_SQL.format(c="totalAmountIhpApproved")} AS totalAmountIhpApproved,
+    {_DOUBLE_MONEY_SQL.format(c="totalAmountHaApproved")} AS totalAmountHaApproved,
+    {_DOUBLE_MONEY_SQL.format(c="totalAmountOnaApproved")} AS totalAmountOnaApproved,
+    {_TEXT_MONEY_SQL.format(c="totalObligatedAmountPa")} AS totalObligatedAmountPa,
+    {_DOUBLE_MONEY_SQL.format(c="totalObligatedAmountCatAb")} AS totalObligatedAmountCatAb,
+    {_DOUBLE_MONEY_SQL.format(c="totalObligatedAmountCatC2g")} AS totalObligatedAmountCatC2g,
+    {_DOUBLE_MONEY_SQL.format(c="totalObligatedAmountHmgp")} AS totalObligatedAmountHmgp,
+    paLoadDate, iaLoadDate
+FROM (SELECT *, row_number() OVER () AS pos FROM disaster_summaries) AS positioned
+QUALIFY row_number() OVER (PARTITION BY disasterNumber ORDER BY pos) = 1
 """
 
-PROJECT_COST_TOTALS_SQL = r"""
+PROJECT_COST_TOTALS_SQL = f"""
 SELECT disasterNumber,
-    sum(coalesce(CASE WHEN regexp_full_match(projectAmount, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
-                      THEN TRY_CAST(projectAmount AS DOUBLE) END, 0)) AS projectAmount,
-    sum(coalesce(CASE WHEN isnan(federalShareObligated) THEN NULL ELSE federalShareObligated END, 0)) AS federalShareObligated,
-    sum(coalesce(CASE WHEN isnan(totalObligated) THEN NULL ELSE totalObligated END, 0)) AS totalObligated,
-    sum(coalesce(CASE WHEN isnan(mitigationAmount) THEN NULL ELSE mitigationAmount END, 0)) AS mitigationAmount,
+    sum({_TEXT_MONEY_SQL.format(c="projectAmount")}) AS projectAmount,
+    sum({_DOUBLE_MONEY_SQL.format(c="federalShareObligated")}) AS federalShareObligated,
+    sum({_DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated,
+    sum({_DOUBLE_MONEY_SQL.format(c="mitigationAmount")}) AS mitigationAmount,
     count(pwNumber) AS numProjects
 FROM public_assistance
 WHERE disasterNumber IS NOT NULL
 GROUP BY disasterNumber
 """
 
+JOIN_DISASTER_TABLES_SQL = f"""
+SELECT r.*, s.* EXCLUDE (disasterNumber), p.* EXCLUDE (disasterNumber)
+FROM ({ROLLUP_DECLARATIONS_SQL}) AS r
+LEFT JOIN ({DEDUPE_DISASTER_SUMMARIES_SQL}) AS s ON r.disasterNumber = s.disasterNumber
+LEFT JOIN ({PROJECT_COST_TOTALS_SQL}) AS p ON r.disasterNumber = p.disasterNumber
+"""
+
+_FILLED = (
+    "totalNumberIaApproved", "totalAmountIhpApproved", "totalAmountHaApproved", "totalAmountOnaApproved",
+    "totalObligatedAmountPa", "totalObligatedAmountCatAb", "totalObligatedAmountCatC2g", "totalObligatedAmountHmgp",
+    "projectAmount", "federalShareObligated", "totalObligated", "mitigationAmount", "numProjects",
+)
+REPAIR_MERGED_GAPS_SQL = f"""
+SELECT disasterNumber, state, declarationType, declarationDate, fyDeclared, incidentType, incidentBeginDate,
+    coalesce(incidentEndDate, incidentBeginDate) AS incidentEndDate, region, paProgramDeclared, iaProgramDeclared,
+    hmProgramDeclared, tribalRequest, numDesignatedAreas,
+    {", ".join(f"coalesce({c}, 0) AS {c}" for c in _FILLED)}
+FROM ({JOIN_DISASTER_TABLES_SQL}) AS joined
+"""
+
+MERGED_DISASTERS_SQL = f"""
+SELECT * FROM ({REPAIR_MERGED_GAPS_SQL}) AS repaired
+WHERE disasterNumber IS NOT NULL AND paProgramDeclared
+"""
+
+MEDIAN_COST_BY_INCIDENT_TYPE_SQL = f"""
+SELECT incidentType, count(*) AS disasters, quantile_cont(totalObligatedAmountPa, 0.5) AS median_cost
+FROM ({MERGED_DISASTERS_SQL}) AS merged
+WHERE incidentType IS NOT NULL
+GROUP BY incidentType
+"""
+
+
+
 
 # -- Per-table cleaning -----------------------------------------------------
 

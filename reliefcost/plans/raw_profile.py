@@ -27,19 +27,12 @@ from reliefcost.functions.parsing import (
 from reliefcost.operators import profile as Pr
 from reliefcost.operators.cleaning import present
 from reliefcost.operators.quantiles import approx_quantile_columns, exact_median
-from reliefcost.plans.cleaning import clean_public_assistance
+from reliefcost.plans.cleaning import _DOUBLE_MONEY_SQL, _ISO_SQL, clean_public_assistance
+from reliefcost.plans.cleaning import _TEXT_MONEY_SQL as _MONEY_SQL
 from reliefcost.sources.tables import POSITION, load_raw_tables, visible_columns
 
 
 # Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
-_MONEY_SQL = r"coalesce(CASE WHEN regexp_full_match({c}, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST({c} AS DOUBLE) END, 0)"
-_DOUBLE_MONEY_SQL = "coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0)"
-_ISO_SQL = (
-    r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}(T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}:\d{{2}})?)?') "
-    r"THEN CASE WHEN regexp_matches({c}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN TRY_CAST({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' "
-    r"ELSE TRY_CAST({c} AS TIMESTAMP) END END"
-)
-
 DAMAGE_CATEGORY_COSTS_SQL = f"""
 SELECT damageCategoryCode, count(*) AS projects,
        sum({_MONEY_SQL.format(c="projectAmount")}) AS total_amount,

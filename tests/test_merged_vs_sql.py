@@ -8,7 +8,6 @@ import pytest
 from reliefcost.plans import cleaning as L
 from tests.conftest import duck
 
-SQL = os.path.join(os.path.dirname(L.__file__), "sql", "merged_disasters.sql")
 
 
 def _compare(ref, got):
@@ -25,8 +24,7 @@ def _compare(ref, got):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_merged_matches_sql(spark, data_root, which):
     root = os.path.join(data_root, which)
-    with open(SQL, encoding="utf-8") as fh:
-        ref = duck(root).sql(fh.read()).df().sort_values("disasterNumber").reset_index(drop=True)
+    ref = duck(root).sql(L.MERGED_DISASTERS_SQL).df().sort_values("disasterNumber").reset_index(drop=True)
     got = L.merged_table(spark, root).toPandas().sort_values("disasterNumber").reset_index(drop=True)
     _compare(ref, got)
 

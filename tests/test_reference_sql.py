@@ -11,6 +11,11 @@ from reliefcost.plans import raw_profile as R
 from tests.conftest import duck
 
 CASES = {
+    "rollup_declarations": (L.rollup_declarations, L.ROLLUP_DECLARATIONS_SQL),
+    "dedupe_disaster_summaries": (L.dedupe_disaster_summaries, L.DEDUPE_DISASTER_SUMMARIES_SQL),
+    "join_disaster_tables": (L.join_disaster_tables, L.JOIN_DISASTER_TABLES_SQL),
+    "repair_merged_gaps": (L.repair_merged_gaps, L.REPAIR_MERGED_GAPS_SQL),
+    "validate_merged": (L.validate_merged, L.MERGED_DISASTERS_SQL),
     "median_cost_by_incident_type": (L.median_cost_by_incident_type, L.MEDIAN_COST_BY_INCIDENT_TYPE_SQL),
     "project_cost_totals": (L.project_cost_totals, L.PROJECT_COST_TOTALS_SQL),
     "disasters_per_year": (X.disasters_per_year, X.DISASTERS_PER_YEAR_SQL),
@@ -34,11 +39,13 @@ def test_query_matches_sql(spark, data_root, which, name):
     assert list(got.columns) == list(ref.columns)
     assert len(got) == len(ref)
     key = list(got.columns)
-    got = got.sort_values(key[:1]).reset_index(drop=True)
-    ref = ref.sort_values(key[:1]).reset_index(drop=True)
+    got = got.sort_values(key[:1], na_position="first").reset_index(drop=True)
+    ref = ref.sort_values(key[:1], na_position="first").reset_index(drop=True)
     for c in key:
         a, b = got[c], ref[c]
         if a.dtype.kind == "f" or b.dtype.kind == "f":
             assert np.allclose(a.astype(float), b.astype(float), rtol=1e-9, equal_nan=True), c
+        elif a.dtype.kind == "M" or b.dtype.kind == "M":
+            assert ((a == b) | (a.isna() & b.isna())).all(), c
         else:
             assert (a.astype(str) == b.astype(str)).all(), c
