@@ -29,14 +29,14 @@ from reliefcost.session import fresh_path
 
 # Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
 # Row position is the scan order of each view.
-_ISO_SQL = (
+ISO_TIME_SQL = (
     r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}(T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}:\d{{2}})?)?') "
     r"THEN CASE WHEN regexp_matches({c}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN TRY_CAST({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' "
     r"ELSE TRY_CAST({c} AS TIMESTAMP) END END"
 )
 _FLAG_SQL = "CASE lower({c}) WHEN 'true' THEN true WHEN 'false' THEN false END"
-_TEXT_MONEY_SQL = r"coalesce(CASE WHEN regexp_full_match({c}, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST({c} AS DOUBLE) END, 0)"
-_DOUBLE_MONEY_SQL = "coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0)"
+TEXT_MONEY_SQL = r"coalesce(CASE WHEN regexp_full_match({c}, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST({c} AS DOUBLE) END, 0)"
+DOUBLE_MONEY_SQL = "coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0)"
 _FIRST_SQL = "arg_min({c}, (dnull, dus, pos)) FILTER (WHERE {c} IS NOT NULL) AS {c}"
 
 ROLLUP_DECLARATIONS_SQL = f"""
@@ -53,9 +53,9 @@ FROM (
     FROM (
         SELECT disasterNumber, state, declarationType, fyDeclared, incidentType, region, designatedArea,
             row_number() OVER () AS pos,
-            {_ISO_SQL.format(c="declarationDate")} AS declarationDate,
-            {_ISO_SQL.format(c="incidentBeginDate")} AS incidentBeginDate,
-            {_ISO_SQL.format(c="incidentEndDate")} AS incidentEndDate,
+            {ISO_TIME_SQL.format(c="declarationDate")} AS declarationDate,
+            {ISO_TIME_SQL.format(c="incidentBeginDate")} AS incidentBeginDate,
+            {ISO_TIME_SQL.format(c="incidentEndDate")} AS incidentEndDate,
             {_FLAG_SQL.format(c="paProgramDeclared")} AS paProgramDeclared,
             {_FLAG_SQL.format(c="iaProgramDeclared")} AS iaProgramDeclared,
             {_FLAG_SQL.format(c="hmProgramDeclared")} AS hmProgramDeclared,
@@ -69,14 +69,14 @@ GROUP BY disasterNumber
 
 DEDUPE_DISASTER_SUMMARIES_SQL = f"""
 SELECT disasterNumber,
-    {_DOUBLE_MONEY_SQL.format(c="totalNumberIaApproved")} AS totalNumberIaApproved,
-    {_DOUBLE_MONEY_SQL.format(c="totalAmountIhpApproved")} AS totalAmountIhpApproved,
-    {_DOUBLE_MONEY_SQL.format(c="totalAmountHaApproved")} AS totalAmountHaApproved,
-    {_DOUBLE_MONEY_SQL.format(c="totalAmountOnaApproved")} AS totalAmountOnaApproved,
-    {_TEXT_MONEY_SQL.format(c="totalObligatedAmountPa")} AS totalObligatedAmountPa,
-    {_DOUBLE_MONEY_SQL.format(c="totalObligatedAmountCatAb")} AS totalObligatedAmountCatAb,
-    {_DOUBLE_MONEY_SQL.format(c="totalObligatedAmountCatC2g")} AS totalObligatedAmountCatC2g,
-    {_DOUBLE_MONEY_SQL.format(c="totalObligatedAmountHmgp")} AS totalObligatedAmountHmgp,
+    {DOUBLE_MONEY_SQL.format(c="totalNumberIaApproved")} AS totalNumberIaApproved,
+    {DOUBLE_MONEY_SQL.format(c="totalAmountIhpApproved")} AS totalAmountIhpApproved,
+    {DOUBLE_MONEY_SQL.format(c="totalAmountHaApproved")} AS totalAmountHaApproved,
+    {DOUBLE_MONEY_SQL.format(c="totalAmountOnaApproved")} AS totalAmountOnaApproved,
+    {TEXT_MONEY_SQL.format(c="totalObligatedAmountPa")} AS totalObligatedAmountPa,
+    {DOUBLE_MONEY_SQL.format(c="totalObligatedAmountCatAb")} AS totalObligatedAmountCatAb,
+    {DOUBLE_MONEY_SQL.format(c="totalObligatedAmountCatC2g")} AS totalObligatedAmountCatC2g,
+    {DOUBLE_MONEY_SQL.format(c="totalObligatedAmountHmgp")} AS totalObligatedAmountHmgp,
     paLoadDate, iaLoadDate
 FROM (SELECT *, row_number() OVER () AS pos FROM disaster_summaries) AS positioned
 QUALIFY row_number() OVER (PARTITION BY disasterNumber ORDER BY pos) = 1
@@ -84,10 +84,10 @@ QUALIFY row_number() OVER (PARTITION BY disasterNumber ORDER BY pos) = 1
 
 PROJECT_COST_TOTALS_SQL = f"""
 SELECT disasterNumber,
-    sum({_TEXT_MONEY_SQL.format(c="projectAmount")}) AS projectAmount,
-    sum({_DOUBLE_MONEY_SQL.format(c="federalShareObligated")}) AS federalShareObligated,
-    sum({_DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated,
-    sum({_DOUBLE_MONEY_SQL.format(c="mitigationAmount")}) AS mitigationAmount,
+    sum({TEXT_MONEY_SQL.format(c="projectAmount")}) AS projectAmount,
+    sum({DOUBLE_MONEY_SQL.format(c="federalShareObligated")}) AS federalShareObligated,
+    sum({DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated,
+    sum({DOUBLE_MONEY_SQL.format(c="mitigationAmount")}) AS mitigationAmount,
     count(pwNumber) AS numProjects
 FROM public_assistance
 WHERE disasterNumber IS NOT NULL

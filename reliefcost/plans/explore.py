@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reliefcost import presets as P
 from reliefcost.functions.numeric import log1p_clip
+from reliefcost.functions.parsing import text_literal
 from reliefcost.operators import profile as Pr
 from reliefcost.operators import relations as R
 from reliefcost.operators.features import numeric_columns
@@ -34,6 +35,98 @@ SELECT count(*) FILTER (WHERE totalObligatedAmountPa = 0) AS zero_rows,
 FROM ({MERGED_DISASTERS_SQL}) AS merged
 """
 
+def _unpivot_sql(cols, value_sql: str, extra: str = "") -> str:
+    """``column, value`` rows of the merged table for ``cols`` (plus ``extra`` columns)."""
+    parts = [f"SELECT {text_literal(c)} AS \"column\", {value_sql.format(c=c)} AS value{extra} FROM merged" for c in cols]
+    return " UNION ALL ".join(parts)
+
+
+NULL_COUNTS_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL})
+{" UNION ALL ".join(f"SELECT {text_literal(c)} AS column, count(*) - count({c}) AS nulls FROM merged" for c in P.MERGED_COLUMNS)}
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}), long AS ({_unpivot_sql(P.MERGED_NUMERIC_COLUMNS, "CAST({c} AS DOUBLE)")})
+SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM long GROUP BY "column"
+"""
+
+TOP_CATEGORY_VALUES_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}), long AS ({_unpivot_sql(P.PROFILE_CATEGORIES, "CAST({c} AS VARCHAR)")})
+SELECT "column", value, count, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT "column", value, count(*) AS count,
+           row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, value) AS rank
+    FROM long WHERE value IS NOT NULL GROUP BY "column", value
+) AS ranked WHERE rank <= 20
+"""
+
+MEDIAN_COST_BY_CATEGORY_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}),
+     long AS ({_unpivot_sql(P.MEDIAN_CATEGORIES, "CAST({c} AS VARCHAR)", ", totalObligatedAmountPa")})
+SELECT "column", value, median_cost, disasters, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT "column", value, quantile_cont(totalObligatedAmountPa, 0.5) AS median_cost, count(*) AS disasters,
+           row_number() OVER (PARTITION BY "column" ORDER BY quantile_cont(totalObligatedAmountPa, 0.5) DESC NULLS LAST, value) AS rank
+    FROM long WHERE value IS NOT NULL GROUP BY "column", value
+) AS ranked WHERE rank <= 20
+"""
+
+HIGH_SKEW_COLUMNS_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}), long AS ({_unpivot_sql(P.MERGED_NUMERIC_COLUMNS, "CAST({c} AS DOUBLE)")}),
+     skews AS (
+        SELECT "column", CASE WHEN count(value) < 3 THEN NULL WHEN min(value) = max(value) THEN 0.0 ELSE skewness(value) END AS skew
+        FROM long WHERE value IS NOT NULL GROUP BY "column"
+     )
+SELECT "column", skew, CAST(row_number() OVER (ORDER BY skew DESC, "column") AS INTEGER) AS rank
+FROM skews WHERE abs(skew) > 1
+"""
+
+LOW_VARIANCE_COLUMNS_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}), long AS ({_unpivot_sql(P.MERGED_NUMERIC_COLUMNS, "CAST({c} AS DOUBLE)")})
+SELECT "column", stddev_samp(value) AS std FROM long WHERE value IS NOT NULL
+GROUP BY "column" HAVING count(value) >= 2 AND stddev_samp(value) < 1
+"""
+
+LOG_TREND_FITS_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}),
+     long AS ({_unpivot_sql(P.TREND_FEATURES, "ln(1 + CASE WHEN {c} < 0 THEN 0 ELSE {c} END)", ", ln(1 + CASE WHEN totalObligatedAmountPa < 0 THEN 0 ELSE totalObligatedAmountPa END) AS y")})
+SELECT "column" AS feature, count(*) AS pairs,
+       CASE WHEN count(*) > 2 AND min(value) < max(value) THEN regr_slope(y, value) END AS slope,
+       CASE WHEN count(*) > 2 AND min(value) < max(value) THEN regr_intercept(y, value) END AS intercept
+FROM long WHERE value IS NOT NULL AND y IS NOT NULL GROUP BY "column"
+"""
+
+TARGET_BOX_STATS_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}),
+     v AS (SELECT totalObligatedAmountPa AS x FROM merged WHERE totalObligatedAmountPa IS NOT NULL),
+     q AS (SELECT count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM v),
+     w AS (
+        SELECT n, q1, median, q3,
+               least(min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)), q1) AS lower_whisker,
+               greatest(max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)), q3) AS upper_whisker
+        FROM v, q GROUP BY n, q1, median, q3
+     )
+SELECT n AS count, q1, median, q3, lower_whisker, upper_whisker,
+       (SELECT count(*) FROM v WHERE x < lower_whisker) AS outliers_low,
+       (SELECT count(*) FROM v WHERE x > upper_whisker) AS outliers_high
+FROM w
+"""
+
+HM_MEDIAN_PIVOT_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}),
+     pivoted AS (
+        SELECT incidentType,
+               quantile_cont(totalObligatedAmountPa, 0.5) FILTER (WHERE NOT hmProgramDeclared) AS hm_not_declared,
+               quantile_cont(totalObligatedAmountPa, 0.5) FILTER (WHERE hmProgramDeclared) AS hm_declared
+        FROM merged WHERE incidentType IS NOT NULL AND hmProgramDeclared IS NOT NULL GROUP BY incidentType
+     )
+SELECT incidentType, hm_not_declared, hm_declared, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT *, row_number() OVER (ORDER BY hm_declared DESC NULLS LAST, incidentType) AS rank FROM pivoted
+) AS ranked WHERE rank <= 15
+"""
+
 YEARLY_COST_STATS_SQL = f"""
 SELECT CAST(year(declarationDate) AS INTEGER) AS year,
        quantile_cont(totalObligatedAmountPa, 0.5) AS median_cost,

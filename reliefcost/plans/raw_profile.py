@@ -27,41 +27,41 @@ from reliefcost.functions.parsing import (
 from reliefcost.operators import profile as Pr
 from reliefcost.operators.cleaning import present
 from reliefcost.operators.quantiles import approx_quantile_columns, exact_median
-from reliefcost.plans.cleaning import _DOUBLE_MONEY_SQL, _ISO_SQL, clean_public_assistance
-from reliefcost.plans.cleaning import _TEXT_MONEY_SQL as _MONEY_SQL
+from reliefcost.plans.cleaning import DOUBLE_MONEY_SQL, ISO_TIME_SQL, clean_public_assistance
+from reliefcost.plans.cleaning import TEXT_MONEY_SQL
 from reliefcost.sources.tables import POSITION, load_raw_tables, visible_columns
 
 
 # Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
 DAMAGE_CATEGORY_COSTS_SQL = f"""
 SELECT damageCategoryCode, count(*) AS projects,
-       sum({_MONEY_SQL.format(c="projectAmount")}) AS total_amount,
-       quantile_cont({_MONEY_SQL.format(c="projectAmount")}, 0.5) AS median_amount
+       sum({TEXT_MONEY_SQL.format(c="projectAmount")}) AS total_amount,
+       quantile_cont({TEXT_MONEY_SQL.format(c="projectAmount")}, 0.5) AS median_amount
 FROM public_assistance
 WHERE damageCategoryCode IS NOT NULL
 GROUP BY damageCategoryCode
 """
 
 DESIGNATIONS_PER_YEAR_SQL = f"""
-SELECT CAST(year({_ISO_SQL.format(c="declarationDate")}) AS INTEGER) AS year,
+SELECT CAST(year({ISO_TIME_SQL.format(c="declarationDate")}) AS INTEGER) AS year,
        count(*) AS designations, count(DISTINCT disasterNumber) AS disasters
 FROM declarations
-WHERE ({_ISO_SQL.format(c="declarationDate")}) IS NOT NULL
+WHERE ({ISO_TIME_SQL.format(c="declarationDate")}) IS NOT NULL
 GROUP BY 1
 """
 
 YEARLY_PROJECT_OBLIGATIONS_SQL = f"""
-SELECT CAST(year({_ISO_SQL.format(c="declarationDate")}) AS INTEGER) AS year,
+SELECT CAST(year({ISO_TIME_SQL.format(c="declarationDate")}) AS INTEGER) AS year,
        count(*) AS projects, count(DISTINCT disasterNumber) AS disasters,
-       sum({_DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS total_obligated
+       sum({DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS total_obligated
 FROM public_assistance
-WHERE ({_ISO_SQL.format(c="declarationDate")}) IS NOT NULL
+WHERE ({ISO_TIME_SQL.format(c="declarationDate")}) IS NOT NULL
 GROUP BY 1
 """
 
 ORPHAN_PROJECT_DISASTERS_SQL = f"""
 SELECT disasterNumber, count(*) AS project_rows, count(pwNumber) AS numProjects,
-       sum({_DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated
+       sum({DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated
 FROM public_assistance
 WHERE disasterNumber IS NOT NULL
   AND disasterNumber NOT IN (SELECT disasterNumber FROM declarations WHERE disasterNumber IS NOT NULL)
@@ -72,7 +72,7 @@ TOP_DISASTERS_BY_OBLIGATION_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY totalObligated DESC, disasterNumber) AS INTEGER) AS rank,
        disasterNumber, totalObligated, numProjects
 FROM (
-    SELECT disasterNumber, sum({_DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated, count(pwNumber) AS numProjects
+    SELECT disasterNumber, sum({DOUBLE_MONEY_SQL.format(c="totalObligated")}) AS totalObligated, count(pwNumber) AS numProjects
     FROM public_assistance WHERE disasterNumber IS NOT NULL GROUP BY disasterNumber
 ) AS totals
 QUALIFY rank <= 20

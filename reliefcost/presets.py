@@ -191,3 +191,21 @@ TARGET_PARTS = (
     "totalObligatedAmountCatAb",
     "totalObligatedAmountCatC2g",
 )
+
+# Columns of the merged table, in order.
+MERGED_COLUMNS = (
+    "disasterNumber",
+    *ROLLUP_COLUMNS,
+    *SUMMARY_MONEY_COLUMNS,
+    *PROJECT_MONEY_COLUMNS,
+    "numProjects",
+)
+MERGED_NUMERIC_COLUMNS = (
+    "disasterNumber",
+    "fyDeclared",
+    "region",
+    "numDesignatedAreas",
+    *SUMMARY_MONEY_COLUMNS,
+    *PROJECT_MONEY_COLUMNS,
+    "numProjects",
+)

@@ -21,6 +21,15 @@ CASES = {
     "disasters_per_year": (X.disasters_per_year, X.DISASTERS_PER_YEAR_SQL),
     "target_zero_null_counts": (X.target_zero_null_counts, X.TARGET_ZERO_NULL_COUNTS_SQL),
     "yearly_cost_stats": (X.yearly_cost_stats, X.YEARLY_COST_STATS_SQL),
+    "null_counts": (X.null_counts, X.NULL_COUNTS_SQL),
+    "describe_numeric": (X.describe_numeric, X.DESCRIBE_NUMERIC_SQL),
+    "top_category_values": (X.top_category_values, X.TOP_CATEGORY_VALUES_SQL),
+    "median_cost_by_category": (X.median_cost_by_category, X.MEDIAN_COST_BY_CATEGORY_SQL),
+    "high_skew_columns": (X.high_skew_columns, X.HIGH_SKEW_COLUMNS_SQL),
+    "low_variance_columns": (X.low_variance_columns, X.LOW_VARIANCE_COLUMNS_SQL),
+    "log_trend_fits": (X.log_trend_fits, X.LOG_TREND_FITS_SQL),
+    "target_box_stats": (X.target_box_stats, X.TARGET_BOX_STATS_SQL),
+    "hm_median_pivot": (X.hm_median_pivot, X.HM_MEDIAN_PIVOT_SQL),
     "damage_category_costs": (R.damage_category_costs, R.DAMAGE_CATEGORY_COSTS_SQL),
     "designations_per_year": (R.designations_per_year, R.DESIGNATIONS_PER_YEAR_SQL),
     "yearly_project_obligations": (R.yearly_project_obligations, R.YEARLY_PROJECT_OBLIGATIONS_SQL),
@@ -39,8 +48,9 @@ def test_query_matches_sql(spark, data_root, which, name):
     assert list(got.columns) == list(ref.columns)
     assert len(got) == len(ref)
     key = list(got.columns)
-    got = got.sort_values(key[:1], na_position="first").reset_index(drop=True)
-    ref = ref.sort_values(key[:1], na_position="first").reset_index(drop=True)
+    order = key[:2] if got.columns[0] == "column" and "value" in got.columns else key[:1]
+    got = got.sort_values(order, na_position="first").reset_index(drop=True)
+    ref = ref.sort_values(order, na_position="first").reset_index(drop=True)
     for c in key:
         a, b = got[c], ref[c]
         if a.dtype.kind == "f" or b.dtype.kind == "f":
