@@ -127,6 +127,21 @@ SELECT incidentType, hm_not_declared, hm_declared, CAST(rank AS INTEGER) AS rank
 ) AS ranked WHERE rank <= 15
 """
 
+PREVIEW_ROWS_SQL = f"""
+SELECT * FROM ({MERGED_DISASTERS_SQL}) AS merged ORDER BY disasterNumber LIMIT 5
+"""
+
+MISSING_REPORT_SQL = f"""
+SELECT "column", nulls, CAST(row_number() OVER (ORDER BY nulls DESC, "column") AS INTEGER) AS rank
+FROM ({NULL_COUNTS_SQL}) AS counts WHERE nulls > 0
+"""
+
+LOG_COST_VALUES_SQL = f"""
+SELECT disasterNumber,
+    {", ".join(f"ln(1 + CASE WHEN {c} < 0 THEN 0 ELSE {c} END) AS {c}" for c in P.LOG_COLUMNS)}
+FROM ({MERGED_DISASTERS_SQL}) AS merged
+"""
+
 YEARLY_COST_STATS_SQL = f"""
 SELECT CAST(year(declarationDate) AS INTEGER) AS year,
        quantile_cont(totalObligatedAmountPa, 0.5) AS median_cost,

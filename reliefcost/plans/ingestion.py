@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reliefcost.plans.cleaning import ISO_TIME_SQL
 from reliefcost.presets import RAW_TABLES
 from reliefcost.session import fresh_path, work_path
 from reliefcost.sources import ingest as I
@@ -18,6 +19,19 @@ from reliefcost.sources.tables import table_path
 from reliefcost.sources.versions import merge_versions
 
 
+def latest_versions_sql(table: str) -> str:
+    """Reference SQL (DuckDB): one row per id, the version with the latest readable ``lastRefresh``."""
+    ts = ISO_TIME_SQL.format(c="lastRefresh")
+    return f"""
+SELECT * EXCLUDE (_ts) FROM (SELECT *, {ts} AS _ts FROM {table}) AS versions
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ts DESC NULLS LAST) = 1
+"""
+
+
+LATEST_PROJECT_VERSIONS_SQL = latest_versions_sql("public_assistance")
+LATEST_DECLARATION_VERSIONS_SQL = latest_versions_sql("declarations")
+
+
 def raw_sources(raw_root: str) -> dict[str, str]:
     """Name to path of each raw table in ``raw_root``."""
     return {name: table_path(raw_root, name) for name in RAW_TABLES}

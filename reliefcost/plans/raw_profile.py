@@ -42,6 +42,27 @@ WHERE damageCategoryCode IS NOT NULL
 GROUP BY damageCategoryCode
 """
 
+PROJECT_AMOUNT_PROFILE_SQL = "WITH long AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {TEXT_MONEY_SQL.format(c=c) if c == 'projectAmount' else DOUBLE_MONEY_SQL.format(c=c)} AS value "
+    "FROM public_assistance"
+    for c in P.PROJECT_MONEY_COLUMNS
+) + """)
+SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM long GROUP BY "column"
+"""
+
+PROJECT_TOP_VALUES_SQL = "WITH long AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM public_assistance" for c in P.PROJECT_CATEGORIES
+) + """)
+SELECT "column", value, count, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT "column", value, count(*) AS count,
+           row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, value) AS rank
+    FROM long WHERE value IS NOT NULL GROUP BY "column", value
+) AS ranked WHERE rank <= 20
+"""
+
 DESIGNATIONS_PER_YEAR_SQL = f"""
 SELECT CAST(year({ISO_TIME_SQL.format(c="declarationDate")}) AS INTEGER) AS year,
        count(*) AS designations, count(DISTINCT disasterNumber) AS disasters

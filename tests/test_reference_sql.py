@@ -7,6 +7,7 @@ import pytest
 
 from reliefcost.plans import cleaning as L
 from reliefcost.plans import explore as X
+from reliefcost.plans import ingestion as I
 from reliefcost.plans import raw_profile as R
 from tests.conftest import duck
 
@@ -22,6 +23,13 @@ CASES = {
     "target_zero_null_counts": (X.target_zero_null_counts, X.TARGET_ZERO_NULL_COUNTS_SQL),
     "yearly_cost_stats": (X.yearly_cost_stats, X.YEARLY_COST_STATS_SQL),
     "null_counts": (X.null_counts, X.NULL_COUNTS_SQL),
+    "preview_rows": (X.preview_rows, X.PREVIEW_ROWS_SQL),
+    "missing_report": (X.missing_report, X.MISSING_REPORT_SQL),
+    "log_cost_values": (X.log_cost_values, X.LOG_COST_VALUES_SQL),
+    "project_amount_profile": (R.project_amount_profile, R.PROJECT_AMOUNT_PROFILE_SQL),
+    "project_top_values": (R.project_top_values, R.PROJECT_TOP_VALUES_SQL),
+    "upsert_project_versions": (I.upsert_project_versions, I.LATEST_PROJECT_VERSIONS_SQL),
+    "upsert_declaration_versions": (I.upsert_declaration_versions, I.LATEST_DECLARATION_VERSIONS_SQL),
     "describe_numeric": (X.describe_numeric, X.DESCRIBE_NUMERIC_SQL),
     "top_category_values": (X.top_category_values, X.TOP_CATEGORY_VALUES_SQL),
     "median_cost_by_category": (X.median_cost_by_category, X.MEDIAN_COST_BY_CATEGORY_SQL),
