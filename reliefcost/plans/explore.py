@@ -127,6 +127,42 @@ SELECT incidentType, hm_not_declared, hm_declared, CAST(rank AS INTEGER) AS rank
 ) AS ranked WHERE rank <= 15
 """
 
+TARGET_OUTLIERS_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}), box AS ({TARGET_BOX_STATS_SQL})
+SELECT disasterNumber, totalObligatedAmountPa,
+       CASE WHEN totalObligatedAmountPa < lower_whisker THEN 'low' ELSE 'high' END AS side
+FROM merged, box
+WHERE totalObligatedAmountPa < lower_whisker OR totalObligatedAmountPa > upper_whisker
+"""
+
+LOG_CORRELATION_MATRIX_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}),
+     long AS ({_unpivot_sql(P.MERGED_NUMERIC_COLUMNS, "ln(1 + CASE WHEN CAST({c} AS DOUBLE) < 0 THEN 0 ELSE CAST({c} AS DOUBLE) END)", ", disasterNumber AS rid")}),
+     pairs AS (
+        SELECT a."column" AS col_a, b."column" AS col_b, a.value AS x, b.value AS y
+        FROM long AS a JOIN long AS b ON a.rid = b.rid
+        WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+     ),
+     names AS (SELECT DISTINCT "column" FROM long)
+SELECT na."column" AS col_a, nb."column" AS col_b, coalesce(s.pairs, 0) AS pairs, s.r
+FROM names AS na CROSS JOIN names AS nb
+LEFT JOIN (
+    SELECT col_a, col_b, count(*) AS pairs,
+           CASE WHEN count(*) >= 2 AND min(x) < max(x) AND min(y) < max(y)
+                THEN greatest(-1.0, least(1.0, corr(x, y))) END AS r
+    FROM pairs GROUP BY col_a, col_b
+) AS s ON s.col_a = na."column" AND s.col_b = nb."column"
+"""
+
+TOP_TARGET_CORRELATIONS_SQL = f"""
+SELECT "column", r, abs_r, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT col_b AS "column", r, abs(r) AS abs_r,
+           row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, col_b) AS rank
+    FROM ({LOG_CORRELATION_MATRIX_SQL}) AS m
+    WHERE col_a = 'totalObligatedAmountPa' AND col_b <> 'totalObligatedAmountPa'
+) AS ranked WHERE rank <= 15
+"""
+
 PREVIEW_ROWS_SQL = f"""
 SELECT * FROM ({MERGED_DISASTERS_SQL}) AS merged ORDER BY disasterNumber LIMIT 5
 """

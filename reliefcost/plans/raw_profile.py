@@ -63,6 +63,46 @@ SELECT "column", value, count, CAST(rank AS INTEGER) AS rank FROM (
 ) AS ranked WHERE rank <= 20
 """
 
+SUMMARY_CONFLICTS_SQL = f"""
+WITH positioned AS (SELECT *, row_number() OVER () AS pos FROM disaster_summaries)
+SELECT disasterNumber, count(*) AS summary_rows,
+       count(DISTINCT (id, totalNumberIaApproved, totalAmountIhpApproved, totalAmountHaApproved, totalAmountOnaApproved,
+                       totalObligatedAmountPa, totalObligatedAmountCatAb, totalObligatedAmountCatC2g, totalObligatedAmountHmgp,
+                       paLoadDate, iaLoadDate, lastRefresh, hash)) AS distinct_rows,
+       arg_min(id, pos) AS kept_id,
+       {TEXT_MONEY_SQL.format(c="arg_min(totalObligatedAmountPa, pos)")} AS kept_target
+FROM positioned WHERE disasterNumber IS NOT NULL
+GROUP BY disasterNumber
+HAVING distinct_rows >= 2
+"""
+
+_DATE_FAIL = "count(*) FILTER (WHERE {c} IS NOT NULL AND (" + ISO_TIME_SQL + ") IS NULL)"
+_FLAG_FAIL = "count(*) FILTER (WHERE {c} IS NOT NULL AND lower({c}) NOT IN ('true', 'false'))"
+_TEXT_MONEY_FAIL = (
+    "count(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce(regexp_full_match({c}, "
+    "'[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') AND NOT isnan(TRY_CAST({c} AS DOUBLE)), false))"
+)
+_DOUBLE_MONEY_FAIL = "count(*) FILTER (WHERE isnan({c}))"
+
+
+def _failures_sql(table: str, checks: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS dataset, '{c}' AS \"column\", count({c}) AS nonnull, {rule.format(c=c)} AS failed FROM {table}"
+        for c, rule in checks
+    )
+
+
+COERCION_FAILURE_COUNTS_SQL = " UNION ALL ".join(
+    [
+        _failures_sql("declarations", [(c, _DATE_FAIL) for c in P.DATE_COLUMNS["declarations"]]
+                      + [(c, _FLAG_FAIL) for c in P.FLAG_COLUMNS]),
+        _failures_sql("public_assistance", [("declarationDate", _DATE_FAIL), ("projectAmount", _TEXT_MONEY_FAIL)]
+                      + [(c, _DOUBLE_MONEY_FAIL) for c in P.PROJECT_MONEY_COLUMNS[1:]]),
+        _failures_sql("disaster_summaries", [(c, _TEXT_MONEY_FAIL if c == P.TARGET else _DOUBLE_MONEY_FAIL)
+                                             for c in P.SUMMARY_MONEY_COLUMNS]),
+    ]
+)
+
 DESIGNATIONS_PER_YEAR_SQL = f"""
 SELECT CAST(year({ISO_TIME_SQL.format(c="declarationDate")}) AS INTEGER) AS year,
        count(*) AS designations, count(DISTINCT disasterNumber) AS disasters

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reliefcost import presets as P
 from reliefcost.operators import cleaning as C
 from reliefcost.operators import features as Fe
-from reliefcost.plans.cleaning import build_merged, merged_table, run_cleaning
+from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, build_merged, merged_table, run_cleaning
 from reliefcost.sources.tables import load_raw_tables
 from reliefcost.sources.writers import read_written_csv, write_csv
 from reliefcost.session import fresh_path, materialize
@@ -35,6 +35,30 @@ DATE_FEATURES = (
 ALWAYS_DOUBLE = ("fyDeclared", "region", *DATE_FEATURES)
 
 
+# Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
+_MERGED_NON_DATES = [c for c in P.MERGED_COLUMNS if "Date" not in c and "date" not in c]
+_WHOLE_DAYS = "CASE WHEN ({e} - {s}) < 0 THEN 0 ELSE ({e} - {s}) // 86400000000 END"
+DATE_FEATURES_SQL = f"""
+SELECT {", ".join(_MERGED_NON_DATES)},
+    CAST(month(declarationDate) AS INTEGER) AS declaration_month,
+    CAST(quarter(declarationDate) AS INTEGER) AS declaration_quarter,
+    CAST(year(declarationDate) AS INTEGER) AS declaration_year,
+    CAST(isodow(declarationDate) - 1 AS INTEGER) AS declaration_dayofweek,
+    {_WHOLE_DAYS.format(s="epoch_us(incidentBeginDate)", e="epoch_us(incidentEndDate)")} AS incident_duration_days,
+    {_WHOLE_DAYS.format(s="epoch_us(incidentBeginDate)", e="epoch_us(declarationDate)")} AS days_to_declaration
+FROM ({MERGED_DISASTERS_SQL}) AS merged
+"""
+
+_NORMALIZED = r"upper(regexp_replace(coalesce(CAST({c} AS VARCHAR), 'nan'), '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'))"
+CATEGORY_CODE_DICTIONARY_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}),
+     long AS ({" UNION ALL ".join(f"SELECT '{c}' AS \"column\", {_NORMALIZED.format(c=c)} AS category FROM merged" for c in P.CATEGORY_COLUMNS)})
+SELECT "column", category, CAST(dense_rank() OVER (PARTITION BY "column" ORDER BY category) - 1 AS BIGINT) AS code,
+       count(*) AS disasters
+FROM long GROUP BY "column", category
+"""
+
+
 def extract_date_features(df: DataFrame) -> DataFrame:
     """Six numeric date features replace the dates; text dates are parsed first."""
     df = C.parse_timestamps(df, ("declarationDate", "incidentBeginDate", "incidentEndDate"))

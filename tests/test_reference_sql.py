@@ -9,6 +9,7 @@ from reliefcost.plans import cleaning as L
 from reliefcost.plans import explore as X
 from reliefcost.plans import ingestion as I
 from reliefcost.plans import raw_profile as R
+from reliefcost.plans import transform as T
 from tests.conftest import duck
 
 CASES = {
@@ -24,6 +25,13 @@ CASES = {
     "yearly_cost_stats": (X.yearly_cost_stats, X.YEARLY_COST_STATS_SQL),
     "null_counts": (X.null_counts, X.NULL_COUNTS_SQL),
     "preview_rows": (X.preview_rows, X.PREVIEW_ROWS_SQL),
+    "target_outliers": (X.target_outliers, X.TARGET_OUTLIERS_SQL),
+    "log_correlation_matrix": (X.log_correlation_matrix, X.LOG_CORRELATION_MATRIX_SQL),
+    "top_target_correlations": (X.top_target_correlations, X.TOP_TARGET_CORRELATIONS_SQL),
+    "date_features": (T.date_features, T.DATE_FEATURES_SQL),
+    "category_code_dictionary": (T.category_code_dictionary, T.CATEGORY_CODE_DICTIONARY_SQL),
+    "summary_conflicts": (R.summary_conflicts, R.SUMMARY_CONFLICTS_SQL),
+    "coercion_failure_counts": (R.coercion_failure_counts, R.COERCION_FAILURE_COUNTS_SQL),
     "missing_report": (X.missing_report, X.MISSING_REPORT_SQL),
     "log_cost_values": (X.log_cost_values, X.LOG_COST_VALUES_SQL),
     "project_amount_profile": (R.project_amount_profile, R.PROJECT_AMOUNT_PROFILE_SQL),
@@ -56,7 +64,8 @@ def test_query_matches_sql(spark, data_root, which, name):
     assert list(got.columns) == list(ref.columns)
     assert len(got) == len(ref)
     key = list(got.columns)
-    order = key[:2] if got.columns[0] == "column" and "value" in got.columns else key[:1]
+    pairs = {"value", "col_b", "category"} & set(got.columns)
+    order = key[:2] if got.columns[0] in ("column", "col_a", "dataset") and (pairs or got.columns[0] == "dataset") else key[:1]
     got = got.sort_values(order, na_position="first").reset_index(drop=True)
     ref = ref.sort_values(order, na_position="first").reset_index(drop=True)
     for c in key:
