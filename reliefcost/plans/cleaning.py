@@ -119,6 +119,53 @@ SELECT * FROM ({REPAIR_MERGED_GAPS_SQL}) AS repaired
 WHERE disasterNumber IS NOT NULL AND paProgramDeclared
 """
 
+def histogram_sql(long_sql: str, bins: int, group: str = "column") -> str:
+    """Reference SQL: equal-width bins per group of ``long_sql`` (``group, value``), empty bins kept.
+
+    Bin i holds values from its lower edge up to but not including its upper
+    edge; the last bin also holds the maximum; equal min and max widen to ±0.5.
+    Edges are ``i * width + min`` and the last edge is the maximum itself.
+    """
+    edge = "CASE WHEN {i} >= {bins} THEN hi ELSE CAST({i} AS DOUBLE) * w + lo END"
+    return f"""
+WITH long AS ({long_sql}),
+     vals AS (SELECT "{group}" AS g, value FROM long WHERE value IS NOT NULL AND NOT isnan(value)),
+     stats AS (
+        SELECT g, CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+                  CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+        FROM vals GROUP BY g
+     ),
+     sized AS (SELECT g, lo, hi, (hi - lo) / {float(bins)!r} AS w FROM stats),
+     raw AS (
+        SELECT v.g, v.value, s.lo, s.hi, s.w,
+               least(greatest(CAST(floor((v.value - s.lo) / s.w) AS INTEGER), 0), {bins - 1}) AS b
+        FROM vals AS v JOIN sized AS s ON v.g = s.g
+     ),
+     fixed AS (
+        SELECT g, CASE WHEN value < {edge.format(i="b", bins=bins)} AND b > 0 THEN b - 1
+                       WHEN value >= {edge.format(i="b + 1", bins=bins)} AND b < {bins - 1} THEN b + 1
+                       ELSE b END AS bin
+        FROM raw
+     ),
+     counts AS (SELECT g, bin, count(*) AS count FROM fixed GROUP BY g, bin),
+     grid AS (SELECT g, lo, hi, w, CAST(i AS INTEGER) AS bin FROM sized, range({bins}) AS t(i))
+SELECT grid.g AS "{group}", grid.bin, {edge.format(i="grid.bin", bins=bins)} AS lower,
+       {edge.format(i="grid.bin + 1", bins=bins)} AS upper, coalesce(counts.count, 0) AS count
+FROM grid LEFT JOIN counts ON grid.g = counts.g AND grid.bin = counts.bin
+"""
+
+
+CLEANING_STAGE_COUNTS_SQL = f"""
+SELECT 'declarations_loaded' AS stage, count(*) AS rows FROM declarations
+UNION ALL SELECT 'public_assistance_loaded', count(*) FROM public_assistance
+UNION ALL SELECT 'disaster_summaries_loaded', count(*) FROM disaster_summaries
+UNION ALL SELECT 'declarations_rolled', count(DISTINCT disasterNumber) FROM declarations
+UNION ALL SELECT 'public_assistance_rolled', count(DISTINCT disasterNumber) FROM public_assistance
+UNION ALL SELECT 'disaster_summaries_deduped', count(*) FROM (SELECT DISTINCT disasterNumber FROM disaster_summaries) AS k
+UNION ALL SELECT 'merged_joined', count(*) FROM ({JOIN_DISASTER_TABLES_SQL}) AS j
+UNION ALL SELECT 'merged_valid', count(*) FROM ({MERGED_DISASTERS_SQL}) AS m
+"""
+
 MEDIAN_COST_BY_INCIDENT_TYPE_SQL = f"""
 SELECT incidentType, count(*) AS disasters, quantile_cont(totalObligatedAmountPa, 0.5) AS median_cost
 FROM ({MERGED_DISASTERS_SQL}) AS merged

@@ -18,7 +18,7 @@ from reliefcost.operators import profile as Pr
 from reliefcost.operators import relations as R
 from reliefcost.operators.features import numeric_columns
 from reliefcost.operators.quantiles import approx_quantile_columns
-from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, median_cost_by, merged_table
+from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, histogram_sql, median_cost_by, merged_table
 
 # Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
 DISASTERS_PER_YEAR_SQL = f"""
@@ -163,6 +163,20 @@ SELECT "column", r, abs_r, CAST(rank AS INTEGER) AS rank FROM (
 ) AS ranked WHERE rank <= 15
 """
 
+_LN = "ln(1 + CASE WHEN CAST({c} AS DOUBLE) < 0 THEN 0 ELSE CAST({c} AS DOUBLE) END)"
+TARGET_HISTOGRAM_SQL = histogram_sql(
+    f"""WITH merged AS ({MERGED_DISASTERS_SQL})
+        SELECT 'raw' AS scale, CAST(totalObligatedAmountPa AS DOUBLE) AS value FROM merged
+        UNION ALL SELECT 'log' AS scale, {_LN.format(c="totalObligatedAmountPa")} AS value FROM merged""",
+    60,
+    group="scale",
+)
+
+LOG_COST_HISTOGRAMS_SQL = histogram_sql(
+    f"WITH merged AS ({MERGED_DISASTERS_SQL}) " + _unpivot_sql(P.LOG_COLUMNS, _LN),
+    50,
+)
+
 PREVIEW_ROWS_SQL = f"""
 SELECT * FROM ({MERGED_DISASTERS_SQL}) AS merged ORDER BY disasterNumber LIMIT 5
 """

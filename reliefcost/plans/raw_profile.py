@@ -27,7 +27,7 @@ from reliefcost.functions.parsing import (
 from reliefcost.operators import profile as Pr
 from reliefcost.operators.cleaning import present
 from reliefcost.operators.quantiles import approx_quantile_columns, exact_median
-from reliefcost.plans.cleaning import DOUBLE_MONEY_SQL, ISO_TIME_SQL, clean_public_assistance
+from reliefcost.plans.cleaning import DOUBLE_MONEY_SQL, ISO_TIME_SQL, clean_public_assistance, histogram_sql
 from reliefcost.plans.cleaning import TEXT_MONEY_SQL
 from reliefcost.sources.tables import POSITION, load_raw_tables, visible_columns
 
@@ -53,6 +53,15 @@ SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) A
 FROM long GROUP BY "column"
 """
 
+PROJECT_AMOUNT_HISTOGRAMS_SQL = histogram_sql(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", ln(1 + CASE WHEN m < 0 THEN 0 ELSE m END) AS value FROM "
+        f"(SELECT {TEXT_MONEY_SQL.format(c=c) if c == 'projectAmount' else DOUBLE_MONEY_SQL.format(c=c)} AS m FROM public_assistance) AS t"
+        for c in P.PROJECT_MONEY_COLUMNS
+    ),
+    50,
+)
+
 PROJECT_TOP_VALUES_SQL = "WITH long AS (" + " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM public_assistance" for c in P.PROJECT_CATEGORIES
 ) + """)

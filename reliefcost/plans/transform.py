@@ -59,6 +59,20 @@ FROM long GROUP BY "column", category
 """
 
 
+ENCODE_CATEGORIES_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}), codes AS ({CATEGORY_CODE_DICTIONARY_SQL})
+SELECT disasterNumber,
+    (SELECT code FROM codes WHERE "column" = 'state' AND category = {_NORMALIZED.format(c="m.state")}) AS state,
+    (SELECT code FROM codes WHERE "column" = 'declarationType' AND category = {_NORMALIZED.format(c="m.declarationType")}) AS declarationType,
+    declarationDate, fyDeclared,
+    (SELECT code FROM codes WHERE "column" = 'incidentType' AND category = {_NORMALIZED.format(c="m.incidentType")}) AS incidentType,
+    incidentBeginDate, incidentEndDate, region,
+    {", ".join(f"CAST(coalesce(CAST({c} AS INTEGER), 0) AS BIGINT) AS {c}" for c in P.INT_FLAG_COLUMNS)},
+    {", ".join(c for c in P.MERGED_COLUMNS[P.MERGED_COLUMNS.index("numDesignatedAreas"):])}
+FROM merged AS m
+"""
+
+
 def extract_date_features(df: DataFrame) -> DataFrame:
     """Six numeric date features replace the dates; text dates are parsed first."""
     df = C.parse_timestamps(df, ("declarationDate", "incidentBeginDate", "incidentEndDate"))

@@ -25,6 +25,11 @@ CASES = {
     "yearly_cost_stats": (X.yearly_cost_stats, X.YEARLY_COST_STATS_SQL),
     "null_counts": (X.null_counts, X.NULL_COUNTS_SQL),
     "preview_rows": (X.preview_rows, X.PREVIEW_ROWS_SQL),
+    "target_histogram": (X.target_histogram, X.TARGET_HISTOGRAM_SQL),
+    "log_cost_histograms": (X.log_cost_histograms, X.LOG_COST_HISTOGRAMS_SQL),
+    "project_amount_histograms": (R.project_amount_histograms, R.PROJECT_AMOUNT_HISTOGRAMS_SQL),
+    "cleaning_stage_counts": (L.cleaning_stage_counts, L.CLEANING_STAGE_COUNTS_SQL),
+    "encode_categories": (T.encode_categories, T.ENCODE_CATEGORIES_SQL),
     "target_outliers": (X.target_outliers, X.TARGET_OUTLIERS_SQL),
     "log_correlation_matrix": (X.log_correlation_matrix, X.LOG_CORRELATION_MATRIX_SQL),
     "top_target_correlations": (X.top_target_correlations, X.TOP_TARGET_CORRELATIONS_SQL),
@@ -64,8 +69,8 @@ def test_query_matches_sql(spark, data_root, which, name):
     assert list(got.columns) == list(ref.columns)
     assert len(got) == len(ref)
     key = list(got.columns)
-    pairs = {"value", "col_b", "category"} & set(got.columns)
-    order = key[:2] if got.columns[0] in ("column", "col_a", "dataset") and (pairs or got.columns[0] == "dataset") else key[:1]
+    pairs = {"value", "col_b", "category", "bin"} & set(got.columns)
+    order = key[:2] if got.columns[0] in ("column", "col_a", "dataset", "scale") and (pairs or got.columns[0] == "dataset") else key[:1]
     got = got.sort_values(order, na_position="first").reset_index(drop=True)
     ref = ref.sort_values(order, na_position="first").reset_index(drop=True)
     for c in key:
