@@ -127,6 +127,12 @@ SELECT incidentType, hm_not_declared, hm_declared, CAST(rank AS INTEGER) AS rank
 ) AS ranked WHERE rank <= 15
 """
 
+_LN_SQL = "ln(1 + CASE WHEN CAST({c} AS DOUBLE) < 0 THEN 0 ELSE CAST({c} AS DOUBLE) END)"
+MISSING_REPORT_SQL_BODY = f"""
+SELECT "column", nulls, CAST(row_number() OVER (ORDER BY nulls DESC, "column") AS INTEGER) AS rank
+FROM ({NULL_COUNTS_SQL}) AS counts WHERE nulls > 0
+"""
+
 TARGET_OUTLIERS_SQL = f"""
 WITH merged AS ({MERGED_DISASTERS_SQL}), box AS ({TARGET_BOX_STATS_SQL})
 SELECT disasterNumber, totalObligatedAmountPa,
@@ -177,14 +183,30 @@ LOG_COST_HISTOGRAMS_SQL = histogram_sql(
     50,
 )
 
+FEATURE_RECOMMENDATIONS_SQL = f"""
+SELECT 'high_skew' AS section, "column", skew AS value, rank FROM ({HIGH_SKEW_COLUMNS_SQL}) AS s
+UNION ALL SELECT 'missing', "column", CAST(nulls AS DOUBLE), rank FROM ({MISSING_REPORT_SQL_BODY}) AS m
+UNION ALL SELECT 'low_variance', "column", std, CAST(row_number() OVER (ORDER BY "column") AS INTEGER)
+          FROM ({LOW_VARIANCE_COLUMNS_SQL}) AS l
+UNION ALL SELECT 'target_correlation', "column", abs_r, rank FROM ({TOP_TARGET_CORRELATIONS_SQL}) AS t WHERE rank <= 10
+"""
+
+PAIR_PLOT_TABLE_SQL = f"""
+WITH merged AS ({MERGED_DISASTERS_SQL}),
+     top AS (SELECT "column" FROM ({TOP_TARGET_CORRELATIONS_SQL}) AS t WHERE rank <= 4
+             UNION ALL SELECT 'totalObligatedAmountPa'),
+     long AS ({_unpivot_sql(P.MERGED_NUMERIC_COLUMNS, _LN_SQL, ", disasterNumber AS rid")}),
+     chosen AS (SELECT rid, "column", value FROM long WHERE "column" IN (SELECT "column" FROM top)),
+     complete AS (SELECT rid FROM chosen GROUP BY rid HAVING count(value) = (SELECT count(*) FROM top))
+SELECT c.rid AS disasterNumber, replace(replace(c."column", 'total', ''), 'Amount', 'Amt') AS "column", c.value
+FROM chosen AS c JOIN complete USING (rid)
+"""
+
 PREVIEW_ROWS_SQL = f"""
 SELECT * FROM ({MERGED_DISASTERS_SQL}) AS merged ORDER BY disasterNumber LIMIT 5
 """
 
-MISSING_REPORT_SQL = f"""
-SELECT "column", nulls, CAST(row_number() OVER (ORDER BY nulls DESC, "column") AS INTEGER) AS rank
-FROM ({NULL_COUNTS_SQL}) AS counts WHERE nulls > 0
-"""
+MISSING_REPORT_SQL = MISSING_REPORT_SQL_BODY
 
 LOG_COST_VALUES_SQL = f"""
 SELECT disasterNumber,

@@ -73,6 +73,24 @@ FROM merged AS m
 """
 
 
+_ENCODED_NUMERIC = (
+    "disasterNumber", "state", "declarationType", "fyDeclared", "incidentType", "region",
+    *P.INT_FLAG_COLUMNS, "numDesignatedAreas", *P.SUMMARY_MONEY_COLUMNS, *P.PROJECT_MONEY_COLUMNS, "numProjects",
+    *DATE_FEATURES,
+)
+IMPUTATION_MEDIANS_SQL = f"""
+WITH encoded AS (
+    SELECT e.* EXCLUDE (declarationDate, incidentBeginDate, incidentEndDate),
+           d.declaration_month, d.declaration_quarter, d.declaration_year, d.declaration_dayofweek,
+           d.incident_duration_days, d.days_to_declaration
+    FROM ({ENCODE_CATEGORIES_SQL}) AS e JOIN ({DATE_FEATURES_SQL}) AS d ON e.disasterNumber = d.disasterNumber
+),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS \"column\", CAST({c} AS DOUBLE) AS value FROM encoded" for c in _ENCODED_NUMERIC)})
+SELECT "column", count(*) - count(value) AS nulls, quantile_cont(value, 0.5) AS median
+FROM long GROUP BY "column" HAVING count(*) > count(value)
+"""
+
+
 def extract_date_features(df: DataFrame) -> DataFrame:
     """Six numeric date features replace the dates; text dates are parsed first."""
     df = C.parse_timestamps(df, ("declarationDate", "incidentBeginDate", "incidentEndDate"))

@@ -25,6 +25,9 @@ CASES = {
     "yearly_cost_stats": (X.yearly_cost_stats, X.YEARLY_COST_STATS_SQL),
     "null_counts": (X.null_counts, X.NULL_COUNTS_SQL),
     "preview_rows": (X.preview_rows, X.PREVIEW_ROWS_SQL),
+    "imputation_medians": (T.imputation_medians, T.IMPUTATION_MEDIANS_SQL),
+    "feature_recommendations": (X.feature_recommendations, X.FEATURE_RECOMMENDATIONS_SQL),
+    "pair_plot_table": (X.pair_plot_table, X.PAIR_PLOT_TABLE_SQL),
     "target_histogram": (X.target_histogram, X.TARGET_HISTOGRAM_SQL),
     "log_cost_histograms": (X.log_cost_histograms, X.LOG_COST_HISTOGRAMS_SQL),
     "project_amount_histograms": (R.project_amount_histograms, R.PROJECT_AMOUNT_HISTOGRAMS_SQL),
@@ -70,7 +73,8 @@ def test_query_matches_sql(spark, data_root, which, name):
     assert len(got) == len(ref)
     key = list(got.columns)
     pairs = {"value", "col_b", "category", "bin"} & set(got.columns)
-    order = key[:2] if got.columns[0] in ("column", "col_a", "dataset", "scale") and (pairs or got.columns[0] == "dataset") else key[:1]
+    two_part = got.columns[0] in ("column", "col_a", "dataset", "scale", "section") and (pairs or got.columns[0] in ("dataset", "section"))
+    order = key[:2] if two_part or name == "pair_plot_table" else key[:1]
     got = got.sort_values(order, na_position="first").reset_index(drop=True)
     ref = ref.sort_values(order, na_position="first").reset_index(drop=True)
     for c in key:
