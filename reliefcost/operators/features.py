@@ -109,6 +109,34 @@ def flags_to_int(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")) for c in cols}) if cols else df
 
 
+def column_stats_row(df: DataFrame) -> dict[str, tuple[int, int, bool]]:
+    """``(nulls, non-null count, min == max)`` of every visible column, from one aggregate.
+
+    One small row comes back; it serves both imputation (which columns have
+    nulls) and pruning (which columns hold at most one distinct value).
+    """
+    cols = [c for c in df.columns if not c.startswith("_")]
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [
+            F.count_if(F.col(c).isNull()).alias(f"z{i}"),
+            F.count(F.col(c)).alias(f"n{i}"),
+            (F.min(c) == F.max(c)).alias(f"e{i}"),
+        ]
+    row = df.agg(*aggs).first()
+    return {c: (int(row[f"z{i}"]), int(row[f"n{i}"]), bool(row[f"e{i}"])) for i, c in enumerate(cols)}
+
+
+def constant_from_stats(stats: dict[str, tuple[int, int, bool]]) -> list[tuple[str, int]]:
+    """``(column, distinct non-null values)`` for columns with at most one distinct value.
+
+    Median imputation never changes this: a column with one distinct value
+    is filled with that value, an all-null column stays null, and a column
+    with two or more distinct values keeps them.
+    """
+    return [(c, 0 if n == 0 else 1) for c, (_, n, same) in stats.items() if n == 0 or same]
+
+
 def null_counts_row(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     """Null counts of ``cols`` in one aggregate; one small row comes back."""
     if not cols:
@@ -134,15 +162,18 @@ def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return med.select("column", "nulls", "median")
 
 
-def impute_median(df: DataFrame, cols: Sequence[str] | None = None, as_double: Iterable[str] = ()) -> DataFrame:
+def impute_median(
+    df: DataFrame, cols: Sequence[str] | None = None, as_double: Iterable[str] = (), nulls: dict[str, int] | None = None
+) -> DataFrame:
     """Fill nulls of numeric columns with their exact median.
 
     An all-null column stays null.  Columns in ``as_double`` become double
     whether or not they had nulls; any other integral column that has nulls
-    becomes double too, so a fractional median is never truncated.
+    becomes double too, so a fractional median is never truncated.  ``nulls``
+    passes null counts already computed, saving a pass.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    nulls = null_counts_row(df, cols)
+    nulls = nulls if nulls is not None else null_counts_row(df, cols)
     with_nulls = [c for c in cols if nulls[c] > 0]
     medians = {}
     if with_nulls:

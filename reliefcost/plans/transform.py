@@ -107,9 +107,9 @@ def encode_categoricals(df: DataFrame) -> DataFrame:
     return Fe.flags_to_int(df, P.INT_FLAG_COLUMNS)
 
 
-def handle_missing(df: DataFrame) -> DataFrame:
+def handle_missing(df: DataFrame, nulls: dict[str, int] | None = None) -> DataFrame:
     """Numbers take their exact median; text takes ``UNKNOWN``."""
-    df = Fe.impute_median(df, as_double=[c for c in ALWAYS_DOUBLE if c in df.columns])
+    df = Fe.impute_median(df, as_double=[c for c in ALWAYS_DOUBLE if c in df.columns], nulls=nulls)
     return Fe.impute_text(df, P.TEXT_FILL)
 
 
@@ -132,7 +132,13 @@ def build_features(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     keep = list(keep)
     tagged = merged.select(*merged.columns, *[F.col(c).alias(f"_keep{i}") for i, c in enumerate(keep)])
-    features = drop_low_value_columns(handle_missing(encoded_table(tagged)))
+    encoded = encoded_table(tagged)
+    # One pass gives the null counts for imputation and the constant columns,
+    # which imputation cannot change.
+    stats = Fe.column_stats_row(encoded)
+    imputed = handle_missing(encoded, nulls={c: z for c, (z, _, _) in stats.items()})
+    constants = [c for c, _ in Fe.constant_from_stats(stats)]
+    features = Fe.drop_id_columns(imputed.drop(*constants), P.ID_COLUMNS)
     visible = [c for c in features.columns if not c.startswith("_keep")]
     return features.select(*[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)], *visible)
 
