@@ -208,8 +208,12 @@ def imputation_medians(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def constant_columns(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Columns of the imputed table with at most one distinct non-null value."""
-    found = Fe.constant_columns(handle_missing(_encoded(spark, raw_root)))
+    """Columns of the imputed table with at most one distinct non-null value.
+
+    Imputation cannot change which columns these are, so they are read from
+    one statistics pass over the encoded table; the list is one row per column.
+    """
+    found = Fe.constant_from_stats(Fe.column_stats_row(_encoded(spark, raw_root)))
     return spark.createDataFrame(found, "column string, distinct_values bigint")
 
 

@@ -85,3 +85,15 @@ def test_corr_lower_triangle(spark, sf001):
     assert sorted(zip(lower.col_a, lower.col_b)) == sorted(
         [("projectAmount", "totalObligated"), ("numProjects", "totalObligated"), ("numProjects", "projectAmount")]
     )
+
+
+def test_constant_columns_same_before_and_after_imputation(spark, data_root):
+    import os
+
+    from reliefcost.operators import features as Fe
+
+    for which in ("sf0.01", "odd"):
+        encoded = T.encoded_table(L.merged_table(spark, os.path.join(data_root, which)))
+        after = sorted(Fe.constant_columns(T.handle_missing(encoded)))
+        before = sorted(Fe.constant_from_stats(Fe.column_stats_row(encoded)))
+        assert before == after, which
