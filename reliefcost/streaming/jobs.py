@@ -7,8 +7,11 @@ the hidden ``_metadata`` column, so "first" means first to arrive.
 
 Every job checkpoints its progress and state under ``checkpoint``; running
 it again after a stop resumes from the last committed micro-batch.  Running
-with ``available_now=True`` processes what has arrived and stops, which is
-how a scheduled refresh runs.  No watermark is set: late rows count like
+with ``available_now=True`` processes what has arrived, stops and returns the
+current result table, which is how a scheduled refresh runs; with
+``available_now=False`` the job keeps running on a 30-second trigger and the
+running ``StreamingQuery`` is returned instead (read the result with
+``read_changelog`` or the landed path).  No watermark is set: late rows count like
 any other and are never dropped, and the state kept is one entry per key (disaster,
 project id or dataset-day), bounded by the number of keys, not by rows.
 For very many keys configure the RocksDB state store provider.
@@ -53,13 +56,18 @@ def _run(writer, checkpoint: str, available_now: bool):
     return query
 
 
+def _result(query, available_now: bool, read):
+    """The result table after a run to completion, else the running query."""
+    return read() if available_now else query
+
+
 def land_stream(
     spark: SparkSession, folder: str, schema: StructType, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append every arriving row, unchanged, to a Parquet table at ``out`` (exactly once)."""
     rows = arrival_stream(spark, folder, schema, files_per_batch).drop(ARRIVAL)
-    _run(rows.writeStream.format("parquet").option("path", out), checkpoint, available_now)
-    return spark.read.parquet(out)
+    query = _run(rows.writeStream.format("parquet").option("path", out), checkpoint, available_now)
+    return _result(query, available_now, lambda: spark.read.parquet(out))
 
 
 def _aggregate_stream(agg: DataFrame, out: str, checkpoint: str, available_now: bool):
@@ -82,8 +90,8 @@ def project_totals_stream(
     agg = rows.select(P.KEY, P.PROJECT_COUNTED, *_project_money(rows, schema)).groupBy(P.KEY).agg(
         *[F.sum(c).alias(c) for c in money_cols], F.count(P.PROJECT_COUNTED).alias(P.PROJECT_COUNT)
     )
-    _aggregate_stream(agg, out, checkpoint, available_now)
-    return read_changelog(spark, out, [P.KEY], [P.KEY, *money_cols, P.PROJECT_COUNT])
+    query = _aggregate_stream(agg, out, checkpoint, available_now)
+    return _result(query, available_now, lambda: read_changelog(spark, out, [P.KEY], [P.KEY, *money_cols, P.PROJECT_COUNT]))
 
 
 # -- Declaration roll-up ----------------------------------------------------------
@@ -126,8 +134,8 @@ def declaration_rollup_stream(
     """The per-disaster declaration roll-up, kept current; ties broken by arrival order."""
     rows = arrival_stream(spark, folder, schema, files_per_batch).where(F.col(P.KEY).isNotNull())
     agg = rows.select(*_parsed_declarations(rows)).groupBy(P.KEY).agg(*_rollup_aggs())
-    _aggregate_stream(agg, out, checkpoint, available_now)
-    return read_changelog(spark, out, [P.KEY], [P.KEY, *P.ROLLUP_COLUMNS])
+    query = _aggregate_stream(agg, out, checkpoint, available_now)
+    return _result(query, available_now, lambda: read_changelog(spark, out, [P.KEY], [P.KEY, *P.ROLLUP_COLUMNS]))
 
 
 # -- Current project versions ------------------------------------------------------
@@ -143,8 +151,8 @@ def latest_versions_stream(
     ts = iso_timestamp(F.col(version).cast("string"))
     agg = rows.groupBy(key).agg(F.max_by(row, F.struct(ts.isNotNull(), ts, row)).alias("_r"))
     agg = agg.select(*[F.col("_r")[c].alias(c) for c in cols])
-    _aggregate_stream(agg, out, checkpoint, available_now)
-    return read_changelog(spark, out, [key], cols)
+    query = _aggregate_stream(agg, out, checkpoint, available_now)
+    return _result(query, available_now, lambda: read_changelog(spark, out, [key], cols))
 
 
 # -- Daily publication counts -------------------------------------------------------
@@ -161,8 +169,8 @@ def daily_refresh_counts_stream(
         )
         streams = s if streams is None else streams.unionByName(s)
     agg = streams.where(F.col("day").isNotNull()).groupBy("dataset", "day").agg(F.count(F.lit(1)).alias("rows"))
-    _aggregate_stream(agg, out, checkpoint, available_now)
-    return read_changelog(spark, out, ["dataset", "day"], ["dataset", "day", "rows"])
+    query = _aggregate_stream(agg, out, checkpoint, available_now)
+    return _result(query, available_now, lambda: read_changelog(spark, out, ["dataset", "day"], ["dataset", "day", "rows"]))
 
 
 # -- The merged table -------------------------------------------------------------------
@@ -203,9 +211,10 @@ def merged_refresh_stream(
         F.count(F.when(is_p, F.lit(1))).alias("_project_rows"),
     ]
     agg = unioned.groupBy(P.KEY).agg(*aggs)
-    _aggregate_stream(agg, out, checkpoint, available_now)
-    current = read_changelog(spark, out, [P.KEY])
-    return merged_from_state(current, summary_cols, pa_cols)
+    query = _aggregate_stream(agg, out, checkpoint, available_now)
+    return _result(
+        query, available_now, lambda: merged_from_state(read_changelog(spark, out, [P.KEY]), summary_cols, pa_cols)
+    )
 
 
 def merged_from_state(current: DataFrame, summary_cols: list[str], pa_cols: list[str]) -> DataFrame:
