@@ -36,3 +36,18 @@ def test_top_k_is_not_a_full_sort(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     plan = _plan(X.top_category_values(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_merged_plan_shuffles_once_per_raw_table(spark, sf001):
+    from reliefcost.sources.tables import load_raw_tables
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(L.build_merged(load_raw_tables(spark, sf001)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Three keyed reductions shuffle on disasterNumber; both joins and the
+    # validation reuse that partitioning instead of shuffling again.
+    assert plan.count("Arguments: hashpartitioning(disasterNumber") == 3
+    assert plan.count("Arguments: hashpartitioning(") == 3
+    assert "Arguments: SinglePartition" not in plan
