@@ -58,3 +58,14 @@ def test_stage_counts_agree_with_tables(spark, odd_dir):
     assert counts["disaster_summaries_deduped"] == raw["disaster_summaries"].select(P.KEY).distinct().count()
     assert counts["merged_joined"] == counts["declarations_rolled"]
     assert counts["merged_valid"] == L.merged_table(spark, odd_dir).count()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd_dir):
+    tables = load_raw_tables(spark, odd_dir)
+    utc = _rounded(L.build_merged(tables)).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        local = _rounded(L.build_merged(load_raw_tables(spark, odd_dir))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(str, utc)) == sorted(map(str, local))
