@@ -32,8 +32,8 @@ SHINGLE_WORDS = 5
 REGISTERS = 256
 #: Register base and the rate of the draws; registers of any set below 10**9 shingles fit in 16 bits.
 BASE, RATE = 1.001, 20.0
-#: Bands, and registers of each.  Two sets of similarity 0.85 share none of the bands in about 1 of 1000 cases.
-BANDS, BAND_REGISTERS = 48, 9
+#: Bands, and registers of each.  Two sets of similarity 0.85 share none of the bands in about 1 of 10,000 cases.
+BANDS, BAND_REGISTERS = 48, 8
 #: Standard errors that an estimate may lie below the limit and still be checked.
 MARGIN = 4.0
 #: Documents of a block of a neighbourhood.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reliefcost.llm import fingerprints, licenses, lines, mixing, near_duplicates, sharding, toxicity, urls
+from reliefcost.llm import decontamination, fingerprints, licenses, lines, main_text, mixing, near_duplicates, sharding, toxicity, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 85 percent."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark questions, as they stand or with other numbers, names and units."""
+    return decontamination.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    model = main_text.fit_blocks(main_text.labelled_pages())
+    extracted = main_text.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

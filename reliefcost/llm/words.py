@@ -23,7 +23,7 @@ def slices(frame: pd.DataFrame, text: str = "text") -> Iterator[pd.DataFrame]:
     """``frame`` in runs of rows whose texts together hold about ``SLICE_CHARS`` characters."""
     if frame.empty:
         return
-    ends = frame[text].str.len().fillna(0).cumsum().to_numpy() // SLICE_CHARS
+    ends = np.cumsum([len(t) if t else 0 for t in frame[text]]) // SLICE_CHARS
     cuts = np.flatnonzero(np.diff(ends)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(frame)], strict=True):
         yield frame.iloc[start:stop]
