@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reliefcost.llm.bits import bit_table, is_set
 from reliefcost.llm.words import LOWER, Words, mixed, slices
 from reliefcost.session import materialize
 
@@ -90,8 +91,7 @@ def _template_windows(texts: DataFrame, key: str, table: np.ndarray | None = Non
             for part in slices(frame):
                 hashes, owner, at, slot, own = windows(part["text"].tolist())
                 if table is not None:
-                    place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                    passed = (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                    passed = is_set(table, (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64))
                     hashes, owner, at = hashes[passed], owner[passed], at[passed]
                 filled = [own[a : a + WINDOW][slot[a : a + WINDOW]].view(np.int64) for a in at]
                 yield pd.DataFrame({key: part[key].to_numpy()[owner], "hash": hashes.view(np.int64), "filled": pd.Series(filled, dtype=object)})
@@ -108,15 +108,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     questions = materialize(
         _template_windows(benchmark, "item_id").groupBy("item_id", "hash").agg(F.first("filled").alias("asked")), "benchmark-windows"
     )
-    # One row for each byte of the bit table at most.
-    place = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
-    bits = (
-        questions.select(place.alias("place")).distinct().groupBy(F.shiftright("place", 3).alias("byte"))
-        .agg(F.sum(F.pow(F.lit(2), F.col("place") % 8)).cast("int").alias("bits")).toArrow()
-    )
-    table = np.zeros(2**TABLE_BITS // 8, dtype=np.uint8)
-    table[bits["byte"].to_numpy()] = bits["bits"].to_numpy()
-
+    table = bit_table(questions.select(F.shiftrightunsigned("hash", 64 - TABLE_BITS)), TABLE_BITS)
     met = _template_windows(documents, "doc_id", table).join(questions, "hash")
     fill = F.explode_outer(F.array_distinct(F.arrays_zip("asked", "filled"))).alias("fill")
     slots = met.select("doc_id", "item_id", "hash", fill).groupBy("doc_id", "item_id").agg(

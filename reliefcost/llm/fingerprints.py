@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reliefcost.llm.bits import bit_table, is_set
 from reliefcost.llm.neighbours import in_ranges
 from reliefcost.llm.words import Words, distinct, mixed, slices
 
@@ -58,11 +59,7 @@ def lexicon(documents: DataFrame, least_idf: float = LEAST_IDF, most_idf: float
     total = documents.count()
     counts = documents.select("text").mapInPandas(count, "slot int, docs long").groupBy("slot").agg(F.sum("docs").alias("docs"))
     kept = counts.where(F.col("docs").between(total * exp(-most_idf), total * exp(-least_idf)))
-    bits = kept.groupBy(F.shiftright("slot", 3).alias("byte")).agg(F.sum(F.pow(F.lit(2), F.col("slot") % 8)).cast("int").alias("bits"))
-    packed = np.zeros(2**SLOT_BITS // 8, dtype=np.uint8)
-    table = bits.toArrow()  # at most one row for each byte of the lexicon
-    packed[table["byte"].to_numpy()] = table["bits"].to_numpy()
-    return packed
+    return bit_table(kept.select("slot"), SLOT_BITS)
 
 
 def fingerprint_texts(texts: Iterable[str | None], packed: np.ndarray) -> np.ndarray:
@@ -73,8 +70,7 @@ def fingerprint_texts(texts: Iterable[str | None], packed: np.ndarray) -> np.nda
     """
     texts = list(texts)
     terms, owner = text_terms(texts)
-    slot = _slot(terms)
-    known = packed[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+    known = is_set(packed, _slot(terms))
     known |= np.bincount(owner[known], minlength=len(texts))[owner] == 0
     spread, owner = mixed(terms[known]), owner[known]
     value = mixed(spread, 1)

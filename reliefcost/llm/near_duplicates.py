@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reliefcost.llm.bits import bit_table, is_set
 from reliefcost.llm.components import connected_components
 from reliefcost.llm.words import Words, distinct, mixed, slices
 from reliefcost.session import materialize
@@ -38,6 +39,8 @@ BANDS, BAND_REGISTERS = 48, 8
 MARGIN = 4.0
 #: Documents of a block of a neighbourhood.
 BLOCK = 2000
+#: Size of the bit table that keeps the texts of documents without a neighbour from being shuffled.
+TABLE_BITS = 23
 
 
 def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +163,18 @@ def _sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, key_a long, key_b long, buckets array<long>")
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``ids``, and of a few others that share a bit with one."""
+    place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 64 - TABLE_BITS)
+    table = bit_table(ids.select(F.col(ids.columns[0]).alias("doc_id")).select(place), TABLE_BITS)
+
+    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.loc[is_set(table, frame["place"].to_numpy()), ["doc_id", "text"]]
+
+    return documents.where("doc_id is not null").select("doc_id", "text", place.alias("place")).mapInPandas(choose, "doc_id long, text string")
+
+
 def _links(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) among documents of a neighbourhood: doc_id, text, component, tile, first; tiles come whole and in order."""
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,7 +227,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.col("node").alias("doc_id"), "component", (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("tile"), (own <= other).alias("first"))
     )
-    members = documents.select("doc_id", "text").join(tiles, "doc_id").repartition("component", "tile").sortWithinPartitions("component", "tile")
+    members = _texts_of(documents, near.select("node")).join(tiles, "doc_id").repartition("component", "tile").sortWithinPartitions("component", "tile")
     links = connected_components(_links(members, percent))
 
     grouped = (
