@@ -232,7 +232,8 @@ def labelled_pages(count: int = 300, seed: int = 1) -> list[str]:
             main.insert(random.randint(1, len(main)), other)
         around = random.choice(AROUND_MAIN)
         ends = "".join(f"</{tag}>" for tag in reversed(re.findall(r"<(\w+)", around)))
-        body = some(BEFORE, 0.6) + [around, *main, ends] + some(AFTER, 0.6)
+        share = random.choice((0.0, 0.3, 0.6, 0.6))
+        body = some(BEFORE, share) + [around, *main, ends] + some(AFTER, share)
         pages.append("<html><body>" + "".join(map(filled, body)) + "</body></html>")
     return pages
 
