@@ -40,7 +40,8 @@ def normalize_category(c: Column | str) -> Column:
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, clipped at 0; null if either is null."""
-    d = F.timestamp_diff("DAY", _col(start), _col(end))
+    # The difference of two times without zone; timestampdiff would go through the session time zone.
+    d = F.extract(F.lit("DAY"), _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")).cast("long")
     return F.when(d < 0, F.lit(0).cast("long")).otherwise(d)
 
 

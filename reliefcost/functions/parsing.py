@@ -1,13 +1,13 @@
-"""Column expressions that read the text a bulk CSV download leaves behind.
+r"""Column expressions that read the text a bulk CSV download leaves behind.
 
 Raw disaster tables carry dates, programme flags and money as text.  Each rule
 here is one JVM-side expression, so it runs inside whole-stage codegen and
 never leaves the executor.  None of them depends on the session time zone.
 
-Every rule is written once as SQL text over an input expression (``*_sql``)
-and wrapped as a ``Column`` with a single ``F.expr`` call: building wide
-projections then costs one round trip to the JVM per column instead of one
-per function call.
+Every rule is written once, as SQL text over a named column, and wrapped as a
+``Column`` with a single ``F.expr`` call: building wide projections then costs
+one round trip to the JVM per column instead of one per function call.
+Patterns end in ``\z``, as ``$`` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 # ISO 8601: a date, or a date-time with optional seconds, fraction and zone.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # A plain decimal: optional sign, digits with optional fraction, optional exponent.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def ident(name: str) -> str:
@@ -39,10 +39,6 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _text(c: Column | str) -> str | None:
-    return ident(c) if isinstance(c, str) else None
-
-
 def iso_timestamp_sql(s: str) -> str:
     """SQL text: ISO 8601 text to a UTC wall-clock ``timestamp_ntz``, else null."""
     zoned = f"timestampadd(MICROSECOND, unix_micros(try_cast({s} AS TIMESTAMP)), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
@@ -52,7 +48,7 @@ def iso_timestamp_sql(s: str) -> str:
     )
 
 
-def iso_timestamp(c: Column | str) -> Column:
+def iso_timestamp(c: str) -> Column:
     """Parse ISO 8601 text to a UTC wall-clock ``timestamp_ntz``.
 
     An offset (``Z``, ``+hh:mm``, ``-hh:mm``) is applied, so the result is the
@@ -61,97 +57,53 @@ def iso_timestamp(c: Column | str) -> Column:
     becomes null.  Zoned text goes through its epoch microseconds, which do
     not depend on the session time zone.
     """
-    s = _text(c)
-    if s is not None:
-        return F.expr(iso_timestamp_sql(f"CAST({s} AS STRING)"))
-    zoned = F.timestamp_add(
-        "MICROSECOND", F.unix_micros(c.try_cast("timestamp")), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
-    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), F.when(c.rlike(_ZONE_SUFFIX), zoned).otherwise(c.try_cast("timestamp_ntz")))
+    return F.expr(iso_timestamp_sql(f"CAST({ident(c)} AS STRING)"))
 
 
-def is_iso_timestamp(c: Column | str) -> Column:
+def is_iso_timestamp(c: str) -> Column:
     """True where the text is a readable ISO 8601 time, null where it is null."""
-    s = _text(c)
-    if s is None:
-        return F.when(c.isNull(), F.lit(None)).otherwise(iso_timestamp(c).isNotNull())
+    s = ident(c)
     return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE ({iso_timestamp_sql(f'CAST({s} AS STRING)')}) IS NOT NULL END")
 
 
-def strict_flag_sql(s: str, true_values: tuple[str, ...] = ("true",), false_values: tuple[str, ...] = ("false",)) -> str:
-    trues = ", ".join(text_literal(v.lower()) for v in true_values)
-    falses = ", ".join(text_literal(v.lower()) for v in false_values)
-    low = f"lower(CAST({s} AS STRING))"
-    return f"CASE WHEN {low} IN ({trues}) THEN true WHEN {low} IN ({falses}) THEN false END"
-
-
-def strict_flag(
-    c: Column | str, true_values: tuple[str, ...] = ("true",), false_values: tuple[str, ...] = ("false",)
-) -> Column:
+def strict_flag(c: str, true_values: tuple[str, ...] = ("true",), false_values: tuple[str, ...] = ("false",)) -> Column:
     """``true``/``false`` after lower-casing; anything else (``1``, `` true``) is null.
 
     ``true_values``/``false_values`` widen the rule, e.g. ``("true", "1")``.
     """
-    s = _text(c)
-    if s is not None:
-        return F.expr(strict_flag_sql(s, true_values, false_values))
-    low = F.lower(c.cast("string"))
-    return F.when(low.isin(*[v.lower() for v in true_values]), F.lit(True)).when(
-        low.isin(*[v.lower() for v in false_values]), F.lit(False)
-    )
+    trues = ", ".join(text_literal(v.lower()) for v in true_values)
+    falses = ", ".join(text_literal(v.lower()) for v in false_values)
+    low = f"lower(CAST({ident(c)} AS STRING))"
+    return F.expr(f"CASE WHEN {low} IN ({trues}) THEN true WHEN {low} IN ({falses}) THEN false END")
+
+
+def flag_readable(c: str) -> Column:
+    """True where a non-null flag reads as true or false under the strict rule."""
+    s = ident(c)
+    return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE lower(CAST({s} AS STRING)) IN ('true', 'false') END")
 
 
-def money_sql(s: str, numeric: bool) -> str:
-    """SQL text of the money rule over expression ``s``."""
-    if numeric:
+def _readable_money_sql(c: str, dtype: DataType | None) -> str:
+    """SQL text: the money value, or null if it can't be read, is NaN or too large for a double."""
+    s = ident(c)
+    if isinstance(dtype, NumericType):
         value = f"CAST({s} AS DOUBLE)"
     else:
         t = f"CAST({s} AS STRING)"
         value = f"CASE WHEN {t} RLIKE {sql_string(PLAIN_DECIMAL_PATTERN)} THEN try_cast({t} AS DOUBLE) END"
-    return f"coalesce(nanvl({value}, CAST(NULL AS DOUBLE)), 0D)"
+    return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
 
 
-def money(c: Column | str, dtype: DataType | None = None) -> Column:
-    """Read money as double; text that is not a plain decimal, null or NaN gives 0.
+def money(c: str, dtype: DataType | None = None) -> Column:
+    """Read money as double; text that is not a plain decimal, null, NaN and infinity give 0.
 
-    ``dtype`` is the column's type when known.  Numeric columns only need NaN
-    and null mapped to 0; text must match the plain-decimal pattern first, so
-    ``1,234.50``, ``$5,000``, ``NA``, ``1d`` and ``Infinity`` all become 0.
+    ``dtype`` is the column's type when known.  Text must match the
+    plain-decimal pattern first, so ``1,234.50``, ``$5,000``, ``NA``, ``1d``
+    and ``Infinity`` all become 0, as does ``1e999``, which no double holds.
     """
-    numeric = dtype is not None and isinstance(dtype, NumericType)
-    s = _text(c)
-    if s is not None:
-        return F.expr(money_sql(s, numeric))
-    if numeric:
-        value = c.cast("double")
-    else:
-        t = c.cast("string")
-        value = F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast("double"))
-    return F.coalesce(F.nanvl(value, F.lit(None).cast("double")), F.lit(0.0))
-
-
-def money_readable(c: Column | str, dtype: DataType | None = None) -> Column:
-    """True where a non-null value passes the money rule; NaN fails; null stays null."""
-    numeric = dtype is not None and isinstance(dtype, NumericType)
-    s = _text(c)
-    if s is not None:
-        if numeric:
-            return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE NOT isnan(CAST({s} AS DOUBLE)) END")
-        t = f"CAST({s} AS STRING)"
-        return F.expr(
-            f"CASE WHEN {t} IS NULL THEN NULL ELSE ({t} RLIKE {sql_string(PLAIN_DECIMAL_PATTERN)} "
-            f"AND NOT isnan(try_cast({t} AS DOUBLE))) END"
-        )
-    if numeric:
-        return F.when(c.isNull(), F.lit(None)).otherwise(~F.isnan(c.cast("double")))
-    t = c.cast("string")
-    return F.when(t.isNull(), F.lit(None)).otherwise(t.rlike(PLAIN_DECIMAL_PATTERN) & ~F.isnan(t.try_cast("double")))
+    return F.expr(f"coalesce({_readable_money_sql(c, dtype)}, 0D)")
 
 
-def flag_readable(c: Column | str) -> Column:
-    """True where a non-null flag reads as true or false under the strict rule."""
-    s = _text(c)
-    if s is None:
-        low = F.lower(c.cast("string"))
-        return F.when(low.isNull(), F.lit(None)).otherwise(low.isin("true", "false"))
-    return F.expr(f"CASE WHEN {s} IS NULL THEN NULL ELSE lower(CAST({s} AS STRING)) IN ('true', 'false') END")
+def money_readable(c: str, dtype: DataType | None = None) -> Column:
+    """True where a non-null value passes the money rule; null stays null."""
+    return F.expr(f"CASE WHEN {ident(c)} IS NULL THEN NULL ELSE ({_readable_money_sql(c, dtype)}) IS NOT NULL END")

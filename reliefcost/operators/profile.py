@@ -114,8 +114,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
 def epoch_micros(df: DataFrame, col: str) -> Column:
     """Microseconds since the UTC epoch; a ``timestamp_ntz`` is read as a UTC wall clock."""
     if isinstance(df.schema[col].dataType, TimestampNTZType):
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", epoch, F.col(col)).cast("double")
+        since = f"CAST({ident(col)} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS INTERVAL SECOND)"
+        return F.expr(f"CAST(CAST({since} AS DECIMAL(20, 6)) * 1000000 AS DOUBLE)")
     return F.unix_micros(F.col(col)).cast("double")
 
 
@@ -225,11 +225,11 @@ def box_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     # One row of quartiles, joined to every value.
-    fences = vals.crossJoin(F.broadcast(q)).groupBy("n", "q1", "median", "q3").agg(
+    reach = vals.crossJoin(F.broadcast(q)).agg(
         F.min(F.when(F.col("_v") >= F.col("q1") - whis * iqr, F.col("_v"))).alias("_lw"),
         F.max(F.when(F.col("_v") <= F.col("q3") + whis * iqr, F.col("_v"))).alias("_uw"),
     )
-    fences = fences.select(
+    fences = q.crossJoin(reach).select(
         "n",
         "q1",
         "median",
@@ -237,13 +237,11 @@ def box_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
         F.least(F.col("_lw"), F.col("q1")).alias("lower_whisker"),
         F.greatest(F.col("_uw"), F.col("q3")).alias("upper_whisker"),
     )
-    counts = vals.crossJoin(F.broadcast(fences)).groupBy(
-        "n", "q1", "median", "q3", "lower_whisker", "upper_whisker"
-    ).agg(
+    outside = vals.crossJoin(F.broadcast(fences)).agg(
         F.count_if(F.col("_v") < F.col("lower_whisker")).alias("outliers_low"),
         F.count_if(F.col("_v") > F.col("upper_whisker")).alias("outliers_high"),
     )
-    return counts.select(
+    return fences.crossJoin(outside).select(
         F.col("n").alias("count"), "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers_low", "outliers_high"
     )
 

@@ -157,18 +157,26 @@ def approx_quantile_columns(
     levels: Mapping[str, float],
     by: Sequence[str] = (),
     accuracy: int = ACCURACY,
+    within: float = 0.01,
 ) -> DataFrame:
     """Approximate quantiles per group from one mergeable sketch per group.
 
     The returned value at level p is an input value whose rank is within
-    ``n / accuracy`` of ``p * n``; the sketch is built map-side and merged,
-    so no group is ever gathered whole.
+    ``within * n`` of ``p * n``, if there is such a rank, or else the next one
+    above or below.  A sketch answers with the rank above ``p * n``; where that
+    is too far in a small group, it is asked for a lower level.  The sketch is
+    built map-side and merged, so no group is ever gathered whole.
     """
     by = list(by)
     names = list(levels)
     v = _value(value)
     agg = df.groupBy(*by).agg(
         F.count(v).alias("n"),
-        F.percentile_approx(v, [float(levels[k]) for k in names], accuracy).alias("_q"),
+        F.percentile_approx(v, [x for k in names for x in (float(levels[k]), max(levels[k] - within, 0.0))], accuracy).alias("_q"),
     )
-    return agg.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
+
+    def fitting(i: int, level: float) -> Column:
+        at = F.col("n") * level
+        return F.when(F.ceil(at) - at <= within * F.col("n"), F.col("_q")[2 * i]).otherwise(F.col("_q")[2 * i + 1])
+
+    return agg.select(*by, "n", *[fitting(i, levels[k]).alias(k) for i, k in enumerate(names)])

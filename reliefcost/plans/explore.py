@@ -445,7 +445,7 @@ def approx_describe_numeric(spark: SparkSession, raw_root: str) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    q = approx_quantile_columns(long, "value", Pr.QUARTILES, ["column"], accuracy=1000)
+    q = approx_quantile_columns(long, "value", Pr.QUARTILES, ["column"])
     return exact.join(q.drop("n"), "column").select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
@@ -455,5 +455,5 @@ def approx_median_cost_by_category(spark: SparkSession, raw_root: str) -> DataFr
     cols = [c for c in P.MEDIAN_CATEGORIES if c in m.columns]
     long = Pr.long_form(m, cols, lambda c: F.col(c).cast("string"), keep=[P.TARGET]).where(F.col("value").isNotNull())
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("disasters"))
-    med = approx_quantile_columns(long, P.TARGET, {"median_cost": 0.5}, ["column", "value"], accuracy=1000)
+    med = approx_quantile_columns(long, P.TARGET, {"median_cost": 0.5}, ["column", "value"])
     return counts.join(med.drop("n"), ["column", "value"], "left").select("column", "value", "disasters", "median_cost")

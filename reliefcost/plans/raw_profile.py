@@ -22,7 +22,7 @@ from reliefcost.functions.parsing import (
     iso_timestamp,
     money,
     money_readable,
-    strict_flag_sql,
+    strict_flag,
 )
 from reliefcost.operators import profile as Pr
 from reliefcost.operators.cleaning import present
@@ -296,12 +296,13 @@ def summary_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:
         F.sum("_c").alias("summary_rows"), F.count(F.lit(1)).alias("distinct_rows"), first.alias("_first")
     )
     target_type = s.schema[P.TARGET].dataType if P.TARGET in s.columns else StringType()
-    return per.where(F.col("distinct_rows") >= 2).select(
+    kept = per.where(F.col("distinct_rows") >= 2).withColumn(P.TARGET, F.col("_first")[P.TARGET])
+    return kept.select(
         P.KEY,
         F.col("summary_rows").cast("long").alias("summary_rows"),
         "distinct_rows",
         F.col("_first.id").alias("kept_id"),
-        money(F.col("_first")[P.TARGET], target_type).alias("kept_target"),
+        money(P.TARGET, target_type).alias("kept_target"),
     )
 
 
@@ -339,7 +340,7 @@ def approx_distinct_counts(spark: SparkSession, raw_root: str) -> DataFrame:
 def approx_disaster_amount_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
     """Approximate median and 90th percentile of project amount per disaster, one mergeable sketch each."""
     pa = _project_money(_table(spark, raw_root, "public_assistance")).where(F.col(P.KEY).isNotNull())
-    q = approx_quantile_columns(pa, "projectAmount", {"p50": 0.5, "p90": 0.9}, [P.KEY], accuracy=1000)
+    q = approx_quantile_columns(pa, "projectAmount", {"p50": 0.5, "p90": 0.9}, [P.KEY])
     return q.select(P.KEY, F.col("n").alias("projects"), "p50", "p90")
 
 
@@ -363,7 +364,7 @@ def declaration_attribute_conflicts(spark: SparkSession, raw_root: str) -> DataF
     cols = [c for c in P.ROLLUP_FIRST if c in decl.columns]
 
     def as_text(c: str):
-        return F.expr(f"CAST({strict_flag_sql(ident(c))} AS STRING)") if c in flags else F.col(c).cast("string")
+        return strict_flag(c).cast("string") if c in flags else F.col(c).cast("string")
 
     long = Pr.long_form(decl.where(F.col(P.KEY).isNotNull()), cols, as_text, keep=[P.KEY]).where(F.col("value").isNotNull())
     per_value = long.groupBy(P.KEY, "column", "value").agg(F.count(F.lit(1)).alias("_c"))

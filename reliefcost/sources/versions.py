@@ -39,7 +39,9 @@ def current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
     try:
         log = spark.read.schema(_MANIFEST).json(_manifest(path))
         row = log.agg(F.max_by(F.struct("version", "slot"), "version").alias("v")).first()
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0, None
     if row is None or row["v"] is None:
         return 0, None
@@ -56,7 +58,7 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "lastRefresh"
     """One row per ``key``: the version with the latest parsed ``version`` time."""
     cols = [c for c in df.columns if c not in HIDDEN_COLUMNS]
     row = F.struct(*[F.col(c) for c in cols])
-    ts = iso_timestamp(F.col(version).cast("string"))
+    ts = iso_timestamp(version)
     order = F.struct(ts.isNotNull(), ts, row)
     best = df.groupBy(key).agg(F.max_by(row, order).alias("_r"))
     return best.select(*[F.col("_r")[c].alias(c) for c in cols])

@@ -122,7 +122,7 @@ def _parsed_declarations(rows: DataFrame) -> list[Column]:
     for c in ("state", "declarationType", "fyDeclared", "incidentType", "region", "designatedArea"):
         out.append(F.col(c) if c in names else F.lit(None).alias(c))
     for c in ("declarationDate", "incidentBeginDate", "incidentEndDate"):
-        out.append(iso_timestamp(F.col(c)).alias(c) if c in names else F.lit(None).cast("timestamp_ntz").alias(c))
+        out.append(iso_timestamp(c).alias(c) if c in names else F.lit(None).cast("timestamp_ntz").alias(c))
     for c in ("paProgramDeclared", "iaProgramDeclared", "hmProgramDeclared", "tribalRequest"):
         out.append(strict_flag(c).alias(c) if c in names else F.lit(None).cast("boolean").alias(c))
     return out
@@ -148,7 +148,7 @@ def latest_versions_stream(
     rows = arrival_stream(spark, folder, schema, files_per_batch)
     cols = schema.fieldNames()
     row = F.struct(*[F.col(c) for c in cols])
-    ts = iso_timestamp(F.col(version).cast("string"))
+    ts = iso_timestamp(version)
     agg = rows.groupBy(key).agg(F.max_by(row, F.struct(ts.isNotNull(), ts, row)).alias("_r"))
     agg = agg.select(*[F.col("_r")[c].alias(c) for c in cols])
     query = _aggregate_stream(agg, out, checkpoint, available_now)
@@ -165,7 +165,7 @@ def daily_refresh_counts_stream(
     streams = None
     for name, folder in folders.items():
         s = arrival_stream(spark, folder, schemas[name], files_per_batch).select(
-            F.lit(name).alias("dataset"), F.to_date(iso_timestamp(F.col("lastRefresh"))).alias("day")
+            F.lit(name).alias("dataset"), F.to_date(iso_timestamp("lastRefresh")).alias("day")
         )
         streams = s if streams is None else streams.unionByName(s)
     agg = streams.where(F.col("day").isNotNull()).groupBy("dataset", "day").agg(F.count(F.lit(1)).alias("rows"))

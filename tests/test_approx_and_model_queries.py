@@ -11,14 +11,15 @@ from reliefcost.plans import raw_profile as R
 
 
 def _within_rank(values, q, p):
-    """``q`` is an input value whose rank is within 1% of n of p * n, plus one rank for rounding.
+    """``q`` is an input value whose rank is within 1% of n of p * n.
 
-    Without the extra rank no value qualifies in small groups (n = 15, p = 0.5).
+    In small groups (n = 15, p = 0.5) no rank may be so near; then a neighbouring one will do.
     """
     vals = np.sort(np.asarray(values, dtype=float))
     n = len(vals)
     ranks = np.nonzero(vals == q)[0] + 1
-    return len(ranks) > 0 and np.min(np.abs(ranks - p * n)) <= 0.01 * n + 1
+    nearest = np.min(np.abs(np.arange(1, n + 1) - p * n))
+    return len(ranks) > 0 and np.min(np.abs(ranks - p * n)) <= (0.01 * n if nearest <= 0.01 * n else 1) + 1e-9
 
 
 def test_approx_describe_numeric(spark, sf001):

@@ -10,7 +10,7 @@ from reliefcost.functions import iso_timestamp, log1p_clip, money, money_readabl
 
 def _one(spark, expr, values, schema="v string"):
     df = spark.createDataFrame([(v,) for v in values], schema)
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_iso_timestamps(spark):
@@ -107,3 +107,18 @@ def test_elapsed_days(spark):
 def test_widened_flags(spark):
     got = _one(spark, lambda c: strict_flag(c, ("true", "1", "yes"), ("false", "0", "no")), ["1", "YES", "0", "no", "True", "maybe"])
     assert got == [True, True, False, False, True, None]
+
+
+def test_final_line_break_and_overflow_are_unreadable(spark):
+    assert _one(spark, iso_timestamp, ["2020-03-02\n", "2020-03-02T00:00:00Z\n"]) == [None, None]
+    assert _one(spark, money, ["12.5\n", "1e999", "-1e999", "1e300"]) == [0.0, 0.0, 0.0, 1e300]
+    assert _one(spark, money_readable, ["12.5\n", "1e999", "12.5"]) == [False, False, True]
+
+
+def test_elapsed_days_across_a_clock_change(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2020-03-08 02:30:00' AS a, TIMESTAMP_NTZ '2020-03-09 02:30:00' AS b")
+        assert df.select(elapsed_days("a", "b"), elapsed_days("b", "a")).first()[:] == (1, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -198,3 +198,10 @@ def test_describe_all(spark, sf001, merged):
             assert row["mean"] == pytest.approx(v.mean(), rel=1e-9)
             assert row["p75"] == pytest.approx(np.quantile(v, 0.75), rel=1e-12)
             assert row["std"] == pytest.approx(v.std(), rel=1e-9)
+
+
+def test_box_stats_without_values(spark):
+    from reliefcost.operators.profile import box_stats
+
+    rows = box_stats(spark.createDataFrame([(None,)], "v double"), "v").collect()
+    assert len(rows) == 1 and rows[0]["count"] == 0 and rows[0]["median"] is None and rows[0]["outliers_low"] == 0
