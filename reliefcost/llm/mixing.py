@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reliefcost.session import materialize
 
 #: Documents settled together in one task, about, and chunks whose leftovers are.
-CHUNK_ROWS, FANOUT = 50_000, 10_000
+CHUNK_ROWS, FANOUT = 2_000, 2_000
 #: A chunk is drawn again, up to so many times, until rounding its last document would miss by this share of its words.
 DRAWS, NEAR = 64, 1e-4
 #: A document is taken so many times at most.
