@@ -189,6 +189,14 @@ def damage_category_costs(spark: SparkSession, raw_root: str) -> DataFrame:
     return med.select("damageCategoryCode", "projects", "total_amount", "median_amount")
 
 
+def project_size_costs(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Projects and their exact median amount per project size and damage category, as written; rows without either are left out."""
+    by = ["projectSize", "damageCategoryCode"]
+    pa = _project_money(_table(spark, raw_root, "public_assistance")).dropna(subset=by)
+    med = exact_median(pa, "projectAmount", by, name="median_amount", extra={"projects": F.count(F.lit(1))})
+    return med.select(*by, "projects", "median_amount")
+
+
 def yearly_project_obligations(spark: SparkSession, raw_root: str) -> DataFrame:
     """Projects, distinct disasters and obligations per year of the disaster's declaration."""
     pa = _project_money(_table(spark, raw_root, "public_assistance"))

@@ -138,3 +138,12 @@ def test_declaration_conflicts_brute_force(spark, data_root, which):
                 expected[(int(k), c)] = (part["_v"].nunique(), len(part), kept)
     actual = {(int(r.disasterNumber), r.column): (r.distinct_values, r.rows, r.kept) for r in got.itertuples()}
     assert actual == expected
+
+
+def test_project_size_costs(spark, tmp_path):
+    # Made-up projects: sizes and categories count as written, unreadable money as 0.
+    rows = [("Large", "A", "5"), ("Large", "A", "$9"), ("Large", "A", "2"), ("Large", "A", "4"), ("large", "A", "7"), (None, "A", "1"), ("Small", None, "1")]
+    projects = spark.createDataFrame(rows, "projectSize string, damageCategoryCode string, projectAmount string")
+    projects.write.parquet(f"{tmp_path}/public_assistance.parquet")
+    got = {tuple(r) for r in R.project_size_costs(spark, str(tmp_path)).collect()}
+    assert got == {("Large", "A", 4, 3.0), ("large", "A", 1, 7.0)}
