@@ -2,25 +2,25 @@
 
 ``percentile``/``median`` keep every distinct value of a group in one
 aggregation buffer, which breaks when one category holds a third of a very
-large table.  ``exact_quantiles`` instead finds the exact interpolated
-quantile in three distributed steps:
+large table.  The exact quantiles here read the data twice instead, by one rule
+for groups of every size:
 
 1. One partial aggregate per group computes the count ``n`` and a
    Greenwald-Khanna sketch (``percentile_approx``) at levels just below and
-   above each requested level.  Their rank error is bounded by
-   ``n / ACCURACY``, so the two sketch values bracket the exact order
-   statistics needed.  Groups with at most ``WHOLE_GROUP_LIMIT`` values use an
-   open bracket instead, so small groups need no error bound at all.
-2. A second pass counts the values below each bracket and gathers the
-   distinct values inside it with their multiplicities; ties collapse, so a
-   column full of zeros stays small.
-3. A running sum over each (small) bracket gives exact ranks; the values at
-   ranks ``floor((n-1)p)`` and ``ceil((n-1)p)`` are interpolated linearly,
-   the same definition as pandas, NumPy and DuckDB's ``quantile_cont``.
-
-A bracket holds about ``8 n / ACCURACY`` distinct values of one group, so the
-only per-group work in one task is bounded by a small fraction of the group.
-NaN counts as missing, as in pandas.
+   above each requested level.  The two values bracket the order statistics at
+   ranks ``floor((n-1)p)`` and ``ceil((n-1)p)``, or miss them by one rank in a
+   small group.  The result, one row per group, is written once.
+2. A second pass counts the values inside each bracket, ties collapsed, and
+   folds the values on either side into one row each: their number and the one
+   nearest to the bracket.  A running sum over these rows gives exact ranks,
+   and the two order statistics are interpolated linearly, the definition of
+   pandas, NumPy and DuckDB's ``quantile_cont``.  A rank that no kept value can
+   answer raises an error; it is never guessed.
+
+The data rows are not shuffled while the groups fit ``BROADCAST_GROUPS``: their
+written table goes to the data.  Beyond that many groups it is an ordinary join.
+A bracket holds about ``8 n / ACCURACY`` values of one group.  NaN counts as
+missing, as in pandas.
 """
 
 from __future__ import annotations
@@ -31,10 +31,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefcost.functions.parsing import ident
+from reliefcost.session import materialize
 
 ACCURACY = 10_000
-WHOLE_GROUP_LIMIT = 2 * ACCURACY
 _MARGIN = 4.0 / ACCURACY
+#: Rows of brackets (groups times levels, some 60 bytes each) sent to every executor at most.
+BROADCAST_GROUPS = 100_000
 
 
 def _value(value: str | Column) -> Column:
@@ -46,74 +48,58 @@ def _value(value: str | Column) -> Column:
 
 
 def _picked(df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str], extra: Mapping[str, Column]):
-    """The per-group aggregate (count, sketch, extras) and the exact quantiles in long form.
+    """The written per-group aggregate (count, sketch, extras) and the exact quantiles in long form.
 
     Expressions are sent as SQL text, so building the plan costs a handful
     of calls into the JVM whatever the number of levels.
     """
     by = list(by)
-    qb = [ident(b) for b in by]
-    levels: list[float] = []
-    for p in probs:
-        levels += [max(p - _MARGIN, 0.0), min(p + _MARGIN, 1.0)]
-
+    keys = [f"_by{i}" for i in range(len(by))]
+    levels = [x for p in probs for x in (max(p - _MARGIN, 0.0), min(p + _MARGIN, 1.0))]
     v = _value(value)
-    groups = df.groupBy(*by).agg(
-        F.count(v).alias("_n"),
-        F.percentile_approx(v, levels, ACCURACY).alias("_sk"),
-        *[e.alias(k) for k, e in extra.items()],
+    groups = materialize(
+        df.groupBy(*[F.col(ident(b)).alias(k) for b, k in zip(by, keys)]).agg(
+            F.count(v).alias("_n"),
+            F.percentile_approx(v, levels, ACCURACY).alias("_sk"),
+            *[e.alias(k) for k, e in extra.items()],
+        ),
+        "quantile-groups",
     )
-    structs = []
-    for i, p in enumerate(probs):
-        lo = f"CASE WHEN _n <= {WHOLE_GROUP_LIMIT} OR {levels[2 * i]!r}D <= 0D THEN double('-inf') ELSE _sk[{2 * i}] END"
-        hi = f"CASE WHEN _n <= {WHOLE_GROUP_LIMIT} OR {levels[2 * i + 1]!r}D >= 1D THEN double('inf') ELSE _sk[{2 * i + 1}] END"
-        pos = f"((_n - 1) * {float(p)!r}D)"
-        structs.append(
-            f"named_struct('prob', {float(p)!r}D, '_lo', {lo}, '_hi', {hi}, '_klo', floor({pos}), "
-            f"'_khi', ceil({pos}), '_frac', {pos} - floor({pos}))"
-        )
-    # One row per group and level: its bracket and the two ranks it needs.
-    targets = groups.where("_n > 0").selectExpr(*qb, "_n", f"inline(array({', '.join(structs)}))")
-
-    base = df.select(*by, v.alias("_v")).where("_v IS NOT NULL")
-    if by:
-        joined = base.join(targets, by)
-    else:
-        # Without groups there are exactly len(probs) target rows.
-        joined = base.crossJoin(F.broadcast(targets))
-    # Values below the bracket collapse into one -inf row carrying their count.
-    keys = [*by, "prob", "_n", "_klo", "_khi", "_frac"]
-    inside = (
-        joined.where("_v <= _hi")
-        .select(*keys, F.expr("CASE WHEN _v < _lo THEN double('-inf') ELSE _v END").alias("_v"))
-        .groupBy(*keys, "_v")
-        .agg(F.expr("count(1)").alias("_c"))
+    # One row per group and level: its bracket and the position it asks for.
+    brackets = ", ".join(
+        f"named_struct('_prob', {p!r}D, '_lo', _sk[{2 * i}], '_hi', _sk[{2 * i + 1}], '_pos', (_n - 1) * {p!r}D)"
+        for i, p in enumerate(probs)
     )
-    part = ", ".join([*qb, "prob"])
-    running = F.expr(f"sum(_c) OVER (PARTITION BY {part} ORDER BY _v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
-    picked = inside.select(*keys, "_v", running.alias("_end")).groupBy(*keys).agg(
-        F.expr("min(CASE WHEN _end > _klo THEN _v END) AS _qlo"),
-        F.expr("min(CASE WHEN _end > _khi THEN _v END) AS _qhi"),
+    targets = groups.where("_n > 0").selectExpr(*keys, f"inline(array({brackets}))")
+    if not by or groups.count() * len(probs) <= BROADCAST_GROUPS:
+        targets = F.broadcast(targets)
+    data = df.select(*[F.col(ident(b)).alias(f"_d{k}") for b, k in zip(by, keys)], v.alias("_v")).where("_v IS NOT NULL")
+    same = F.expr(" AND ".join(f"_d{k} <=> {k}" for k in keys) or "true")
+
+    group = [*keys, "_prob", "_pos"]
+    counted = (
+        data.join(targets, same)
+        .selectExpr(*group, "_v", "CASE WHEN _v < _lo THEN -1 WHEN _v > _hi THEN 1 ELSE 0 END AS _side")
+        .groupBy(*group, "_side", F.expr("CASE WHEN _side = 0 THEN _v END").alias("_inside"))
+        .agg(F.expr("count(1)").alias("_c"), F.expr("CASE WHEN _side < 0 THEN max(_v) ELSE min(_v) END").alias("_near"))
     )
-    q = "CASE WHEN _frac = 0 THEN _qlo ELSE _qlo + _frac * (_qhi - _qlo) END AS quantile"
-    return groups.drop("_sk"), picked.selectExpr(*qb, "prob", q)
-
-
-def exact_quantiles(
-    df: DataFrame,
-    value: str | Column,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Exact linear-interpolated quantiles of ``value`` per group, in long form.
-
-    Returns ``*by, prob, quantile, n`` for every group with at least one
-    non-null value; ``n`` is that count.
-    """
-    groups, picked = _picked(df, value, [float(p) for p in probs], by, {})
-    return picked.join(groups.select(*by, F.col("_n").alias("n")), list(by)) if by else picked.crossJoin(
-        groups.select(F.col("_n").alias("n"))
+    part = ", ".join([*keys, "_prob"])
+    ranked = counted.selectExpr(
+        *group, "_side", "_c", "_near",
+        f"sum(_c) OVER (PARTITION BY {part} ORDER BY _side, _inside ROWS UNBOUNDED PRECEDING) AS _end",
+    ).selectExpr(  # the ranks (from 0) that a row's value is known to hold
+        *group, "_near", "CASE WHEN _side < 0 THEN _end - 1 ELSE _end - _c END AS _from",
+        "CASE WHEN _side > 0 THEN _end - _c ELSE _end - 1 END AS _to",
+    )
+    at = "max(CASE WHEN {rank} BETWEEN _from AND _to THEN _near END)"
+    found = ranked.groupBy(*group).agg(
+        F.expr(at.format(rank="floor(_pos)")).alias("_below"), F.expr(at.format(rank="ceil(_pos)")).alias("_above")
+    )
+    quantile = (
+        "CASE WHEN _below IS NULL OR _above IS NULL THEN raise_error('a quantile lies outside its bracket') "
+        "WHEN _below = _above THEN _below ELSE _below + (_pos - floor(_pos)) * (_above - _below) END AS _quantile"
     )
+    return groups.drop("_sk"), found.selectExpr(*keys, "_prob", quantile), keys
 
 
 def exact_quantile_columns(
@@ -132,12 +118,12 @@ def exact_quantile_columns(
     by = list(by)
     names = list(levels)
     extra = dict(extra or {})
-    groups, picked = _picked(df, value, [float(levels[k]) for k in names], by, extra)
-    wide = picked.groupBy(*by).agg(
-        *[F.expr(f"max(CASE WHEN prob = {float(levels[k])!r}D THEN quantile END) AS {ident(k)}") for k in names]
+    groups, picked, keys = _picked(df, value, [float(levels[k]) for k in names], by, extra)
+    wide = picked.groupBy(*[F.col(k).alias(f"_q{k}") for k in keys]).agg(
+        *[F.expr(f"max(CASE WHEN _prob = {float(levels[k])!r}D THEN _quantile END) AS {ident(k)}") for k in names]
     )
-    out = groups.join(wide, by, "left") if by else groups.crossJoin(wide)
-    return out.select(*by, F.col("_n").alias("n"), *extra.keys(), *names)
+    out = groups.join(wide, F.expr(" AND ".join(f"{k} <=> _q{k}" for k in keys) or "true"), "left")
+    return out.select(*[F.col(k).alias(b) for k, b in zip(keys, by)], F.col("_n").alias("n"), *extra.keys(), *names)
 
 
 def exact_median(

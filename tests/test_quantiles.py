@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reliefcost.operators.quantiles import WHOLE_GROUP_LIMIT, approx_quantile_columns, exact_quantile_columns
+from reliefcost.operators import quantiles
+from reliefcost.operators.quantiles import approx_quantile_columns, exact_quantile_columns
 
 
-def _frame(spark, n_hot=WHOLE_GROUP_LIMIT + 5000, seed=7):
+def _frame(spark, n_hot=25_000, seed=7):
     rng = np.random.default_rng(seed)
     hot = rng.lognormal(10, 2, n_hot)
     hot[: n_hot // 5] = 0.0  # many ties, like costs filled with zero
@@ -51,3 +52,35 @@ def test_approx_quantiles_within_rank_bound(spark):
         q = got["hot"][name]
         ranks = np.nonzero(vals == q)[0] + 1
         assert len(ranks) and np.min(np.abs(ranks - p * n)) <= 0.01 * n
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 7, 10, 11, 101, 2501, 30_000])
+def test_one_rule_for_groups_of_every_size(spark, n):
+    values = np.random.default_rng(n).permutation(n).astype(float) ** 2
+    df = spark.createDataFrame(pd.DataFrame({"v": values})).repartition(3)
+    levels = {f"p{i}": p for i, p in enumerate([0.0, 0.01, 0.25, 0.5, 0.75, 0.9, 1.0])}
+    row = exact_quantile_columns(df, "v", levels).first()
+    for name, p in levels.items():
+        assert row[name] == pytest.approx(np.quantile(values, p), rel=1e-12, abs=1e-9), (n, p)
+
+
+def test_null_group_and_more_groups_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "BROADCAST_GROUPS", 0)
+    df = spark.createDataFrame([(None, 1.0), (None, 4.0), ("a", 3.0), ("b", None)], "g string, v double")
+    got = {r["g"]: (r["n"], r["q"]) for r in exact_quantile_columns(df, "v", {"q": 0.5}, ["g"]).collect()}
+    assert got == {None: (2, 2.5), "a": (1, 3.0), "b": (0, None)}
+
+
+def test_data_rows_stay_where_they_are(spark, tmp_path):
+    """With planned broadcasts off, the data still meets its brackets without a shuffle before the count."""
+    _frame(spark).write.parquet(str(tmp_path / "values"))
+    data = spark.read.parquet(str(tmp_path / "values"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = exact_quantile_columns(data, "v", {"q": 0.5}, ["g"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    below = "\n".join(lines[join + 1 :])
+    assert "hashpartitioning" not in below
