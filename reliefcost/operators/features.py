@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from reliefcost.functions.numeric import elapsed_days, monday_weekday, normalize_category
 from reliefcost.operators.cleaning import present
 from reliefcost.operators.quantiles import exact_quantile_columns
+from reliefcost.session import materialize
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -93,7 +94,7 @@ def label_encode(df: DataFrame, cols: Sequence[str], dictionary: DataFrame | Non
     cols = present(df, cols)
     if not cols:
         return df
-    dictionary = dictionary if dictionary is not None else category_dictionary(df, cols)
+    dictionary = materialize(category_dictionary(df, cols) if dictionary is None else dictionary, "category-codes")
     out = df
     for c in cols:
         codes = dictionary.where(F.col("column") == c).select(

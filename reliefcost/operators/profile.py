@@ -22,6 +22,7 @@ from reliefcost.functions.parsing import ident, text_literal
 from reliefcost.operators.cleaning import present
 from reliefcost.operators.features import numeric_columns
 from reliefcost.operators.quantiles import exact_quantile_columns
+from reliefcost.session import materialize, sent_if_small
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -186,6 +187,7 @@ def histograms(long: DataFrame, bins: int, group: str = "column") -> DataFrame:
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    stats = materialize(stats, "histogram-ranges")
 
     def edge(i: Column) -> Column:
         # Edges as NumPy's linspace builds them; the last one is max exactly.
@@ -197,7 +199,7 @@ def histograms(long: DataFrame, bins: int, group: str = "column") -> DataFrame:
     fixed = F.when((F.col("value") < edge(raw)) & (raw > 0), raw - 1).otherwise(
         F.when((F.col("value") >= edge(raw + 1)) & (raw < bins - 1), raw + 1).otherwise(raw)
     )
-    counts = vals.join(stats, group).select(group, fixed.alias("bin")).groupBy(group, "bin").agg(
+    counts = vals.join(sent_if_small(stats), group).select(group, fixed.alias("bin")).groupBy(group, "bin").agg(
         F.count(F.lit(1)).alias("count")
     )
     grid = stats.select(group, "_lo", "_hi", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -314,10 +316,11 @@ def density_curves(long: DataFrame, points: int = 200, group: str = "column") ->
             F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / F.lit(float(points - 1))
         ),
     )
+    grid = materialize(grid, "density-grid")
     weights = vals.groupBy(group, "value").agg(F.count(F.lit(1)).alias("_c"))
     z = (F.col("x") - F.col("value")) / F.col("_h")
     dens = (
-        grid.join(weights, group)
+        weights.join(sent_if_small(grid), group)
         .groupBy(group, "point", "x", "_n", "_h")
         .agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_k"))
     )

@@ -17,8 +17,8 @@ for groups of every size:
    pandas, NumPy and DuckDB's ``quantile_cont``.  A rank that no kept value can
    answer raises an error; it is never guessed.
 
-The data rows are not shuffled while the groups fit ``BROADCAST_GROUPS``: their
-written table goes to the data.  Beyond that many groups it is an ordinary join.
+The data rows are not shuffled while there are few enough groups to send to them
+(see ``session.sent_if_small``); beyond that it is an ordinary join.
 A bracket holds about ``8 n / ACCURACY`` values of one group.  NaN counts as
 missing, as in pandas.
 """
@@ -31,12 +31,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefcost.functions.parsing import ident
-from reliefcost.session import materialize
+from reliefcost.session import materialize, sent_if_small
 
 ACCURACY = 10_000
 _MARGIN = 4.0 / ACCURACY
-#: Rows of brackets (groups times levels, some 60 bytes each) sent to every executor at most.
-BROADCAST_GROUPS = 100_000
 
 
 def _value(value: str | Column) -> Column:
@@ -71,14 +69,12 @@ def _picked(df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequ
         for i, p in enumerate(probs)
     )
     targets = groups.where("_n > 0").selectExpr(*keys, f"inline(array({brackets}))")
-    if not by or groups.count() * len(probs) <= BROADCAST_GROUPS:
-        targets = F.broadcast(targets)
     data = df.select(*[F.col(ident(b)).alias(f"_d{k}") for b, k in zip(by, keys)], v.alias("_v")).where("_v IS NOT NULL")
     same = F.expr(" AND ".join(f"_d{k} <=> {k}" for k in keys) or "true")
 
     group = [*keys, "_prob", "_pos"]
     counted = (
-        data.join(targets, same)
+        data.join(sent_if_small(targets), same)
         .selectExpr(*group, "_v", "CASE WHEN _v < _lo THEN -1 WHEN _v > _hi THEN 1 ELSE 0 END AS _side")
         .groupBy(*group, "_side", F.expr("CASE WHEN _side = 0 THEN _v END").alias("_inside"))
         .agg(F.expr("count(1)").alias("_c"), F.expr("CASE WHEN _side < 0 THEN max(_v) ELSE min(_v) END").alias("_near"))

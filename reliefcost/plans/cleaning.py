@@ -13,8 +13,6 @@ the roll-up on purpose: moving it earlier would change which rows are first.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,10 @@ from reliefcost import presets as P
 from reliefcost.operators import cleaning as C
 from reliefcost.operators import entity as E
 from reliefcost.operators.quantiles import exact_median
-from reliefcost.sources.tables import load_raw_tables
+from reliefcost.session import place_of
+from reliefcost.sources import slots
+from reliefcost.sources.tables import files_stamp, load_raw_tables, table_path
 from reliefcost.sources.writers import write_parquet
-from reliefcost.session import fresh_path
 
 
 # Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
@@ -246,35 +245,22 @@ def build_merged(tables: dict[str, DataFrame]) -> DataFrame:
     return validate(post_merge_clean(merge_datasets(decl, pa, summ)))
 
 
-def run_cleaning(spark: SparkSession, raw_root: str, out_path: str) -> DataFrame:
-    """Load the raw tables, build the merged table, write it as Parquet (replacing), return it read back."""
-    tables = load_raw_tables(spark, raw_root)
-    write_parquet(build_merged(tables), out_path)
-    return spark.read.parquet(out_path)
-
-
-# -- The merged table, built once per session and input folder ---------------
+def raw_stamp(spark: SparkSession, raw_root: str, form: str = "parquet") -> str:
+    """A text that changes whenever a raw table's files do."""
+    return files_stamp(spark, [table_path(raw_root, name, form) for name in P.RAW_TABLES])
 
-_MERGED: dict[tuple[str, str], DataFrame] = {}
 
+def merged_table(spark: SparkSession, raw_root: str, form: str = "parquet") -> DataFrame:
+    """The merged table that ``clean_merge_disasters`` wrote, written anew if the raw files changed since.
 
-def merged_table(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The merged table for ``raw_root``, written once per session and read back.
-
-    Profiling jobs all start from it, as the exploratory analysis reads the
-    saved merged table.  Writing it to the shared checkpoint folder cuts the
-    lineage: later plans start from a Parquet scan (with column pruning and
-    pushdown) instead of re-analysing the whole cleaning plan, and a lost
-    executor never forces the cleaning to run again.
+    Profiling and feature jobs all start from it: their plans begin with a
+    Parquet scan instead of the whole cleaning, and a lost executor never
+    forces the cleaning to run again.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_root) if "://" not in raw_root else raw_root)
-    df = _MERGED.get(key)
-    if df is None:
-        path = fresh_path(spark, "merged-session")
-        write_parquet(build_merged(load_raw_tables(spark, raw_root)), path)
-        df = spark.read.parquet(path)
-        _MERGED[key] = df
-    return df
+    written = slots.current(spark, place_of(spark, raw_root, "merged"))
+    if written is None or written.stamp != raw_stamp(spark, raw_root, form):
+        return clean_merge_disasters(spark, raw_root, form)
+    return spark.read.parquet(written.path)
 
 
 # -- Queries over the raw folder ----------------------------------------------
@@ -321,9 +307,15 @@ def validate_merged(spark: SparkSession, raw_root: str) -> DataFrame:
     return validate(post_merge_clean(_joined(spark, raw_root)))
 
 
-def clean_merge_disasters(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Build the merged table, write it as Parquet under the checkpoint folder, return it read back."""
-    return run_cleaning(spark, raw_root, fresh_path(spark, "merged"))
+def clean_merge_disasters(spark: SparkSession, raw_root: str, form: str = "parquet") -> DataFrame:
+    """Build the merged table, write it as Parquet to its fixed place, replacing earlier output, and read it back.
+
+    ``form`` says how the raw tables are kept: ``parquet`` or ``csv``.
+    """
+    merged = build_merged(load_raw_tables(spark, raw_root, form=form))
+    stamp = raw_stamp(spark, raw_root, form)
+    place = place_of(spark, raw_root, "merged")
+    return spark.read.parquet(slots.replace(spark, place, lambda to: write_parquet(merged, to), stamp))
 
 
 def median_cost_by_incident_type(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -6,14 +6,13 @@ folder, so that a restarted run finds what an earlier run landed.
 
 from __future__ import annotations
 
-import hashlib
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reliefcost.plans.cleaning import ISO_TIME_SQL
 from reliefcost.presets import RAW_TABLES
-from reliefcost.session import fresh_path, work_path
+from reliefcost.session import place_of
 from reliefcost.sources import ingest as I
 from reliefcost.sources.tables import table_path
 from reliefcost.sources.versions import merge_versions
@@ -37,31 +36,20 @@ def raw_sources(raw_root: str) -> dict[str, str]:
     return {name: table_path(raw_root, name) for name in RAW_TABLES}
 
 
-def landing_root(spark: SparkSession, raw_root: str) -> str:
-    """The landing folder for ``raw_root``: stable across runs of one session's checkpoint folder."""
-    ident = raw_root if "://" in raw_root else os.path.abspath(raw_root)
-    return work_path(spark, "landing", hashlib.sha1(ident.encode()).hexdigest()[:16])
+def ingest_raw_datasets(spark: SparkSession, raw_root: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Land the raw tables (or those in ``only``), replacing earlier copies; one status row per source."""
+    return I.ingest_datasets(spark, raw_sources(raw_root), place_of(spark, raw_root, "landed"), only)
 
 
-def ingest_raw_datasets(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Land all three raw tables into a fresh landing folder; one status row per source."""
-    return I.ingest_datasets(spark, raw_sources(raw_root), fresh_path(spark, "landing-full"))
+def resume_ingestion(spark: SparkSession, raw_root: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Land the raw tables not yet completely landed for this folder; skip the rest."""
+    return I.resume_ingestion(spark, raw_sources(raw_root), place_of(spark, raw_root, "landed-resumable"), only)
 
 
-def resume_ingestion(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Land the raw tables not yet completely landed for this folder; skip the rest."""
-    return I.resume_ingestion(spark, raw_sources(raw_root), landing_root(spark, raw_root))
-
-
-def upsert_versions(spark: SparkSession, raw_root: str, table: str, batches: list[DataFrame] | None = None) -> DataFrame:
-    """Merge ``batches`` (default: the whole raw table as one batch) into a fresh versioned table."""
-    path = fresh_path(spark, f"current-{table}")
-    if batches is None:
-        batches = [I.read_source(spark, table_path(raw_root, table))]
-    out = None
-    for b in batches:
-        out = merge_versions(spark, path, b)
-    return out
+def upsert_versions(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
+    """Merge the rows of a raw table into the landed table of its current versions."""
+    batch = I.read_source(spark, table_path(raw_root, table))
+    return merge_versions(spark, place_of(spark, raw_root, f"current-{table}"), batch)
 
 
 def upsert_project_versions(spark: SparkSession, raw_root: str) -> DataFrame:

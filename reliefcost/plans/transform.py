@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reliefcost import presets as P
 from reliefcost.operators import cleaning as C
 from reliefcost.operators import features as Fe
-from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, build_merged, merged_table, run_cleaning
-from reliefcost.sources.tables import load_raw_tables
+from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, clean_merge_disasters, merged_table
+from reliefcost.session import materialize, place_of
+from reliefcost.sources import slots
+from reliefcost.sources.csv import read_csv
+from reliefcost.sources.tables import table_path
 from reliefcost.sources.writers import read_written_csv, write_csv
-from reliefcost.session import fresh_path, materialize
 
 DATE_FEATURES = (
     "declaration_month",
@@ -143,13 +145,23 @@ def build_features(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return features.select(*[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)], *visible)
 
 
-def run_transform(spark: SparkSession, merged_path: str, out_path: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Read the merged Parquet table, build features, write CSV (replacing), return it read back typed."""
-    features = build_features(spark.read.parquet(merged_path), keep)
+def run_transform(
+    spark: SparkSession, merged_path: str, out_path: str, keep: Sequence[str] = (), form: str = "parquet"
+) -> DataFrame:
+    """Read the merged table (``form``: parquet or csv), write its features as CSV (replacing), return them typed."""
+    merged = read_csv(spark, merged_path, P.MERGED_TYPES) if form == "csv" else spark.read.parquet(merged_path)
+    features = build_features(merged, keep)
     write_csv(features, out_path)
     return read_written_csv(spark, out_path, features.schema)
 
 
+def write_features(spark: SparkSession, raw_root: str, merged: DataFrame) -> DataFrame:
+    """Write the feature table of ``merged`` as CSV to its fixed place, replacing earlier output, and read it back."""
+    features = build_features(merged)
+    path = slots.replace(spark, place_of(spark, raw_root, "features"), lambda to: write_csv(features, to))
+    return read_written_csv(spark, path, features.schema)
+
+
 # -- Queries -------------------------------------------------------------------
 
 
@@ -178,17 +190,13 @@ def prune_low_value_columns(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def build_disaster_features(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Write the merged table as Parquet, then read it back and write the feature table as CSV."""
-    merged_path = fresh_path(spark, "merged")
-    run_cleaning(spark, raw_root, merged_path)
-    return run_transform(spark, merged_path, fresh_path(spark, "features"))
+    """The feature table, written as CSV, from the merged table that the cleaning job wrote."""
+    return write_features(spark, raw_root, merged_table(spark, raw_root))
 
 
 def raw_to_features(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Raw tables to the feature table in one job; the merged Parquet hands over between stages."""
-    merged_path = fresh_path(spark, "merged")
-    run_cleaning(spark, raw_root, merged_path)
-    return run_transform(spark, merged_path, fresh_path(spark, "features"))
+    """Cleaning and feature building as one job: the merged table is always built anew."""
+    return write_features(spark, raw_root, clean_merge_disasters(spark, raw_root))
 
 
 def category_code_dictionary(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -222,6 +230,21 @@ def features_with_key(merged: DataFrame) -> DataFrame:
     return build_features(merged, keep=[P.KEY])
 
 
-def features_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Lazy feature table straight from the raw tables, without sinks."""
-    return build_features(build_merged(load_raw_tables(spark, raw_root)))
+def new_category_codes(normalized: DataFrame, saved: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Categories of ``cols`` that ``saved`` (column, category, code) lacks, with codes after its largest ones.
+
+    New categories are numbered in code-point order; saved ones keep their codes, and gaps stay open.
+    """
+    found = Fe.category_dictionary(normalized, cols).select("column", "category", F.col("rows").alias("disasters"))
+    new = found.join(saved, ["column", "category"], "left_anti")
+    top = saved.groupBy("column").agg(F.max("code").alias("_top"))
+    place = F.row_number().over(Window.partitionBy("column").orderBy("category"))
+    code = (F.coalesce(F.col("_top"), F.lit(-1)) + place).cast("long")
+    return new.join(top, "column", "left").select("column", "category", code.alias("code"), "disasters")
+
+
+def category_code_drift(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Categories of the merged table that the saved code dictionary lacks, with codes that extend it."""
+    saved = spark.read.parquet(table_path(raw_root, "saved_category_codes"))
+    normalized = Fe.normalize_categories(merged_table(spark, raw_root), P.CATEGORY_COLUMNS)
+    return new_category_codes(normalized, saved, P.CATEGORY_COLUMNS)

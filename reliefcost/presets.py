@@ -209,3 +209,18 @@ MERGED_NUMERIC_COLUMNS = (
     *PROJECT_MONEY_COLUMNS,
     "numProjects",
 )
+
+# Columns of the raw tables that hold numbers; all others are text, money of unsure form included.
+RAW_NUMBER_TYPES = {
+    **dict.fromkeys(("disasterNumber", "fyDeclared", "region", "placeCode", "declarationRequestNumber"), "bigint"),
+    **dict.fromkeys(("pwNumber", "countyCode", "stateNumberCode"), "bigint"),
+    "totalNumberIaApproved": "double",
+}
+
+# Types of the merged table's columns, for reading it from CSV; the rest is text.
+MERGED_TYPES = {
+    **dict.fromkeys(("disasterNumber", "fyDeclared", "region", "numDesignatedAreas", "numProjects"), "bigint"),
+    **dict.fromkeys((*SUMMARY_MONEY_COLUMNS, *PROJECT_MONEY_COLUMNS), "double"),
+    **dict.fromkeys(("declarationDate", "incidentBeginDate", "incidentEndDate"), "timestamp_ntz"),
+    **dict.fromkeys(("paProgramDeclared", "iaProgramDeclared", "hmProgramDeclared", "tribalRequest"), "boolean"),
+}

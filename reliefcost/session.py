@@ -8,12 +8,17 @@ fresh temporary folder, which is then recorded as its checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: A side of a join with at most so many (short) rows is sent to every executor.
+BROADCAST_ROWS = 100_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,6 +49,21 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def place_of(spark: SparkSession, raw_root: str, name: str) -> str:
+    """The fixed place of the table ``name`` made from the raw tables in ``raw_root``."""
+    root = raw_root.rstrip("/") if "://" in raw_root else os.path.abspath(raw_root)
+    return work_path(spark, "tables", hashlib.sha1(root.encode()).hexdigest()[:16], name)
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it is counted to hold at most ``BROADCAST_ROWS`` rows.
+
+    For narrow tables that are already written or built from values, so that
+    counting them is cheap.  A larger one takes part in an ordinary join.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def materialize(df: DataFrame, *parts: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh path below the checkpoint folder and read it back.
 

@@ -12,9 +12,12 @@ one task; land large sources as Parquet once (see ``ingest``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from reliefcost.sources.position import POSITION, unsplit_row, with_position
 
 # The null tokens of pandas' CSV reader, in its own order.
 NULL_TOKENS = (
@@ -43,11 +46,21 @@ _LONG = r"^[+-]?\d{1,18}$"
 _DOUBLE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
-    """Read a headed CSV file or folder; null tokens become null; types inferred unless ``schema`` is given."""
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    multiline: bool = True,
+    position: bool = False,
+) -> DataFrame:
+    """Read a headed CSV file or folder; null tokens become null.
+
+    ``types`` names the columns that are not text; without it types are inferred.
+    A field that its type can't hold is null.  ``position`` adds ``_position``.
+    """
     raw = (
         spark.read.option("header", "true")
-        .option("multiLine", str(multiline).lower())
+        .option("multiLine", str(multiline or position).lower())
         .option("escape", '"')
         .option("quote", '"')
         .option("inferSchema", "false")
@@ -57,12 +70,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
         .option("emptyValue", "")
         .csv(path)
     )
-    cleaned = raw.select(
-        *[F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns]
-    )
-    if schema is not None:
-        return cleaned.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return cleaned.select(*[F.col(c).cast(t).alias(c) if t != "string" else F.col(c) for c, t in infer_types(cleaned).items()])
+    names = raw.columns
+    hidden = [POSITION] if position else []
+    if position:  # a multi-line file is never split, so its rows are numbered in order
+        raw = with_position(raw, unsplit_row())
+    cleaned = raw.select(*[F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) for c in names], *hidden)
+    types = infer_types(cleaned.select(*names)) if types is None else types
+    return cleaned.select(*[_typed(c, types.get(c, "string")) for c in names], *hidden)
+
+
+def _typed(name: str, dtype: str) -> Column:
+    text = F.col(name)
+    if dtype == "string":
+        return text
+    if dtype == "bigint":  # whole numbers also as 4001.0, the way a column with gaps is often saved
+        text = text.try_cast("decimal(20, 1)")
+    return text.try_cast(dtype).alias(name)
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:

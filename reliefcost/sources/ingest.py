@@ -16,6 +16,7 @@ others still land; afterwards one error names every failed source.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Iterable, Mapping
@@ -27,6 +28,8 @@ from pyspark.sql.utils import AnalysisException
 from reliefcost.sources.csv import read_csv
 from reliefcost.sources.writers import write_parquet
 
+_log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = "dataset string, rows bigint, columns bigint, status string"
 MANIFEST_SCHEMA = "dataset string, state string, rows bigint, columns bigint, run string, at double"
 
@@ -79,7 +82,8 @@ def _land_one(spark: SparkSession, name: str, path: str, landing_root: str, run:
         rows = spark.read.parquet(target).count()
         _record(spark, landing_root, name, "landed", rows, len(df.columns), run)
         return (name, rows, len(df.columns), "landed")
-    except Exception:  # any read or write failure marks only this source
+    except Exception as cause:  # any read or write failure marks only this source
+        _log.warning("source %s could not be landed", name, exc_info=cause)
         return (name, 0, 0, "failed")
 
 

@@ -1,0 +1,48 @@
+"""A written table with a fixed place, replaced as a whole.
+
+The table alternates between two slot folders, and a small manifest names the
+slot that holds the committed version.  A new version is written to the other
+slot and only then committed, so a run that stops half way leaves the earlier
+version in use, and a reader of that version is not disturbed.  At most two
+versions exist.  ``stamp`` says what a version was made from.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+_MANIFEST = "version bigint, slot string, stamp string"
+
+
+class Version(NamedTuple):
+    number: int
+    path: str
+    stamp: str
+
+
+def current(spark: SparkSession, place: str) -> Version | None:
+    """The committed version at ``place``, ``None`` if there is none yet."""
+    try:
+        log = spark.read.schema(_MANIFEST).json(f"{place}/_manifest")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = log.agg(F.max(F.struct("version", "slot", "stamp")).alias("v")).first()["v"]
+    return None if last is None else Version(last["version"], f"{place}/{last['slot']}", last["stamp"])
+
+
+def replace(spark: SparkSession, place: str, write: Callable[[str], object], stamp: str = "") -> str:
+    """Let ``write(path)`` write a new version, then commit it; returns its path."""
+    before = current(spark, place)
+    number = before.number + 1 if before else 1
+    slot = f"slot_{'ab'[number % 2]}"
+    write(f"{place}/{slot}")
+    record = spark.createDataFrame([(number, slot, stamp)], _MANIFEST)
+    record.coalesce(1).write.mode("append").json(f"{place}/_manifest")
+    return f"{place}/{slot}"

@@ -1,66 +1,40 @@
-"""Reading the raw tables with their row position.
-
-Several rules of the pipeline say "the first row in the table": the first
-summary of a disaster, and the tie-break among declaration rows of the same
-date.  Spark tables carry no order, so every scan attaches ``_position``, a
-``bigint`` equal to ``file ordinal * 2^40 + row index``: the row index comes
-from the Parquet reader's hidden ``_metadata`` column, and the file ordinal
-is the file's rank among the table's files sorted by path, so a table written
-by Spark as ``part-00000``, ``part-00001``, ... keeps its write order.  A
-single number keeps the "first row" aggregations cheap: no path string is
-compared per row.  The ordinals come from the file listing the driver already
-holds for planning; a multi-file table joins them in by broadcast, a table of
-one file needs no join at all.
-"""
+"""Reading the raw tables, as Parquet or CSV, with their row position where it matters."""
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from reliefcost.presets import RAW_TABLES
+from reliefcost.presets import RAW_NUMBER_TYPES, RAW_TABLES
+from reliefcost.sources.csv import read_csv
+from reliefcost.sources.position import POSITION, with_position
 
-POSITION = "_position"
 HIDDEN_COLUMNS = (POSITION,)
-_ROW_BITS = 40
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
-def _normalized(path: str) -> str:
-    """A file URI without scheme and authority, the same however the URI was spelled."""
-    return re.sub(_SCHEME, "", path)
-
-
-def with_position(df: DataFrame) -> DataFrame:
-    """``df`` (a Parquet scan) with ``_position``: file ordinal * 2^40 + row index."""
-    row = F.col("_metadata.row_index")
-    files = sorted(df.inputFiles(), key=_normalized)
-    if len(files) <= 1:
-        return df.select("*", row.alias(POSITION))
-    spark = df.sparkSession
-    ordinals = spark.createDataFrame([(_normalized(f), i) for i, f in enumerate(files)], "_file string, _ord bigint")
-    keyed = df.select("*", F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("_file"), row.alias("_row"))
-    # The ordinals table has one row per file of the table, a size the driver
-    # already holds.  A left join never drops a row, whatever the path spelling.
-    joined = keyed.join(F.broadcast(ordinals), "_file", "left")
-    position = F.shiftleft(F.coalesce(F.col("_ord"), F.lit(0).cast("long")), _ROW_BITS) + F.col("_row")
-    return joined.select(*df.columns, position.alias(POSITION))
-
-
-def table_path(root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` if it exists locally or remotely, else ``<root>/<name>``."""
+def table_path(root: str, name: str, form: str = "parquet") -> str:
+    """``<root>/<name>.<form>`` if it exists locally or remotely, else ``<root>/<name>``."""
     root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
+    candidate = f"{root}/{name}.{form}"
     if "://" in root or os.path.exists(candidate):
         return candidate
     return f"{root}/{name}"
 
 
+def files_stamp(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a file below ``paths`` is added, removed or rewritten.
+
+    Names, sizes and times are compared; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    seen = files.agg(F.count("path").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{seen['n']}:{seen['h']}"
+
+
 def read_table(spark: SparkSession, path: str, position: bool = True) -> DataFrame:
     """Read a Parquet table (one file or a folder of parts), types kept."""
     df = spark.read.parquet(path)
@@ -76,18 +50,24 @@ def load_raw_tables(
     root: str,
     names: Iterable[str] = RAW_TABLES,
     with_position: bool = True,
+    form: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Load the named raw tables from ``root``; the first missing one raises ``FileNotFoundError``.
 
-    With ``with_position`` the tables whose row order matters get ``_position``.
+    ``form`` is ``parquet`` or ``csv``.  With ``with_position`` the tables whose
+    row order matters get ``_position``.
     """
     tables: dict[str, DataFrame] = {}
     for name in names:
-        path = table_path(root, name)
+        path = table_path(root, name, form)
+        ordered = with_position and name in ORDERED_TABLES
         try:
-            tables[name] = read_table(spark, path, with_position and name in ORDERED_TABLES)
+            if form == "csv":
+                tables[name] = read_csv(spark, path, RAW_NUMBER_TYPES, position=ordered)
+            else:
+                tables[name] = read_table(spark, path, ordered)
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 raise FileNotFoundError(f"raw table {name!r} not found at {path}") from exc
             raise
     return tables
@@ -96,7 +76,3 @@ def load_raw_tables(
 def visible_columns(df: DataFrame) -> list[str]:
     """Column names without the hidden position column."""
     return [c for c in df.columns if c not in HIDDEN_COLUMNS]
-
-
-def drop_hidden(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in HIDDEN_COLUMNS if c in df.columns])

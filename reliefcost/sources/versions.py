@@ -9,51 +9,20 @@ merging batches in any order, or one batch twice, gives the same table, and
 an older version can never replace a newer one.
 
 The reduction is one ``groupBy(id)`` with ``max_by``, partially aggregated
-before the shuffle.  The table alternates between two slot folders, and a
-small manifest names the slot holding the last committed version: a merge
-writes the other slot and only then appends its manifest record, so a merge
-stopped half way leaves the committed version untouched.
+before the shuffle.  A merge stopped half way leaves the committed table
+untouched (see ``slots``).
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reliefcost.functions.parsing import iso_timestamp
+from reliefcost.sources import slots
 from reliefcost.sources.tables import HIDDEN_COLUMNS
 from reliefcost.sources.writers import write_parquet
 
-_MANIFEST = "dataset string, version bigint, slot string, rows bigint, at double"
-
-
-def _manifest(path: str) -> str:
-    return f"{path.rstrip('/')}/_manifest"
-
-
-def current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    """``(version, slot)`` of the last committed merge, ``(0, None)`` for a new table."""
-    try:
-        log = spark.read.schema(_MANIFEST).json(_manifest(path))
-        row = log.agg(F.max_by(F.struct("version", "slot"), "version").alias("v")).first()
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    if row is None or row["v"] is None:
-        return 0, None
-    return int(row["v"]["version"]), row["v"]["slot"]
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed table, or ``None`` if nothing was merged yet."""
-    _, slot = current_version(spark, path)
-    return None if slot is None else spark.read.parquet(f"{path.rstrip('/')}/{slot}")
-
-
 def latest_versions(df: DataFrame, key: str = "id", version: str = "lastRefresh") -> DataFrame:
     """One row per ``key``: the version with the latest parsed ``version`` time."""
     cols = [c for c in df.columns if c not in HIDDEN_COLUMNS]
@@ -68,16 +37,9 @@ def merge_versions(
     spark: SparkSession, path: str, batch: DataFrame, key: str = "id", version: str = "lastRefresh"
 ) -> DataFrame:
     """Merge ``batch`` into the versioned table at ``path``; returns the new committed table."""
-    n, slot = current_version(spark, path)
+    landed = slots.current(spark, path)
     cols = [c for c in batch.columns if c not in HIDDEN_COLUMNS]
     combined = batch.select(*cols)
-    if slot is not None:
-        combined = spark.read.parquet(f"{path.rstrip('/')}/{slot}").select(*cols).unionByName(combined)
-    target_slot = "slot_b" if slot == "slot_a" else "slot_a"
-    target = f"{path.rstrip('/')}/{target_slot}"
-    write_parquet(latest_versions(combined, key, version), target)
-    merged = spark.read.parquet(target)
-    rows = merged.count()
-    record = spark.createDataFrame([(path, n + 1, target_slot, rows, time.time())], _MANIFEST)
-    record.coalesce(1).write.mode("append").json(_manifest(path))
-    return merged
+    if landed is not None:
+        combined = spark.read.parquet(landed.path).select(*cols).unionByName(combined)
+    return spark.read.parquet(slots.replace(spark, path, lambda to: write_parquet(latest_versions(combined, key, version), to)))

@@ -3,7 +3,8 @@
 Sources are folders that receive Parquet files; a file's rows arrive in file
 order, and files arrive in modification-time order.  The arrival position
 of a row is ``(file modification time, file path, row index)``, read from
-the hidden ``_metadata`` column, so "first" means first to arrive.
+the hidden ``_metadata`` column, so "first" means first to arrive.  Files that
+carry a ``_position`` column, numbered at their origin, keep that order instead.
 
 Every job checkpoints its progress and state under ``checkpoint``; running
 it again after a stop resumes from the last committed micro-batch.  Running
@@ -26,12 +27,16 @@ from pyspark.sql.types import StructType
 from reliefcost import presets as P
 from reliefcost.functions.parsing import iso_timestamp, money, strict_flag
 from reliefcost.plans.cleaning import post_merge_clean, validate
+from reliefcost.sources.position import POSITION
 from reliefcost.streaming.changelog import changelog_writer, read_changelog
 
 ARRIVAL = "_arrival"
 
 
-def arrival_position() -> Column:
+def arrival_position(schema: StructType) -> Column:
+    """The row's own ``_position`` if its files carry one, else its place among the arrivals."""
+    if POSITION in schema.fieldNames():
+        return F.col(POSITION)
     return F.struct(
         F.col("_metadata.file_modification_time").alias("time"),
         F.col("_metadata.file_path").alias("file"),
@@ -44,7 +49,7 @@ def arrival_stream(spark: SparkSession, folder: str, schema: StructType, files_p
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", "true").parquet(folder).select("*", arrival_position().alias(ARRIVAL))
+    return reader.option("recursiveFileLookup", "true").parquet(folder).select("*", arrival_position(schema).alias(ARRIVAL))
 
 
 def _run(writer, checkpoint: str, available_now: bool):

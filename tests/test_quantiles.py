@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reliefcost.operators import quantiles
+from reliefcost import session
 from reliefcost.operators.quantiles import approx_quantile_columns, exact_quantile_columns
 
 
@@ -65,7 +65,7 @@ def test_one_rule_for_groups_of_every_size(spark, n):
 
 
 def test_null_group_and_more_groups_than_are_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "BROADCAST_GROUPS", 0)
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
     df = spark.createDataFrame([(None, 1.0), (None, 4.0), ("a", 3.0), ("b", None)], "g string, v double")
     got = {r["g"]: (r["n"], r["q"]) for r in exact_quantile_columns(df, "v", {"q": 0.5}, ["g"]).collect()}
     assert got == {None: (2, 2.5), "a": (1, 3.0), "b": (0, None)}

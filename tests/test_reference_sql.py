@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reliefcost.plans import cleaning as L
+from reliefcost.plans import costs as K
 from reliefcost.plans import explore as X
 from reliefcost.plans import ingestion as I
 from reliefcost.plans import raw_profile as R
@@ -57,6 +58,9 @@ CASES = {
     "damage_category_costs": (R.damage_category_costs, R.DAMAGE_CATEGORY_COSTS_SQL),
     "designations_per_year": (R.designations_per_year, R.DESIGNATIONS_PER_YEAR_SQL),
     "yearly_project_obligations": (R.yearly_project_obligations, R.YEARLY_PROJECT_OBLIGATIONS_SQL),
+    "county_recovery_costs": (K.county_recovery_costs, K.COUNTY_RECOVERY_COSTS_SQL),
+    "reconcile_disaster_costs": (K.reconcile_disaster_costs, K.RECONCILE_DISASTER_COSTS_SQL),
+    "cost_development": (K.cost_development, K.COST_DEVELOPMENT_SQL),
     "orphan_project_disasters": (R.orphan_project_disasters, R.ORPHAN_PROJECT_DISASTERS_SQL),
     "top_disasters_by_obligation": (R.top_disasters_by_obligation, R.TOP_DISASTERS_BY_OBLIGATION_SQL),
 }
@@ -73,7 +77,8 @@ def test_query_matches_sql(spark, data_root, which, name):
     assert len(got) == len(ref)
     key = list(got.columns)
     pairs = {"value", "col_b", "category", "bin"} & set(got.columns)
-    two_part = got.columns[0] in ("column", "col_a", "dataset", "scale", "section") and (pairs or got.columns[0] in ("dataset", "section"))
+    pairs |= {"countyCode", "year"} & set(got.columns[1:2])
+    two_part = got.columns[0] in ("column", "col_a", "dataset", "scale", "section", "stateCode", "disasterNumber") and (pairs or got.columns[0] in ("dataset", "section"))
     order = key[:2] if two_part or name == "pair_plot_table" else key[:1]
     got = got.sort_values(order, na_position="first").reset_index(drop=True)
     ref = ref.sort_values(order, na_position="first").reset_index(drop=True)
