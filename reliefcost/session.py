@@ -33,10 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="reliefcost-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reliefcost-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
