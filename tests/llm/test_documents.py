@@ -220,6 +220,20 @@ def test_benchmark_questions_with_other_values(spark):
     assert sorted(r["doc_id"] for r in decontamination.without_benchmark(documents, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def _hits(spark, documents, questions):
+    documents = spark.createDataFrame(documents, "doc_id long, text string")
+    benchmark = spark.createDataFrame(questions, "item_id long, text string")
+    return sorted((r["doc_id"], r["item_id"]) for r in decontamination.benchmark_hits(documents, benchmark).collect())
+
+
+def test_short_questions_and_questions_of_slots(spark):
+    # Made-up documents around short questions, and questions that are little but numbers and capitals.
+    questions = ["What is the capital of France?", "12 + 30 - 7 * 5 + 18 / 3 = 41 or 42 or 43?", "WHO WROTE THE OLD SONG OF THE NORTHERN SEA AND WHEN?", "Why?"]
+    documents = [f"A page with several more words before it. {q} And a page with several more words after it." for q in questions]
+    documents += ["Nobody knows why the page has so many words about capital and France.", "Tell me who wrote the old song of the northern sea and when?"]
+    assert _hits(spark, list(enumerate(documents)), list(enumerate(questions))) == [(0, 0), (1, 1), (2, 2), (3, 3), (5, 2)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicate_groups(none).isEmpty()
