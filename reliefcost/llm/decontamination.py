@@ -189,7 +189,7 @@ def _found(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for exact, length in questions.select("exact", "length").distinct().collect():  # at most 16 rows
         lengths[exact].add(length)
     begin = F.col("at") - F.col("asked_at")
-    places = [F.lit(0)]
+    places = [begin, F.floor(begin / F.col("size")), F.floor(begin / F.col("size") + 0.5), F.lit(0)]
     place = F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), p.cast("long").alias("number")) for i, p in enumerate(places)]))
     occurrences = (
         _document_windows(documents, table, lengths).join(questions, "hash")

@@ -234,6 +234,13 @@ def test_short_questions_and_questions_of_slots(spark):
     assert _hits(spark, list(enumerate(documents)), list(enumerate(questions))) == [(0, 0), (1, 1), (2, 2), (3, 3), (5, 2)]
 
 
+def test_one_consistent_occurrence_is_enough(spark):
+    # Made-up exercise pages: one question with several sets of values.
+    question = "Then Tom has 3 apples and buys 4 kg more at the shop, then Tom eats 3 of them before noon today."
+    variants = [question.replace("Tom", n).replace("3", str(i)).replace("4", str(i + 20)) for i, n in enumerate(["Ann", "Bob", "Eve"], 5)]
+    assert _hits(spark, [(1, " ".join([question, *variants])), (2, " Next one. ".join(variants))], [(1, question)]) == [(1, 1), (2, 1)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicate_groups(none).isEmpty()
