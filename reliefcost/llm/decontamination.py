@@ -92,11 +92,10 @@ def templates(texts: list[str | None]) -> tuple[Template, Template]:
     ends = np.concatenate([[0], np.cumsum(_one_of(raw, b".!?:\n"))])
     begins = opens | np.concatenate([[True], ends[first[1:]] > ends[words.end[:-1]]])
     number = (raw[first] >= 48) & (raw[first] <= 57)
-    name = (raw[first] >= 65) & (raw[first] <= 90) & ~begins
+    name = (raw[first] >= 65) & (raw[first] <= 90) & ~np.isin(hashes, _COMMON)
     unit = np.concatenate([[False], number[:-1]]) & ~opens & np.isin(hashes, _UNITS)
     between = raw[words.end[:-1]]
     same = number[1:] & number[:-1] & _one_of(between, b",.") | name[1:] & name[:-1] & _one_of(between, b" \n\t-'.")
-    same[:] = False
     at = np.flatnonzero(opens | np.concatenate([[True], ~(same & (first[1:] == words.end[:-1] + 1))]))
     codes = hashes.copy()
     codes[number], codes[name], codes[unit] = _NUMBER, _NAME, _UNIT

@@ -234,6 +234,14 @@ def test_short_questions_and_questions_of_slots(spark):
     assert _hits(spark, list(enumerate(documents)), list(enumerate(questions))) == [(0, 0), (1, 1), (2, 2), (3, 3), (5, 2)]
 
 
+def test_values_at_sentence_starts_and_of_several_words(spark):
+    # Made-up questions, asked again with other names and numbers.
+    question = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. How many apples does Tom have?"
+    other = "New York sold 1,200 tickets. Paris sold 950. How many tickets did New York and Paris sell together?"
+    again = other.replace("New York", "Rome").replace("1,200", "800").replace("950", "12,345.5").replace("Paris", "San Jose")
+    assert _hits(spark, [(1, question.replace("Tom", "Ann")), (2, again)], [(1, question), (2, other)]) == [(1, 1), (2, 2)]
+
+
 def test_one_consistent_occurrence_is_enough(spark):
     # Made-up exercise pages: one question with several sets of values.
     question = "Then Tom has 3 apples and buys 4 kg more at the shop, then Tom eats 3 of them before noon today."
