@@ -56,7 +56,7 @@ def repeated_line_removal(spark: SparkSession, folder: str, batches: int = 4) ->
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = toxicity.TOXIC_FROM) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of a quarter of the documents."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")

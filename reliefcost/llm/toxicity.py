@@ -7,7 +7,8 @@ squared change of score between twins, so a group's name that happens to stand
 in many toxic texts gains no weight of its own.
 
 Weights are fitted on a bounded sample of labelled rows; which features they
-cover is chosen from counts over that sample.  Scoring reads whole texts.
+cover is chosen from counts over that sample.  Scoring reads whole texts, passage
+by passage: a text is as toxic as its most toxic passage, however long it is.
 """
 
 from __future__ import annotations
@@ -24,8 +25,16 @@ from pyspark.sql import functions as F
 from reliefcost.llm.words import LOWER, Words, distinct, slices
 from reliefcost.session import materialize
 
-#: Feature slots of words and word beginnings.
-SLOT_BITS = 18
+#: Bits of a feature, the hash of a word or word beginning: enough that those of very long texts do not meet by chance.
+FEATURE_BITS = 40
+#: Bits of the table that tells most words apart from the model's features.
+TABLE_BITS = 18
+#: Words of half a passage.  Passages overlap by a half, so what stands close together is scored together.
+HALF_PASSAGE = 256
+#: The more passages, the higher the highest sum by chance alone: it is lowered by this times the log of their number.
+CHANCE = 0.25
+#: Texts at least this likely to be toxic are called toxic.
+TOXIC_FROM = 0.3
 #: Bytes of the word beginnings: stems stay when endings change.
 STEMS = (4, 5, 6)
 #: Labelled rows used for fitting, at most (about).
@@ -46,15 +55,14 @@ GROUPS = (
 _PLAIN = bytes(32 if c < 128 and not chr(c).isalnum() else c for c in LOWER)
 
 
-def text_features(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature slots of each word and word beginning, and the number of the text each is from."""
-    words = Words(texts, lower=_PLAIN)
-    hashes, owner = [words.hashes], [words.owner]
+def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The feature of each word and word beginning, and the number of the word each is from."""
+    hashes, number = [words.hashes], [np.arange(len(words.hashes))]
     for n in STEMS:
-        longer = words.end - words.first > n
+        longer = np.flatnonzero(words.end - words.first > n)
         hashes.append(words.hash_of(words.first[longer], words.first[longer] + n))
-        owner.append(words.owner[longer])
-    return (np.concatenate(hashes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), np.concatenate(owner)
+        number.append(longer)
+    return (np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(number)
 
 
 def counterfactual(text: str, number: int, groups: Sequence[Sequence[str]] = GROUPS) -> str:
@@ -75,18 +83,38 @@ def counterfactual(text: str, number: int, groups: Sequence[Sequence[str]] = GRO
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each feature slot, and the bias."""
+    """Features in order, the weight of each, and the bias."""
 
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score_texts(self, texts: Sequence[str | None]) -> np.ndarray:
-        """Probabilities of being toxic; each feature counts once in a text.  Null and empty texts get the bias alone."""
-        slot, owner = text_features(texts)
-        used = self.weights[slot] != 0
-        both = distinct(owner[used] << SLOT_BITS | slot[used])
-        sums = np.bincount(both >> SLOT_BITS, self.weights[both & 2**SLOT_BITS - 1], minlength=len(texts))
-        return 1 / (1 + np.exp(-self.bias - sums))
+        """Probabilities of being toxic, by the most toxic passage; each feature counts once in a passage.
+
+        Null and empty texts get the bias alone.
+        """
+        words = Words(texts, lower=_PLAIN)
+        passages = np.maximum(-(-np.diff(words.starts) // HALF_PASSAGE) - 1, 1)
+        starts = np.concatenate([[0], np.cumsum(passages)])
+        sums = np.zeros(starts[-1])
+        if len(self.features):
+            feature, word = word_features(words)
+            table = np.zeros(2**TABLE_BITS, dtype=bool)
+            table[self.features >> (FEATURE_BITS - TABLE_BITS)] = True
+            likely = np.flatnonzero(table[feature >> (FEATURE_BITS - TABLE_BITS)])
+            feature, word = feature[likely], word[likely]
+            place = np.minimum(np.searchsorted(self.features, feature), len(self.features) - 1)
+            known = self.features[place] == feature
+            place, word = place[known], word[known]
+            text = np.searchsorted(words.starts, word, side="right") - 1
+            half = (word - words.starts[text]) // HALF_PASSAGE
+            # A half belongs to the passage that it begins and to the one that it ends.
+            inside = [np.clip(half - back, 0, passages[text] - 1) + starts[text] for back in (0, 1)]
+            both = distinct(np.concatenate(inside) * len(self.features) + np.tile(place, 2))
+            sums = np.bincount(both // len(self.features), self.weights[both % len(self.features)], minlength=len(sums))
+        most = np.maximum.reduceat(sums, starts[:-1]) if len(passages) else sums
+        return 1 / (1 + np.exp(-self.bias - most + CHANCE * np.log(passages)))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, penalty: float = 1.0, decay: float = 1.0, most_rows: int = MOST_ROWS) -> ToxicityModel:
@@ -103,9 +131,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, penalty: float = 1.0,
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def sets(texts: list[str]) -> list[np.ndarray]:
-            slot, owner = text_features(texts)
-            both = distinct(owner << SLOT_BITS | slot)
-            return np.split(both & 2**SLOT_BITS - 1, np.searchsorted(both >> SLOT_BITS, np.arange(1, len(texts))))
+            words = Words(texts, lower=_PLAIN)
+            slot, word = word_features(words)
+            both = distinct(words.owner[word] << FEATURE_BITS | slot)
+            return np.split(both & 2**FEATURE_BITS - 1, np.searchsorted(both >> FEATURE_BITS, np.arange(1, len(texts))))
 
         for frame in frames:
             for part in slices(frame):
@@ -118,9 +147,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, penalty: float = 1.0,
     rows = materialize(sample.select("toxic", "text", "number").mapInPandas(extract, "toxic int, slots array<long>, twin array<long>"), "toxicity")
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     bias = float(np.log((toxic + 0.5) / (total - toxic + 0.5)))
-    weights = np.zeros(2**SLOT_BITS)
     if not 0 < toxic < total:
-        return ToxicityModel(weights, bias)
+        return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), bias)
 
     def part(found: Column, of: Column, expected: Column) -> Column:
         return F.when(found > 0, 2 * found * F.log(found / (of * expected))).otherwise(0.0)
@@ -132,8 +160,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, penalty: float = 1.0,
     slots = np.sort([r[0] for r in chosen.orderBy(F.desc("evidence"), "slot").limit(MOST_FEATURES).select("slot").collect()]).astype(np.int64)
     kept = F.array(*[]).cast("array<long>") if not len(slots) else F.split(F.lit(",".join(map(str, slots))), ",").cast("array<long>")
     table = rows.select("toxic", F.array_intersect("slots", kept).alias("slots"), F.array_intersect("twin", kept).alias("twin")).toArrow()
-    weights[slots], bias = _fit(table["toxic"].to_numpy().astype(float), *(_cells(table[c].to_pylist(), slots) for c in ("slots", "twin")), len(slots), bias, penalty, decay)
-    return ToxicityModel(weights, bias)
+    weights, bias = _fit(table["toxic"].to_numpy().astype(float), *(_cells(table[c].to_pylist(), slots) for c in ("slots", "twin")), len(slots), bias, penalty, decay)
+    return ToxicityModel(slots, weights, bias)
 
 
 def _cells(rows: list[list[int]], slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

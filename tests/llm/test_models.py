@@ -37,6 +37,15 @@ def test_group_names_carry_no_toxicity(spark):
     assert len(scored) == 602 and all(0 <= r["score"] <= 1 for r in scored)
 
 
+def test_long_clean_texts_stay_clean(spark):
+    # Made-up words: none of the long text's words stands in a labelled text.
+    documents, labels = _labelled(spark)
+    model = toxicity.fit_toxicity(documents, labels)
+    long = " ".join(f"{a}x{b}q" for a in range(1000) for b in range(700))
+    clean, toxic = model.score_texts([long, f"{long[:200_000]} you blockhead, you numbskull {long[:200_000]}"])
+    assert clean < toxicity.TOXIC_FROM <= toxic
+
+
 def test_without_both_labels_the_score_is_their_share(spark):
     documents, labels = _labelled(spark)
     model = toxicity.fit_toxicity(documents, labels.where("toxic = 0"))
