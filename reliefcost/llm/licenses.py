@@ -23,8 +23,6 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 #: Phrases counted at every place, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: A text with none of these holds no license; it skips all rules.
-ANY_KEYWORD = r"(?i)licen[cs]|spdx|copyright|public domain|creative ?commons|cc[- ]by|cc0|copyleft|creativecommons|all rights reserved"
 
 #: label: names, as regular expressions in lower case where a space stands for white space or commas.
 LICENSES = r"""
@@ -109,16 +107,20 @@ GRANT = (2, 0.9, "(?:licensed|released|distributed|available|published|provided)
 MENTION = (1, 0.6, "")
 #: Words too common in license names to be a rule's keyword.
 COMMON = {"license", "licence", "public", "general", "version", "software", "open", "the", "attribution"}
+#: Names that also mean an institute or a program: a bare mention counts only in texts with one of these words.
+AMBIGUOUS = {"the mit", r"python-2\.0", r"php-3\.01", r"elastic-2\.0"}
+CONTEXT = ("licen", "spdx", "copyright", "copyleft", "public domain", "creative commons", "all rights reserved")
 
 
 class Signature(NamedTuple):
-    """A rule: it is tried only on texts that contain ``keyword``."""
+    """A rule: it is tried only on texts that contain ``keyword``; every match has the pattern ``name`` in it."""
 
     keyword: str
     pattern: str
     priority: int
     label: str
     confidence: float
+    name: str
 
 
 def signatures(table: str = LICENSES) -> list[Signature]:
@@ -131,10 +133,19 @@ def signatures(table: str = LICENSES) -> list[Signature]:
             keyword = max([w for w in sure if w not in COMMON] or sure, key=len)
             for priority, confidence, before in (GRANT, MENTION) if " " in name else (TAG, GRANT, MENTION):
                 pattern = (before + name).replace(" ", r"[\s,]+")
-                found.append(Signature(keyword, rf"(?i)(?<!{WORD}){pattern}(?!{WORD})", priority, label, confidence))
+                for needed in CONTEXT if name in AMBIGUOUS and not before else (keyword,):
+                    found.append(Signature(needed, rf"(?i)(?<!{WORD}){pattern}(?!{WORD})", priority, label, confidence, name.replace(" ", r"[\s,]+")))
     return found
 
 
+def any_name(rules: Sequence[Signature]) -> str:
+    """A pattern that is found in every text on which some rule matches: the rules' names, by their first characters."""
+    names: dict[str, list[str]] = {}
+    for name in sorted({r.name for r in rules}):
+        names.setdefault(name[0], []).append(name[1:])
+    return rf"(?i)(?<!{WORD})(?:{'|'.join(f'{c}(?:{"|".join(rest)})' for c, rest in names.items())})"
+
+
 def _phrase(words: str) -> str:
     return words.replace(" ", f"{GAP}+")
 
@@ -211,6 +222,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Signature] | None = None
     text counts as empty: no words, no labels.  Columns of these names are replaced.
     """
     text = F.coalesce(documents["text"], F.lit(""))
+    rules = signatures() if rules is None else rules
     places = phrase_places(text)
     base = F.filter(
         F.array(*[F.when(text.rlike(rf"(?i)(?<!{WORD}){_phrase(p)}(?!{WORD})"), label) for p, label in PHRASES.items()]),
@@ -219,7 +231,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Signature] | None = None
     nothing = F.array().cast("array<string>")
     counted = documents.withColumns(places | {
         "__base": F.when(F.lower(text).contains("license"), base).otherwise(nothing),
-        "__found": F.when(text.rlike(ANY_KEYWORD), unsuppressed(detections(text, signatures() if rules is None else rules))),
+        "__found": F.when(text.rlike(any_name(rules)), unsuppressed(detections(text, rules))),
     })
     labels = F.array_sort(F.array_distinct(F.concat("__base", F.coalesce(F.col("__found.labels"), nothing))))
     return counted.withColumns({

@@ -220,6 +220,21 @@ def test_benchmark_questions_with_other_values(spark):
     assert sorted(r["doc_id"] for r in decontamination.without_benchmark(documents, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_licenses_named_without_the_word_license(spark):
+    texts = {
+        "Released under GPLv3": "gpl-3.0",
+        "distributed under Apache-2.0": "apache-2.0",
+        "BSD-3-Clause": "bsd-3-clause",
+        "It is GNU GPL.": "gpl",
+        "Available under the MIT": "mit",
+        "She studied at the MIT with python-2.0": "",
+        "Copyright by the MIT": "mit",
+    }
+    got = {r["text"]: r for r in licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert {t: r["labels"] for t, r in got.items()} == texts
+    assert all((r["score"] > 0) == bool(r["labels"]) for r in got.values())
+
+
 def _hits(spark, documents, questions):
     documents = spark.createDataFrame(documents, "doc_id long, text string")
     benchmark = spark.createDataFrame(questions, "item_id long, text string")
