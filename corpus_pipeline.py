@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from reliefcost.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from reliefcost.session import materialize
 
-#: Documents at least this likely to be toxic are rejected.
-TOXIC_FROM = 0.5
 #: Weights of the sources in the mix, in turn, and shards of the result.
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
@@ -24,7 +22,7 @@ def reject_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> Data
     """Documents that the classifier, trained on the folder's labels, does not call toxic."""
     model = toxicity.fit_toxicity(documents, spark.read.parquet(f"{folder}/labels.parquet"))
     scored = toxicity.with_toxicity(documents, model, "__toxicity")
-    return scored.where(F.col("__toxicity") < TOXIC_FROM).select(*documents.columns)
+    return scored.where(F.col("__toxicity") < toxicity.TOXIC_FROM).select(*documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
