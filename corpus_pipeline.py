@@ -7,7 +7,7 @@ are written below ``spark.checkpoint.dir``, so a lost executor costs one stage a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefcost.llm import decontamination, mixing, near_duplicates, sharding, toxicity
@@ -18,6 +18,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
 
 
+def row_key() -> Column:
+    """Tells rows apart that share a doc_id or have none; rows of equal doc_id and text are copies."""
+    return F.xxhash64("doc_id", "text")
+
+
 def reject_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the folder's labels, does not call toxic."""
     model = toxicity.fit_toxicity(documents, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -26,10 +31,13 @@ def reject_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document, the one of least doc_id, of each group of similar documents; one row for each doc_id."""
-    groups = near_duplicates.near_duplicate_groups(documents, percent=80)
-    kept = groups.where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates(["doc_id"])
+    """One document, the one of least doc_id, of each group of similar documents, whatever doc_ids repeat or are null."""
+    keyed = documents.withColumn("__row", row_key())
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("__row").alias("doc_id"), "text"), percent=80)
+    ids = keyed.select("__row", "doc_id").dropDuplicates(["__row"])
+    least = F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("__kept")
+    kept = groups.select(F.col("doc_id").alias("__row"), "component_id").join(ids, "__row").groupBy("component_id").agg(least)
+    return keyed.join(kept, F.col("__row") == F.col("__kept"), "left_semi").dropDuplicates(["__row"]).select(*documents.columns)
 
 
 def drop_benchmark(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +47,8 @@ def drop_benchmark(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of the sources takes them."""
-    return mixing.mix(documents, SOURCE_WEIGHTS)
+    keyed = documents.withColumns({"__doc_id": F.col("doc_id"), "doc_id": row_key()})
+    return mixing.mix(keyed, SOURCE_WEIGHTS).withColumn("doc_id", F.col("__doc_id")).select(*documents.columns)
 
 
 def assign_shards(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -48,10 +48,12 @@ def repeated_line_removal(spark: SparkSession, folder: str, batches: int = 4) ->
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     runs = lines.LineRuns(spark, fanout=batches)
     # Batches are ranges of doc_id, as documents arrive; a scan skips the row groups of other batches.
+    # Documents without a doc_id are in the first one.
     bounds = sorted(set(documents.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.05)))
     for low, high in zip([None, *bounds], [*bounds, None], strict=True):
         after = F.lit(True) if low is None else F.col("doc_id") > low
-        runs.add(documents.where(after if high is None else after & (F.col("doc_id") <= high)))
+        inside = after if high is None else after & (F.col("doc_id") <= high)
+        runs.add(documents.where(inside | F.col("doc_id").isNull() if low is None else inside))
     cleaned = lines.drop_repeated(documents, runs, least_docs=5)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 

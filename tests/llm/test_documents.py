@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reliefcost.llm import decontamination, fingerprints, licenses, lines, mixing, near_duplicates, queries, sharding
 from reliefcost.llm.components import connected_components
 from reliefcost.llm.words import Words
@@ -264,6 +265,28 @@ def test_one_consistent_occurrence_is_enough(spark):
     assert _hits(spark, [(1, " ".join([question, *variants])), (2, " Next one. ".join(variants))], [(1, question)]) == [(1, 1), (2, 1)]
 
 
+def test_documents_without_an_id_of_their_own_are_kept(spark, tmp_path):
+    # Made-up texts: three without a doc_id, two that share one, a copy, and one that holds a question.
+    rng = random.Random(6)
+    texts = [_words(rng, 60) for _ in range(6)]
+    question = "Which of the old towers by the river was built before the others?"
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (None, f"{texts[2]} {question}", "a"), (7, texts[3], "a"), (7, texts[4], "a"), (8, texts[5], "a"), (9, texts[5], "a")]
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    distinct = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert Counter(distinct.collect()) == Counter(rows[:6])
+    clean = corpus_pipeline.drop_benchmark(spark, distinct, str(tmp_path))
+    assert Counter(clean.collect()) == Counter(rows[:2] + rows[3:6])
+    assert max(Counter(corpus_pipeline.mix_sources(spark, clean, str(tmp_path)).collect()).values()) == 1
+
+
+def test_lines_of_documents_without_an_id_are_counted(spark, tmp_path):
+    line = "A line that stands in five documents, two of them without an id."
+    rows = [(i, f"{i}\n{line}", "a") for i in (1, 2, 3)] + [(None, f"x\n{line}", "a"), (None, f"y\n{line}", "a")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.repeated_line_removal(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_dropped"]) for r in got) == [(0, 1), (0, 1), (1, 1), (2, 1), (3, 0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicate_groups(none).isEmpty()
