@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reliefcost.llm import decontamination, fingerprints, licenses, lines, main_text, mixing, near_duplicates, sharding, toxicity, urls
+from reliefcost.llm import (
+    bit_planes, decontamination, fill_in_middle, fingerprints, licenses, lines, main_text, mixing, near_duplicates, personal_data, sharding, toxicity, urls
+)
+from reliefcost.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +93,24 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     model = main_text.fit_blocks(main_text.labelled_pages())
     extracted = main_text.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"), model)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the fixed kinds, and all spans."""
+    model = personal_data.fit_spans(personal_data.labelled_proposals(spark))
+    found = personal_data.with_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    spans = F.col("personal_data")
+    counts = [F.size(personal_data.of_kind(spans, k.name)).cast("long").alias(f"n_{k.name}") for k in personal_data.BASE]
+    fixed = personal_data.listed(F.filter(spans, lambda s: s["score"] > 1))
+    return found.select("doc_id", *counts, F.sha2(fixed, 256).alias("base_sha256"), personal_data.listed(spans).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, exact in whole numbers."""
+    return bit_planes.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-middle form, with digests of the result and of the text rebuilt from it."""
+    frames = materialize(fill_in_middle.stored_frames(_table(spark, folder, "documents")), "frames")
+    return fill_in_middle.training_digests(frames)
