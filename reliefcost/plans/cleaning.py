@@ -21,7 +21,7 @@ from reliefcost.operators import cleaning as C
 from reliefcost.operators import entity as E
 from reliefcost.operators.quantiles import exact_median
 from reliefcost.session import place_of
-from reliefcost.sources import slots
+from reliefcost.sources import runs
 from reliefcost.sources.tables import files_stamp, load_raw_tables, table_path
 from reliefcost.sources.writers import write_parquet
 
@@ -245,22 +245,32 @@ def build_merged(tables: dict[str, DataFrame]) -> DataFrame:
     return validate(post_merge_clean(merge_datasets(decl, pa, summ)))
 
 
-def raw_stamp(spark: SparkSession, raw_root: str, form: str = "parquet") -> str:
-    """A text that changes whenever a raw table's files do."""
-    return files_stamp(spark, [table_path(raw_root, name, form) for name in P.RAW_TABLES])
+def merged_stamp(spark: SparkSession, raw_root: str, merged: DataFrame, form: str = "parquet") -> str:
+    """A name that changes with the raw tables' files and with the plan of ``merged``, so with the cleaning rules."""
+    files = files_stamp(spark, [table_path(raw_root, name, form) for name in P.RAW_TABLES])
+    return f"{files}_{merged.semanticHash()}".replace("-", "m").replace(":", "_")
+
+
+def raw_stamp(spark: SparkSession, raw_root: str) -> str:
+    """The stamp of the merged table that the raw tables give now."""
+    return merged_stamp(spark, raw_root, build_merged(load_raw_tables(spark, raw_root)))
 
 
 def merged_table(spark: SparkSession, raw_root: str, form: str = "parquet") -> DataFrame:
-    """The merged table that ``clean_merge_disasters`` wrote, written anew if the raw files changed since.
+    """The merged table that ``clean_merge_disasters`` wrote, written anew if raw files or cleaning rules changed since.
 
     Profiling and feature jobs all start from it: their plans begin with a
     Parquet scan instead of the whole cleaning, and a lost executor never
     forces the cleaning to run again.
     """
-    written = slots.current(spark, place_of(spark, raw_root, "merged"))
-    if written is None or written.stamp != raw_stamp(spark, raw_root, form):
-        return clean_merge_disasters(spark, raw_root, form)
-    return spark.read.parquet(written.path)
+    merged = build_merged(load_raw_tables(spark, raw_root, form=form))
+    stamp = merged_stamp(spark, raw_root, merged, form)
+    written = runs.newest(spark, place_of(spark, raw_root, "merged"), stamp)
+    return spark.read.parquet(written or _write_merged(spark, raw_root, merged, stamp))
+
+
+def _write_merged(spark: SparkSession, raw_root: str, merged: DataFrame, stamp: str) -> str:
+    return runs.write_run(place_of(spark, raw_root, "merged"), lambda to: write_parquet(merged, to), stamp)
 
 
 # -- Queries over the raw folder ----------------------------------------------
@@ -308,14 +318,12 @@ def validate_merged(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def clean_merge_disasters(spark: SparkSession, raw_root: str, form: str = "parquet") -> DataFrame:
-    """Build the merged table, write it as Parquet to its fixed place, replacing earlier output, and read it back.
+    """Build the merged table, write it as Parquet to a folder of this run, and read it back.
 
     ``form`` says how the raw tables are kept: ``parquet`` or ``csv``.
     """
     merged = build_merged(load_raw_tables(spark, raw_root, form=form))
-    stamp = raw_stamp(spark, raw_root, form)
-    place = place_of(spark, raw_root, "merged")
-    return spark.read.parquet(slots.replace(spark, place, lambda to: write_parquet(merged, to), stamp))
+    return spark.read.parquet(_write_merged(spark, raw_root, merged, merged_stamp(spark, raw_root, merged, form)))
 
 
 def median_cost_by_incident_type(spark: SparkSession, raw_root: str) -> DataFrame:

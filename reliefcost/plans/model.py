@@ -18,7 +18,7 @@ from reliefcost.operators.model import LinearModel, fit_ols, regression_metrics
 from reliefcost.plans.cleaning import merged_table, raw_stamp
 from reliefcost.plans.transform import features_with_key
 from reliefcost.session import place_of
-from reliefcost.sources import slots
+from reliefcost.sources import runs
 
 TEST_EVERY = 4
 
@@ -34,19 +34,17 @@ def model_rows(merged: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def fit_cost_model(spark: SparkSession, raw_root: str) -> LinearModel:
-    """Fit on the training disasters and save the model, replacing an earlier one."""
+    """Fit on the training disasters and save the model."""
     rows, inputs = model_rows(merged_table(spark, raw_root))
     model = fit_ols(rows.where(~F.col("_test")), inputs, "y")
-    slots.replace(spark, place_of(spark, raw_root, "cost_model"), lambda to: model.save(spark, to), raw_stamp(spark, raw_root))
+    runs.write_run(place_of(spark, raw_root, "cost_model"), lambda to: model.save(spark, to), raw_stamp(spark, raw_root))
     return model
 
 
 def saved_cost_model(spark: SparkSession, raw_root: str) -> LinearModel:
     """The saved model; fitted anew if there is none for the raw tables as they are."""
-    saved = slots.current(spark, place_of(spark, raw_root, "cost_model"))
-    if saved is None or saved.stamp != raw_stamp(spark, raw_root):
-        return fit_cost_model(spark, raw_root)
-    return LinearModel.load(spark, saved.path)
+    saved = runs.newest(spark, place_of(spark, raw_root, "cost_model"), raw_stamp(spark, raw_root))
+    return LinearModel.load(spark, saved) if saved else fit_cost_model(spark, raw_root)
 
 
 def cost_model_fit(spark: SparkSession, raw_root: str) -> DataFrame:

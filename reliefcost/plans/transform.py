@@ -19,7 +19,7 @@ from reliefcost.operators import cleaning as C
 from reliefcost.operators import features as Fe
 from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, clean_merge_disasters, merged_table
 from reliefcost.session import materialize, place_of
-from reliefcost.sources import slots
+from reliefcost.sources import runs
 from reliefcost.sources.csv import read_csv
 from reliefcost.sources.tables import table_path
 from reliefcost.sources.writers import read_written_csv, write_csv
@@ -156,9 +156,9 @@ def run_transform(
 
 
 def write_features(spark: SparkSession, raw_root: str, merged: DataFrame) -> DataFrame:
-    """Write the feature table of ``merged`` as CSV to its fixed place, replacing earlier output, and read it back."""
+    """Write the feature table of ``merged`` as CSV to a folder of this run, and read it back."""
     features = build_features(merged)
-    path = slots.replace(spark, place_of(spark, raw_root, "features"), lambda to: write_csv(features, to))
+    path = runs.write_run(place_of(spark, raw_root, "features"), lambda to: write_csv(features, to))
     return read_written_csv(spark, path, features.schema)
 
 

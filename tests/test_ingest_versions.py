@@ -80,3 +80,21 @@ def test_merge_laws(spark, odd_dir):
     latest = src.groupBy("id").agg(F.max(ts).alias("t"))
     kept = out_f.select("id", ts.alias("k"))
     assert kept.join(latest, "id").where(~F.col("k").eqNullSafe(F.col("t"))).count() == 0
+
+
+def test_small_batch_leaves_other_buckets(spark, odd_dir, tmp_path):
+    rows = spark.read.parquet(table_path(odd_dir, "public_assistance"))
+    path = str(tmp_path / "table")
+    merge_versions(spark, path, rows, buckets=8)
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")}
+
+    before = files()
+    one = rows.where("id is not null").orderBy("id").limit(1).withColumn("lastRefresh", F.lit("2030-01-01T00:00:00.000Z"))
+    after = merge_versions(spark, path, one, buckets=8)
+    gone = set(before) - set(files())
+    assert len({p.parent for p in gone}) == 1 and all(files()[p] == t for p, t in before.items() if p not in gone)
+    assert after.count() == rows.select("id").distinct().count()
+    assert after.where("lastRefresh like '2030%'").count() == 1
+    assert merge_versions(spark, path, rows.limit(0), buckets=8).count() == after.count()

@@ -1,47 +1,59 @@
-"""Written tables have a fixed place: a new run replaces them, and changed raw files are noticed."""
+"""Written tables are found again, until raw files or cleaning rules change."""
 
+import os
 import shutil
+from pathlib import Path
 
 import pandas as pd
 
 from reliefcost.plans import cleaning, model, transform
 from reliefcost.presets import RAW_TABLES
 from reliefcost.session import place_of
-from reliefcost.sources import slots
+from reliefcost.sources import runs
 from reliefcost.sources.position import POSITION, with_position
 from reliefcost.sources.writers import write_csv
 
 
-def test_new_version_replaces_the_committed_one(spark, tmp_path):
+def test_newest_complete_run_counts(spark, tmp_path):
     place = str(tmp_path / "table")
-    assert slots.current(spark, place) is None
+    assert runs.newest(spark, place) is None
+    written = []
     for n in (1, 2, 3):
-        path = slots.replace(spark, place, lambda to: spark.range(n).write.mode("overwrite").parquet(to), f"run {n}")
-        assert slots.current(spark, place) == (n, path, f"run {n}")
-        assert spark.read.parquet(path).count() == n
-    assert len(list((tmp_path / "table").glob("slot_*"))) == 2
+        path = runs.write_run(place, lambda to: spark.range(n).write.parquet(to))
+        written.append(spark.read.parquet(path))
+        assert runs.newest(spark, place) == path
+    assert [t.count() for t in written] == [1, 2, 3]  # earlier results stay readable
+    stopped = runs.write_run(place, lambda to: spark.range(4).write.parquet(to))
+    os.remove(f"{stopped}/_SUCCESS")  # as if the write had not ended
+    assert runs.newest(spark, place) == path
+    assert runs.newest(spark, place, "other") is None
 
 
-def test_replaced_raw_files_give_new_answers(spark, odd_dir, sf001, tmp_path):
+def test_replaced_raw_files_give_new_answers(spark, odd_dir, sf001, tmp_path, monkeypatch):
     for name in RAW_TABLES:
-        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
     root = str(tmp_path)
-    before = cleaning.merged_table(spark, root).count()
-    place = place_of(spark, root, "merged")
-    first = slots.current(spark, place)
-    assert cleaning.merged_table(spark, root).count() == before
-    assert slots.current(spark, place) == first  # unchanged files: the written table is used
+
+    def folders():
+        return len(list(Path(place_of(spark, root, "merged")).glob("*/*")))
+
+    first = cleaning.merged_table(spark, root)
+    before = first.count()
+    assert cleaning.merged_table(spark, root).count() == before and folders() == 1  # unchanged: the written table is used
     terms = model.cost_model_fit(spark, root).count()
-    saved = slots.current(spark, place_of(spark, root, "cost_model"))
     assert len(model.saved_cost_model(spark, root).terms()) == terms
-    assert slots.current(spark, place_of(spark, root, "cost_model")) == saved
+    assert len(list(Path(place_of(spark, root, "cost_model")).glob("*/*"))) == 1
+
+    with monkeypatch.context() as changed:  # another cleaning rule
+        changed.setattr(cleaning, "validate", lambda df: df.where("state = 'TX'"))
+        assert cleaning.merged_table(spark, root).where("state <> 'TX'").count() == 0 and folders() == 2
+    assert cleaning.merged_table(spark, root).count() == before and folders() == 2
 
-    spark.read.parquet(f"{sf001}/declarations.parquet").write.parquet(f"{root}/new")
-    for part in (tmp_path / "new").glob("*.parquet"):
-        shutil.copy(part, tmp_path / "declarations.parquet")
-        break
-    assert cleaning.merged_table(spark, root).count() != before
-    assert slots.current(spark, place).number == first.number + 1
+    spark.read.parquet(f"{sf001}/declarations.parquet").coalesce(1).write.parquet(f"{root}/new")
+    part = next((tmp_path / "new").glob("*.parquet"))
+    shutil.copyfile(part, tmp_path / "declarations.parquet")
+    assert cleaning.merged_table(spark, root).count() != before and folders() == 3
+    assert first.count() == before
 
 
 def test_csv_raw_tables_in_several_files_keep_first_rows(spark, odd_dir, tmp_path):
