@@ -2,20 +2,20 @@
 
 Each task centres its rows with the global means, stacks ``[X - x̄, y - ȳ]``
 and reduces them to the small triangular factor ``R`` of a QR decomposition
-(NumPy inside the task, batches arriving through Arrow).  The driver stacks
-the per-partition factors, one ``(p+1) x (p+1)`` block each, and decomposes
-them once more.  The result is the ``R`` of the whole centred design, so the
+(NumPy inside the task, batches arriving through Arrow).  A second stage of at
+most ``MERGERS`` tasks reduces the factors of all partitions, one
+``(p+1) x (p+1)`` block each, and the driver decomposes what these return.  The result is the ``R`` of the whole centred design, so the
 least-squares problem is solved from it exactly as from the full matrix:
 ``R11 b = r`` solved with an SVD-based least-squares solver gives the
 minimum-norm coefficients when the design is rank deficient.  Only the
-per-column means and one small block per partition ever reach the driver.
+per-column means and ``MERGERS`` small blocks reach the driver.
 This is numerically far better than the normal equations, which square the
 condition number of money columns in the billions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Tasks that merge the factors of all partitions.
+MERGERS = 16
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Intercept and coefficients of a fitted linear model."""
@@ -55,12 +59,11 @@ class LinearModel:
         return LinearModel(intercept, rows)
 
 
-def _partition_r(width: int):
+def _partition_r(width: int, rows_of: Callable[[pd.DataFrame], np.ndarray]):
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         r = np.zeros((0, width))
         for pdf in batches:
-            block = np.vstack([r, pdf.to_numpy(dtype=float)])
-            r = np.linalg.qr(block, mode="r")
+            r = np.linalg.qr(np.vstack([r, rows_of(pdf)]), mode="r")
         if r.shape[0]:
             yield pd.DataFrame({"r": [r.ravel().tolist()]})
 
@@ -83,8 +86,13 @@ def fit_ols(df: DataFrame, features: Sequence[str], label: Column | str) -> Line
     means = [float(means_row[c]) for c in names]
     centred = data.select(*[(F.col(c) - F.lit(m)).alias(c) for c, m in zip(names, means)])
     width = len(names)
-    blocks = centred.mapInPandas(_partition_r(width), "r array<double>").collect()
-    stacked = np.vstack([np.array(b["r"]).reshape(-1, width) for b in blocks])
+
+    def factors(pdf: pd.DataFrame) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *pdf["r"]]).reshape(-1, width)
+
+    parts = centred.mapInPandas(_partition_r(width, lambda pdf: pdf.to_numpy(dtype=float)), "r array<double>")
+    merged = parts.repartition(MERGERS).mapInPandas(_partition_r(width, factors), "r array<double>")
+    stacked = factors(merged.toPandas())
     r = np.linalg.qr(stacked, mode="r")
     p = len(features)
     r11, rhs = r[:p, :p], r[:p, p]
@@ -93,18 +101,14 @@ def fit_ols(df: DataFrame, features: Sequence[str], label: Column | str) -> Line
     return LinearModel(intercept, {c: float(b) for c, b in zip(features, beta)})
 
 
-def regression_metrics(scored: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    """``test_rows, mse, mae, r2`` over scored rows; r2 is null when every actual value is equal."""
+def metric_columns(actual: str, predicted: str) -> list[Column]:
+    """Aggregates test_rows, mse, mae and r2; r2 is null when every actual value is equal."""
     err = F.col(actual) - F.col(predicted)
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg(err * err).alias("mse"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.sum(err * err).alias("_sse"),
-        F.var_pop(actual).alias("_var"),
-        F.min(actual).alias("_lo"),
-        F.max(actual).alias("_hi"),
-    )
-    sst = F.col("_var") * F.col("test_rows")
-    r2 = F.when(F.col("_lo") < F.col("_hi"), F.lit(1.0) - F.col("_sse") / sst)
-    return stats.select("test_rows", "mse", "mae", r2.alias("r2"))
+    rows = F.count(F.lit(1))
+    r2 = F.when(F.min(actual) < F.max(actual), 1.0 - F.sum(err * err) / (F.var_pop(actual) * rows))
+    return [rows.alias("test_rows"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"), r2.alias("r2")]
+
+
+def regression_metrics(scored: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
+    """``test_rows, mse, mae, r2`` over scored rows."""
+    return scored.agg(*metric_columns(actual, predicted))

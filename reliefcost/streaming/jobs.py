@@ -52,7 +52,7 @@ def arrival_stream(spark: SparkSession, folder: str, schema: StructType, files_p
     return reader.option("recursiveFileLookup", "true").parquet(folder).select("*", arrival_position(schema).alias(ARRIVAL))
 
 
-def _run(writer, checkpoint: str, available_now: bool):
+def run_stream(writer, checkpoint: str, available_now: bool):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
@@ -71,12 +71,12 @@ def land_stream(
 ) -> DataFrame:
     """Append every arriving row, unchanged, to a Parquet table at ``out`` (exactly once)."""
     rows = arrival_stream(spark, folder, schema, files_per_batch).drop(ARRIVAL)
-    query = _run(rows.writeStream.format("parquet").option("path", out), checkpoint, available_now)
+    query = run_stream(rows.writeStream.format("parquet").option("path", out), checkpoint, available_now)
     return _result(query, available_now, lambda: spark.read.parquet(out))
 
 
 def _aggregate_stream(agg: DataFrame, out: str, checkpoint: str, available_now: bool):
-    return _run(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint, available_now)
+    return run_stream(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint, available_now)
 
 
 # -- Project totals ---------------------------------------------------------------
@@ -181,17 +181,12 @@ def daily_refresh_counts_stream(
 # -- The merged table -------------------------------------------------------------------
 
 
-def merged_refresh_stream(
-    spark: SparkSession, folders: dict[str, str], schemas: dict[str, StructType], out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
-) -> DataFrame:
-    """The merged per-disaster table, kept current as rows arrive in any of the three tables.
+def merged_state(spark: SparkSession, folders: dict[str, str], schemas: dict[str, StructType], files_per_batch: int | None = None) -> DataFrame:
+    """One streaming row per disaster: its declaration roll-up, first summary and project sums side by side.
 
     The three streams are unioned into one and reduced by a single stateful
-    aggregation per disaster, which holds the declaration roll-up, the first
-    summary row to arrive and the project sums side by side.  A disaster
-    whose declaration arrives after its projects or summary still gets them,
-    because all three live in the same state entry.  Filling and validation
-    are applied when the current table is read.
+    aggregation.  A disaster whose declaration arrives after its projects or
+    summary still gets them, because all three live in the same state entry.
     """
     decl_s, pa_s, sum_s = schemas["declarations"], schemas["public_assistance"], schemas["disaster_summaries"]
     summary_cols = [c for c in P.SUMMARY_MONEY_COLUMNS if c in sum_s.fieldNames()]
@@ -215,22 +210,29 @@ def merged_refresh_stream(
         F.count(F.when(is_p, F.col(P.PROJECT_COUNTED))).alias("_projects"),
         F.count(F.when(is_p, F.lit(1))).alias("_project_rows"),
     ]
-    agg = unioned.groupBy(P.KEY).agg(*aggs)
-    query = _aggregate_stream(agg, out, checkpoint, available_now)
-    return _result(
-        query, available_now, lambda: merged_from_state(read_changelog(spark, out, [P.KEY]), summary_cols, pa_cols)
-    )
+    return unioned.groupBy(P.KEY).agg(*aggs)
+
+
+def merged_refresh_stream(
+    spark: SparkSession, folders: dict[str, str], schemas: dict[str, StructType], out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
+) -> DataFrame:
+    """The merged per-disaster table, kept current as rows arrive in any of the three tables.
+
+    Filling and validation are applied when the current table is read.
+    """
+    query = _aggregate_stream(merged_state(spark, folders, schemas, files_per_batch), out, checkpoint, available_now)
+    return _result(query, available_now, lambda: validate(filled_from_state(read_changelog(spark, out, [P.KEY]))))
 
 
-def merged_from_state(current: DataFrame, summary_cols: list[str], pa_cols: list[str]) -> DataFrame:
-    """The merged table from the per-disaster streaming state: declared disasters, filled and validated."""
-    declared = current.where(F.col("_decl_rows") > 0)
+def filled_from_state(state: DataFrame) -> DataFrame:
+    """Declared disasters of the streaming state in the merged table's form, gaps filled, not yet validated."""
+    declared = state.where(F.col("_decl_rows") > 0)
     projects = F.col("_project_rows") > 0
     joined = declared.select(
         P.KEY,
         *P.ROLLUP_COLUMNS,
-        *[F.col("_summary")[c].alias(c) for c in summary_cols],
-        *[F.when(projects, F.col(c)).alias(c) for c in pa_cols],
+        *[F.col("_summary")[c].alias(c) for c in state.schema["_summary"].dataType.fieldNames()],
+        *[F.when(projects, F.col(c)).alias(c) for c in P.PROJECT_MONEY_COLUMNS if c in state.columns],
         F.when(projects, F.col("_projects")).alias(P.PROJECT_COUNT),
     )
-    return validate(post_merge_clean(joined))
+    return post_merge_clean(joined)
