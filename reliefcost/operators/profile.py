@@ -295,34 +295,49 @@ def low_variance(df: DataFrame, threshold: float = 1.0, cols: Sequence[str] | No
     return std_table(df, cols).where((F.col("n") >= 2) & (F.col("std") < threshold)).select("column", "std")
 
 
+#: Bins of one bandwidth, terms of the series in a bin, and bandwidths beyond which a kernel is 0 as a double.
+DENSITY_BINS, DENSITY_TERMS, DENSITY_REACH = 64, 9, 39
+
+
 def density_curves(long: DataFrame, points: int = 200, group: str = "column") -> DataFrame:
     """Gaussian kernel density per group of a long ``(group, value)`` table.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, s the sample std); the grid
-    runs from ``min - 3h`` to ``max + 3h``.  Equal values are counted once
-    and weighted, so the cost is distinct values times grid points.
+    runs from ``min - 3h`` to ``max + 3h``.  Values are summed up in bins of
+    ``h / 64``, and only bins meet grid points, so the cost of the curves does not
+    grow with the distinct values.  A bin keeps enough moments of its values that
+    each density is right to about ten digits.
     """
     vals = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     stats = vals.groupBy(group).agg(
         F.count("value").alias("_n"), F.stddev_samp("value").alias("_s"), F.min("value").alias("_lo"), F.max("value").alias("_hi")
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    start = F.col("_lo") - 3 * F.col("_h")
-    stop = F.col("_hi") + 3 * F.col("_h")
-    grid = stats.select(group, "_n", "_h", start.alias("_a"), stop.alias("_b"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    grid = grid.withColumn(
-        "x",
-        F.when(F.col("point") == points - 1, F.col("_b")).otherwise(
-            F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / F.lit(float(points - 1))
+    stats = materialize(
+        stats.withColumn("_h", F.expr("_s * pow(CAST(_n AS DOUBLE), -0.2D)")).selectExpr(
+            ident(group), "_n", "_h", "_lo", "_lo - 3 * _h AS _from", "_hi + 3 * _h AS _to", f"(_hi - _lo + 6 * _h) / {points - 1} AS _step"
         ),
+        "density-stats",
     )
-    grid = materialize(grid, "density-grid")
-    weights = vals.groupBy(group, "value").agg(F.count(F.lit(1)).alias("_c"))
-    z = (F.col("x") - F.col("value")) / F.col("_h")
-    dens = (
-        weights.join(sent_if_small(grid), group)
-        .groupBy(group, "point", "x", "_n", "_h")
-        .agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_k"))
+    # With u the distance from the bin's middle and z that of a grid point, in bandwidths, the kernel
+    # exp(-(z - u)^2 / 2) is exp(-z^2 / 2) times the sum over k of z^k / k! * u^k * exp(-u^2 / 2).
+    in_bins = vals.join(sent_if_small(stats), group).selectExpr(
+        ident(group), f"floor((value - _lo) / _h * {DENSITY_BINS}) AS _bin", "(value - _lo) / _h AS _at"
+    ).selectExpr(ident(group), "_bin", f"_at - (_bin + 0.5D) / {DENSITY_BINS} AS _u")
+    bins = in_bins.groupBy(group, "_bin").agg(*[F.expr(f"sum(pow(_u, {k}) * exp(-_u * _u / 2))").alias(f"_m{k}") for k in range(DENSITY_TERMS)])
+    middle = f"(_lo + (_bin + 0.5D) / {DENSITY_BINS} * _h)"
+    first, last = (f"({middle} {sign} {DENSITY_REACH} * _h - _from) / _step" for sign in "-+")
+    near = f"explode(sequence(CAST(greatest(ceil({first}), 0) AS INT), CAST(least(floor({last}), {points - 1}) AS INT)))"
+    x = f"CASE WHEN point = {points - 1} THEN _to ELSE _from + point * _step END"
+    series = "0D"
+    for k in reversed(range(DENSITY_TERMS)):
+        series = f"_m{k} + _z / {k + 1} * ({series})"
+    sums = (
+        bins.join(sent_if_small(stats), group)
+        .selectExpr("*", f"{near} AS point")
+        .selectExpr("*", f"(({x}) - {middle}) / _h AS _z")
+        .groupBy(group, "point")
+        .agg(F.expr(f"sum(exp(-_z * _z / 2) * ({series}))").alias("_k"))
     )
-    density = F.col("_k") / F.col("_n") / (F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
-    return dens.select(group, F.col("point").cast("int").alias("point"), "x", density.alias("density"))
+    grid = stats.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+    density = f"coalesce(_k, 0D) / _n / (_h * {math.sqrt(2 * math.pi)!r}D) AS density"
+    return grid.join(sums, [group, "point"], "left").selectExpr(ident(group), "point", f"{x} AS x", density)

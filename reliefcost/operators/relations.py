@@ -1,25 +1,24 @@
 """Relations between columns: category medians, line fits, correlations and pivots.
 
-Pairwise statistics run in long form: each input row is exploded once into
-one row per column pair, then a single ``groupBy`` on the pair computes the
-co-moments.  The work is linear in rows times pairs and spread over all
-tasks; no pair's rows are gathered in one place.  A correlation or slope is
-only reported when both sides vary over the complete pairs, because merged
-partial co-moments of a constant column can carry rounding noise instead of
-an exact zero.
+Correlations of all pairs come from one pass that merges small tables of
+co-moments (see ``comoments``).  A correlation or slope is only reported when
+both sides vary over the complete pairs, because merged partial co-moments of
+a constant column can carry rounding noise instead of an exact zero.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isnan
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefcost.functions.numeric import log1p_clip
 from reliefcost.operators.cleaning import present
-from reliefcost.functions.parsing import text_literal
-from reliefcost.operators.profile import _ranked, explode_structs, long_form
+from reliefcost.operators.comoments import correlations
+from reliefcost.operators.comoments import pair_table as pair_table_of
+from reliefcost.operators.profile import _ranked, long_form
 from reliefcost.operators.quantiles import exact_median
 
 
@@ -83,6 +82,18 @@ def yearly_stats(df: DataFrame, ts: str, target: str) -> DataFrame:
     return med.select("year", "median_cost", "total_cost", "disasters")
 
 
+def _correlated(df: DataFrame, left: Sequence[str], right: Sequence[str], transform) -> list[tuple]:
+    """``(a, b, pairs, r)`` of every column in ``left`` with every one in ``right``."""
+    table = pair_table_of(df.select(*[transform(c).alias(f"_v{i}") for i, c in enumerate((*left, *right))]), len(left))
+    r = correlations(table)
+    return [
+        (a, b, int(table[0, i, j]), None if isnan(r[i, j]) else float(r[i, j])) for i, a in enumerate(left) for j, b in enumerate(right)
+    ]
+
+
+_CORRELATIONS = "col_a string, col_b string, pairs bigint, r double"
+
+
 def corr_matrix(df: DataFrame, cols: Sequence[str], transform=log1p_clip, lower_only: bool = False) -> DataFrame:
     """``col_a, col_b, pairs, r`` for every ordered pair, the diagonal included.
 
@@ -93,35 +104,16 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], transform=log1p_clip, lower_
     both are non-null; null with fewer than two such rows or when either side
     is constant on them.
     """
-    cols = list(cols)
-    vals = df.select(*[transform(c).alias(f"_v{i}") for i, c in enumerate(cols)])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    items = explode_structs(["a", "b", "x", "y"], [(str(i), str(j), f"_v{i}", f"_v{j}") for i, j in pairs])
-    long = vals.select(items.alias("_e")).select("_e.*")
-    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.regr_sxy("y", "x").alias("_sxy"),
-        F.regr_sxx("y", "x").alias("_sxx"),
-        F.regr_syy("y", "x").alias("_syy"),
-        F.min("x").alias("_xlo"),
-        F.max("x").alias("_xhi"),
-        F.min("y").alias("_ylo"),
-        F.max("y").alias("_yhi"),
-    )
-    varies = (F.col("pairs") >= 2) & (F.col("_xlo") < F.col("_xhi")) & (F.col("_ylo") < F.col("_yhi"))
-    r = F.when(varies, F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))
-    # Clamp rounding just outside [-1, 1].
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    half = stats.select("a", "b", "pairs", F.when(varies, r).alias("r"))
-    names = df.sparkSession.createDataFrame([(i, j) for i, j in pairs], "a int, b int")
-    half = names.join(half, ["a", "b"], "left").select(
-        "a", "b", F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"), "r"
-    )
-    mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "pairs", "r")
-    full = mirrored if lower_only else half.unionByName(mirrored)
-    names_sql = "array(" + ", ".join(text_literal(c) for c in cols) + ")"
-    return full.selectExpr(f"element_at({names_sql}, a + 1) AS col_a", f"element_at({names_sql}, b + 1) AS col_b", "pairs", "r")
+    place = {c: i for i, c in enumerate(cols)}
+    half = [row for row in _correlated(df, cols, cols, transform) if place[row[0]] >= place[row[1]]]
+    lower = [row for row in half if row[0] != row[1]]
+    rows = lower if lower_only else half + [(b, a, pairs, r) for a, b, pairs, r in lower]
+    return df.sparkSession.createDataFrame(rows, _CORRELATIONS)
+
+
+def correlations_with(df: DataFrame, target: str, cols: Sequence[str], transform=log1p_clip) -> DataFrame:
+    """The rows of ``corr_matrix`` for ``target`` with each of the other ``cols``, from these pairs alone."""
+    return df.sparkSession.createDataFrame(_correlated(df, [target], [c for c in cols if c != target], transform), _CORRELATIONS)
 
 
 def top_correlations(matrix: DataFrame, target: str, k: int | None = 15) -> DataFrame:

@@ -20,7 +20,7 @@ from reliefcost import presets as P
 from reliefcost.operators import cleaning as C
 from reliefcost.operators import entity as E
 from reliefcost.operators.quantiles import exact_median
-from reliefcost.session import place_of
+from reliefcost.session import materialize, place_of
 from reliefcost.sources import runs
 from reliefcost.sources.tables import files_stamp, load_raw_tables, table_path
 from reliefcost.sources.writers import write_parquet
@@ -351,15 +351,18 @@ def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
 def cleaning_stage_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Row counts after each load, reduction, join and validation stage of the cleaning."""
     t = load_raw_tables(spark, raw_root)
-    decl = clean_declarations(t["declarations"])
-    pa = clean_public_assistance(t["public_assistance"])
-    summ = clean_disaster_summaries(t["disaster_summaries"])
+    # Each reduced table is written once and counted from there, so the raw rows are read once.
+    # Counting a raw table itself reads no column, only the row counts in its files.
+    raw = load_raw_tables(spark, raw_root, with_position=False)
+    decl = materialize(clean_declarations(t["declarations"]), "stages")
+    pa = materialize(clean_public_assistance(t["public_assistance"]), "stages")
+    summ = materialize(clean_disaster_summaries(t["disaster_summaries"]), "stages")
     joined = merge_datasets(decl, pa, summ)
     return stage_counts(
         [
-            ("declarations_loaded", t["declarations"]),
-            ("public_assistance_loaded", t["public_assistance"]),
-            ("disaster_summaries_loaded", t["disaster_summaries"]),
+            ("declarations_loaded", raw["declarations"]),
+            ("public_assistance_loaded", raw["public_assistance"]),
+            ("disaster_summaries_loaded", raw["disaster_summaries"]),
             ("declarations_rolled", decl),
             ("public_assistance_rolled", pa),
             ("disaster_summaries_deduped", summ),

@@ -342,18 +342,19 @@ def yearly_cost_stats(spark: SparkSession, raw_root: str) -> DataFrame:
     return R.yearly_stats(_merged(spark, raw_root), "declarationDate", P.TARGET)
 
 
-def _corr(m: DataFrame) -> DataFrame:
-    return R.corr_matrix(m, numeric_columns(m))
+def _target_correlations(m: DataFrame, k: int | None) -> DataFrame:
+    return R.top_correlations(R.correlations_with(m, P.TARGET, numeric_columns(m)), P.TARGET, k)
 
 
 def log_correlation_matrix(spark: SparkSession, raw_root: str) -> DataFrame:
     """Pearson correlations of all numeric columns on log scale, pairwise complete."""
-    return _corr(_merged(spark, raw_root))
+    m = _merged(spark, raw_root)
+    return R.corr_matrix(m, numeric_columns(m))
 
 
 def top_target_correlations(spark: SparkSession, raw_root: str) -> DataFrame:
     """The 15 columns most correlated with the log cost target."""
-    return R.top_correlations(_corr(_merged(spark, raw_root)), P.TARGET, 15)
+    return _target_correlations(_merged(spark, raw_root), 15)
 
 
 def hm_median_pivot(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -363,7 +364,7 @@ def hm_median_pivot(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def pair_columns(m: DataFrame, k: int = 4) -> list[str]:
     """The ``k`` columns most correlated with the target, then the target (k names come back)."""
-    top = R.top_correlations(_corr(m), P.TARGET, k).orderBy("rank").select("column").collect()
+    top = _target_correlations(m, k).orderBy("rank").select("column").collect()
     return [r["column"] for r in top] + [P.TARGET]
 
 
@@ -390,7 +391,7 @@ def feature_recommendations(spark: SparkSession, raw_root: str) -> DataFrame:
     low = Pr._ranked(low, [F.asc("column")]).select(
         F.lit("low_variance").alias("section"), "column", F.col("std").alias("value"), "rank"
     )
-    corr = R.top_correlations(_corr(m), P.TARGET, 10).select(
+    corr = _target_correlations(m, 10).select(
         F.lit("target_correlation").alias("section"), "column", F.col("abs_r").alias("value"), "rank"
     )
     return skew.unionByName(missing).unionByName(low).unionByName(corr).select(
@@ -422,7 +423,7 @@ def exploratory_report(spark: SparkSession, raw_root: str) -> DataFrame:
             "column",
             ["count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers_low", "outliers_high"],
         ),
-        melt(R.top_correlations(_corr(m), P.TARGET, None), "target_correlation", "column", ["r", "rank"]),
+        melt(_target_correlations(m, None), "target_correlation", "column", ["r", "rank"]),
         melt(median_cost_by(m, P.PIVOT_ROW), "median_by_incident_type", P.PIVOT_ROW, ["disasters", "median_cost"]),
     ]
     out = parts[0]

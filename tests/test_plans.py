@@ -50,3 +50,14 @@ def test_merged_plan_shuffles_once_per_raw_table(spark, sf001):
     assert plan.count("Arguments: hashpartitioning(disasterNumber") == 3
     assert plan.count("Arguments: hashpartitioning(") == 3
     assert "Arguments: SinglePartition" not in plan
+
+
+def test_stage_counts_read_raw_columns_once(spark, sf001, monkeypatch):
+    written = []
+    keep = L.materialize
+    monkeypatch.setattr(L, "materialize", lambda df, *parts: written.append(_plan(df)) or keep(df, *parts))
+    rest = _plan(L.cleaning_stage_counts(spark, sf001))
+    for name in ("declarations", "public_assistance", "disaster_summaries"):
+        assert sum(plan.count(f"{name}.parquet]") for plan in written) == 1
+        scans = rest.split(f"{name}.parquet]")[1:]
+        assert len(scans) == 1 and scans[0].split("ReadSchema: ")[1].startswith("struct<>")

@@ -3,8 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reliefcost import presets as P
+from reliefcost.operators import profile as Pr
+from reliefcost.operators import relations as R
 from reliefcost.plans import cleaning as L
 from reliefcost.plans import explore as X
 
@@ -172,6 +175,42 @@ def test_pair_table_and_density(spark, sf001, merged):
         assert np.allclose(got["x"], grid) and np.allclose(got["density"], exp, rtol=1e-9)
 
 
+def test_density_of_wide_gaps_and_many_values(spark):
+    rng = np.random.default_rng(2)
+    values = {"gap": np.r_[rng.normal(0, 0.01, 3000), 25.0], "two": np.array([1.0, 2.0]), "same": np.ones(5), "many": rng.gamma(2, 3, 20_000)}
+    rows = pd.DataFrame([(k, float(v)) for k, vs in values.items() for v in vs], columns=["column", "value"])
+    found = Pr.density_curves(spark.createDataFrame(rows), 50).toPandas()
+    assert set(found["column"]) == {"gap", "two", "many"}
+    for name, part in found.groupby("column"):
+        v, part = values[name], part.sort_values("point")
+        h = v.std(ddof=1) * len(v) ** (-0.2)
+        z = (np.linspace(v.min() - 3 * h, v.max() + 3 * h, 50)[:, None] - v[None, :]) / h
+        exact = np.exp(-0.5 * z * z).mean(axis=1) / (h * np.sqrt(2 * np.pi))
+        np.testing.assert_allclose(part["density"], exact, rtol=1e-9, atol=1e-280)
+
+
+def test_correlations_over_complete_pairs(spark):
+    rng = np.random.default_rng(4)
+    table = pd.DataFrame(rng.normal(1e6, 1, (3000, 4)), columns=list("abcd"))
+    table["b"] += table["a"]
+    table["year"] = 2000.0 + np.arange(3000) % 2 * 1e-3
+    table = table.mask(rng.random(table.shape) < 0.3).assign(none=np.nan, one=7.0)
+    table.loc[table["c"].notna(), "d"] = 3.0  # constant where c is known
+    rows = spark.createDataFrame(table.astype(object).where(table.notna(), None).values.tolist(), ", ".join(f"{c} double" for c in table)).repartition(7)
+    found = R.corr_matrix(rows, table.columns, transform=F.col).toPandas().set_index(["col_a", "col_b"])
+    for a in table:
+        for b in table:
+            both = table[[a, b]].dropna().to_numpy()
+            pairs, r = found.loc[(a, b)]
+            assert pairs == len(both)
+            if len(both) < 2 or (both.min(0) == both.max(0)).any():
+                assert np.isnan(r)
+            else:
+                assert r == pytest.approx(np.corrcoef(both[:, 0], both[:, -1])[0, 1], abs=1e-9)
+    some = R.correlations_with(rows, "a", list("abc"), transform=F.col).toPandas().set_index("col_b")
+    assert list(some.index) == ["b", "c"] and some.loc["b", "r"] == pytest.approx(found.loc[("a", "b"), "r"], abs=1e-9)
+
+
 def test_describe_all(spark, sf001, merged):
     got = X.describe_all(spark, sf001).toPandas().set_index("column")
     assert list(got.index) == list(merged.columns)
