@@ -2,13 +2,15 @@
 
 Quality checks, distributions of the cost target, category medians, yearly
 trends and log-scale correlations, each returned as the small table a chart
-would be drawn from.  All jobs start from the merged table, which is built
-once per session (see ``plans.cleaning.merged_table``).
+would be drawn from.  All jobs start from the merged table that the cleaning
+wrote (see ``plans.cleaning.merged_table``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefcost import presets as P
@@ -18,7 +20,7 @@ from reliefcost.operators import profile as Pr
 from reliefcost.operators import relations as R
 from reliefcost.operators.features import numeric_columns
 from reliefcost.operators.quantiles import approx_quantile_columns
-from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, histogram_sql, median_cost_by, merged_table
+from reliefcost.plans.cleaning import MERGED_DISASTERS_SQL, histogram_sql, merged_table
 
 # Reference SQL (DuckDB) over views named after the raw tables, used by the tests.
 DISASTERS_PER_YEAR_SQL = f"""
@@ -400,36 +402,42 @@ def feature_recommendations(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def exploratory_report(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The whole exploratory profile as one long table ``section, column, statistic, value``.
+    """The whole exploratory profile as one long table ``section, column, item, statistic, value``.
+
+    ``item`` tells a column's rows of a section apart: a category value, a histogram's bin or a year.
 
-    Sections: null counts, numeric summaries, skew, box-plot numbers of the
-    target, target correlations and medians per incident type.
+    Sections: quality (nulls, numeric, skew, low_variance), distributions (top_values, histogram,
+    log_histogram, target_box), medians (median_cost), trends (yearly_cost, log_trend) and
+    correlations with the target (target_correlation).
     """
     m = _merged(spark, raw_root)
-
-    def melt(df: DataFrame, section: str, label: str, stats: list[str]) -> DataFrame:
-        items = [F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in stats]
-        return df.select(F.lit(section).alias("section"), F.col(label).cast("string").alias("column"), F.explode(F.array(*items)).alias("_e")).select(
-            "section", "column", "_e.statistic", "_e.value"
-        )
-
+    target = F.lit(P.TARGET)
+
+    def section(name: str, found: DataFrame, stats: list[str], column: Column | None = None, item: str | None = None) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in stats])
+        column = F.col("column") if column is None else column
+        labels = [F.lit(name).alias("section"), column.alias("column"), (F.col(item) if item else F.lit(None)).cast("string").alias("item")]
+        return found.select(*labels, F.explode(values).alias("_e")).select("section", "column", "item", "_e.*")
+
+    logs = Pr.histograms(Pr.long_form(m, [c for c in P.LOG_COLUMNS if c in m.columns], lambda c: log1p_clip(c)), 50)
+    raw = Pr.histograms(Pr.long_form(m, [P.TARGET]), 60)
+    bins = ["lower", "upper", "count"]
+    box = ["count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers_low", "outliers_high"]
     parts = [
-        melt(Pr.null_counts(m), "nulls", "column", ["nulls"]),
-        melt(Pr.describe_numeric(m), "numeric", "column", ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
-        melt(Pr.skewness_table(m).withColumn("n", F.col("n").cast("double")), "skew", "column", ["skew"]),
-        melt(
-            Pr.box_stats(m, P.TARGET).withColumn("column", F.lit(P.TARGET)),
-            "target_box",
-            "column",
-            ["count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers_low", "outliers_high"],
-        ),
-        melt(_target_correlations(m, None), "target_correlation", "column", ["r", "rank"]),
-        melt(median_cost_by(m, P.PIVOT_ROW), "median_by_incident_type", P.PIVOT_ROW, ["disasters", "median_cost"]),
+        section("nulls", Pr.null_counts(m), ["nulls"]),
+        section("numeric", Pr.describe_numeric(m), ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
+        section("skew", Pr.skewness_table(m), ["skew"]),
+        section("low_variance", Pr.low_variance(m), ["std"]),
+        section("top_values", Pr.top_values(m, P.PROFILE_CATEGORIES, 20), ["count", "rank"], item="value"),
+        section("histogram", raw, bins, item="bin"),
+        section("log_histogram", logs, bins, item="bin"),
+        section("target_box", Pr.box_stats(m, P.TARGET), box, target),
+        section("median_cost", R.median_by_category(m, P.MEDIAN_CATEGORIES, P.TARGET, 20), ["median_cost", "rank"], item="value"),
+        section("yearly_cost", R.yearly_stats(m, "declarationDate", P.TARGET), ["median_cost", "total_cost", "disasters"], target, "year"),
+        section("log_trend", R.log_trend(m, P.TREND_FEATURES, P.TARGET), ["slope", "intercept", "pairs"], F.col("feature")),
+        section("target_correlation", _target_correlations(m, None), ["r", "rank"]),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -- Approximate versions for very large merged tables ---------------------------

@@ -42,7 +42,7 @@ NULL_TOKENS = (
     "null",
 )
 
-_LONG = r"^[+-]?\d{1,18}$"
+_WHOLE = r"^[+-]?\d+$"
 _DOUBLE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
@@ -91,15 +91,17 @@ def _typed(name: str, dtype: str) -> Column:
 def infer_types(df: DataFrame) -> dict[str, str]:
     """The narrowest of bigint, double, boolean or string that reads every non-null value of each column.
 
+    Whole numbers too long for bigint make their column text: as doubles, different ids could become equal.
     One aggregate job; one small row comes back.
     """
     aggs = []
     for c in df.columns:
         s = F.col(c)
+        whole, fits = s.rlike(_WHOLE), s.try_cast("bigint").isNotNull()
         aggs += [
             F.count(s).alias(f"n_{c}"),
-            F.count_if(s.rlike(_LONG)).alias(f"l_{c}"),
-            F.count_if(s.rlike(_DOUBLE)).alias(f"d_{c}"),
+            F.count_if(whole & fits).alias(f"l_{c}"),
+            F.count_if(s.rlike(_DOUBLE) & (~whole | fits)).alias(f"d_{c}"),
             F.count_if(F.lower(s).isin("true", "false")).alias(f"b_{c}"),
         ]
     row = df.agg(*aggs).first()

@@ -52,3 +52,12 @@ def test_ingest_lands_csv_source_as_parquet(spark, tmp_path):
     assert (status["rows"], status["columns"], status["status"]) == (4, 6, "landed")
     landed = spark.read.parquet(landed_path(landing, "declarations"))
     assert landed.where("id = 'a'").first()["title"] == "two\nlines"
+
+
+def test_long_ids_stay_apart(spark, tmp_path):
+    path = tmp_path / "ids.csv"
+    path.write_text("id,big,mixed\n9007199254740992001,9223372036854775808,9223372036854775808\n9007199254740992002,9223372036854775809,1.5\n")
+    table = read_csv(spark, str(path))
+    assert dict(table.dtypes) == {"id": "bigint", "big": "string", "mixed": "string"}
+    assert [r["id"] for r in table.orderBy("id").collect()] == [9007199254740992001, 9007199254740992002]
+    assert [r["id"] for r in read_csv(spark, str(path), {"id": "bigint"}).orderBy("id").collect()] == [9007199254740992001, 9007199254740992002]

@@ -26,7 +26,7 @@ def _log(s):
 
 
 def test_median_cost_by_incident_type(spark, sf001, merged):
-    got = X.median_cost_by(L.merged_table(spark, sf001), "incidentType").toPandas().set_index("incidentType")
+    got = L.median_cost_by(L.merged_table(spark, sf001), "incidentType").toPandas().set_index("incidentType")
     exp = merged.groupby("incidentType")[P.TARGET].agg(["median", "size"])
     assert sorted(got.index) == sorted(exp.index)
     for k, row in exp.iterrows():
