@@ -18,6 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reliefcost.llm.arrays import named, running_sums
+
 #: Characters of a word (letters A-Z in either case, digits, everything beyond ASCII), and the others.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -107,11 +109,25 @@ GRANT = (2, 0.9, "(?:licensed|released|distributed|available|published|provided)
 MENTION = (1, 0.6, "")
 #: Words too common in license names to be a rule's keyword.
 COMMON = {"license", "licence", "public", "general", "version", "software", "open", "the", "attribution"}
-#: Names that also mean an institute or a program: a bare mention counts only in texts with one of these words.
-AMBIGUOUS = {"the mit", r"python-2\.0", r"php-3\.01", r"elastic-2\.0"}
+#: Names that also mean a program: a bare mention counts only in texts with one of the words in CONTEXT.
+AMBIGUOUS = {r"python-2\.0", r"php-3\.01", r"elastic-2\.0"}
+#: Names that mostly mean something else, such as an institute: they count in tags and grants alone.
+NOT_BARE = {"the mit"}
 CONTEXT = ("licen", "spdx", "copyright", "copyleft", "public domain", "creative commons", "all rights reserved")
 
 
+#: Passages by which a license's own text is known, without its name.
+PASSAGES = r"""
+mit: permission is hereby granted free of charge to any person obtaining a copy of this software
+boost-1.0: permission is hereby granted free of charge to any person or organization obtaining a copy
+isc: permission to use copy modify and/?\s?(?:or )?distribute this software for any purpose with or without fee
+bsd: redistribution and use in source and binary forms with or without modification are permitted
+unlicense: this is free and unencumbered software released into the public domain
+zlib: this software is provided .?as-is.? without any express or implied warranty
+"""
+PASSAGE = (2, 0.9)
+
+
 class Signature(NamedTuple):
     """A rule: it is tried only on texts that contain ``keyword``; every match has the pattern ``name`` in it."""
 
@@ -123,15 +139,20 @@ class Signature(NamedTuple):
     name: str
 
 
-def signatures(table: str = LICENSES) -> list[Signature]:
-    """One rule for each name of each license in each setting; only one-word names stand in tags."""
+def signatures(table: str = LICENSES, passages: str = PASSAGES) -> list[Signature]:
+    """A rule for each name of each license in each setting, and one for each passage; only one-word names stand in tags."""
     found = []
+    for line in passages.strip().splitlines():
+        label, words = line.split(": ", 1)
+        name = words.replace(" ", r"[\s,]+")
+        found.append(Signature(max(re.findall("[a-z]+", words), key=len), rf"(?i)(?<!{WORD}){name}(?!{WORD})", *PASSAGE[:1], label, PASSAGE[1], name))
     for line in table.strip().splitlines():
         label, names = line.split(": ", 1)
         for name in names.split("; "):
             sure = re.findall(r"[a-z0-9]{2,}", re.sub(r"\(\?:.*?\)\?|.\?|\\.", " ", name))
             keyword = max([w for w in sure if w not in COMMON] or sure, key=len)
-            for priority, confidence, before in (GRANT, MENTION) if " " in name else (TAG, GRANT, MENTION):
+            settings = (GRANT, MENTION) if " " in name else (TAG, GRANT, MENTION)
+            for priority, confidence, before in settings[:-1] if name in NOT_BARE else settings:
                 pattern = (before + name).replace(" ", r"[\s,]+")
                 for needed in CONTEXT if name in AMBIGUOUS and not before else (keyword,):
                     found.append(Signature(needed, rf"(?i)(?<!{WORD}){pattern}(?!{WORD})", priority, label, confidence, name.replace(" ", r"[\s,]+")))
@@ -182,14 +203,14 @@ def detections(text: Column, rules: Sequence[Signature]) -> Column:
 
     def matches(rule: Column) -> Column:
         # Cut before each match: a piece that begins with one starts where those before it end.
-        pieces = F.split(text, F.concat(F.lit("(?="), rule["pattern"], F.lit(")")), -1)
-        starts = F.aggregate(
-            pieces, F.array(F.lit(0)), lambda at, piece: F.array_append(at, F.element_at(at, -1) + F.length(piece))
-        )
-        spans = F.transform(pieces, lambda piece, i: F.struct(
-            F.get(starts, i).alias("start"),
-            F.length(F.regexp_substr(piece, F.concat(F.lit("^"), rule["pattern"]))).alias("length"),
-        ))
+        def placed(pieces: Column) -> Column:
+            ends = running_sums(F.transform(pieces, lambda piece: F.length(piece).cast("long")))
+            return named(ends, lambda e: F.transform(pieces, lambda piece, i: F.struct(
+                (F.get(e, i) - F.length(piece)).cast("int").alias("start"),
+                F.length(F.regexp_substr(piece, F.concat(F.lit("^"), rule["pattern"]))).alias("length"),
+            )))
+
+        spans = named(F.split(text, F.concat(F.lit("(?="), rule["pattern"], F.lit(")")), -1), placed)
         return F.transform(F.filter(spans, lambda s: s["length"] > 0), lambda s: F.struct(
             s["start"].alias("start"), (-s["start"] - s["length"]).alias("beyond"), (-rule["priority"]).alias("rank"),
             rule["label"].alias("label"), rule["confidence"].alias("confidence"),

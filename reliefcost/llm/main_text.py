@@ -10,10 +10,12 @@ labelled pages that :func:`labelled_pages` puts together.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,16 +24,18 @@ from pyspark.sql import functions as F
 
 #: Tags inside a block of text; all others begin or end one.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements whose content is never read.
-UNREAD = "script style noscript template svg math textarea title iframe object select"
+#: Elements whose content is never read; those in FOREIGN may close themselves, as in ``<svg/>``.
+UNREAD = set("script style noscript template svg math textarea title iframe object select".split())
+FOREIGN = {"svg", "math"}
+#: Without an end tag these run to the end of the page; of others only the tag is left out.
+CODE = {"script", "style"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of this kind ends where one of the others begins.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<unread>" + UNREAD.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=unread)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""",
-    re.DOTALL | re.IGNORECASE,
-)
+#: Elements inside each other; deeper ones count as siblings, as in browsers.
+MOST_DEEP = 512
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_ATTRIBUTES = re.compile(r"""(?:[^'">]++|"[^"]*+"|'[^']*+')*+>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _LABEL = "data-main"
 
@@ -46,17 +50,65 @@ class Block:
     main: bool
 
 
-@dataclass
-class _Open:
+class _Tag(NamedTuple):
+    """A tag, or other markup without a name, from ``start`` to ``end``."""
+
+    start: int
+    end: int
+    name: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+def page_tags(html: str) -> Iterator[_Tag]:
+    """The page's markup in order; a ``<`` that begins none is text.
+
+    What is looked for once in vain up to the end of the page is not looked
+    for again, so that broken markup takes no longer than other markup.
+    """
+    at, quotes, unended = 0, True, set()
+    while (start := html.find("<", at)) >= 0 and (close := html.find(">", start)) >= 0:
+        tag = _TAG.match(html, start)
+        if html.startswith("<!--", start):
+            close = html.find("-->", start + 4)
+            at = len(html) if close < 0 else close + 3
+            yield _Tag(start, at)
+        elif tag:
+            name = tag[2].lower()
+            whole = _ATTRIBUTES.match(html, tag.end()) if quotes else None
+            quotes = whole is not None  # after a quote that never ends, quotes hide no more tags
+            at = whole.end() if whole else close + 1
+            attributes = html[tag.end() : at - 1]
+            hidden = name in UNREAD and not tag[1] and not (name in FOREIGN and attributes.endswith("/"))
+            if hidden and name not in unended:
+                end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE).search(html, at)
+                if end:
+                    at = end.end()
+                elif name in CODE:
+                    at = len(html)
+                else:
+                    unended.add(name)
+            yield _Tag(start, at, "" if name in UNREAD else name, bool(tag[1]), attributes)
+        elif html[start + 1] in "!?/":
+            at = close + 1
+            yield _Tag(start, at)
+        else:
+            at = start + 1
+
+
+class _Open(NamedTuple):
+    """An open element: its tag, the names of it and all elements around it, and whether one of them is main."""
+
     tag: str
-    names: tuple[str, ...]
+    around: tuple[str, ...]
     main: bool
 
 
 def page_blocks(html: str | None) -> list[Block]:
     """The leaf blocks of a page in order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
-    stack: list[_Open] = []
+    stack: list[_Open] = [_Open("", (), False)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked, link_depth = 0, 0
 
@@ -64,41 +116,44 @@ def page_blocks(html: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split()) if pieces else ""
         if text:
-            around = tuple(dict.fromkeys(name for element in stack for name in element.names))
-            nearest = (f"in:{stack[-1].tag}",) if stack else ()
-            blocks.append(Block(text, around + nearest, linked, any(e.main for e in stack)))
+            inner = stack[-1]
+            blocks.append(Block(text, inner.around + ((f"in:{inner.tag}",) if inner.tag else ()), linked, inner.main))
         pieces.clear()
         linked = 0
 
+    def leave() -> None:
+        opened[stack.pop().tag] -= 1
+
     html, at = html or "", 0
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
-            pieces.append(html[at : token.start()])
-            linked += (token.start() - at) * (link_depth > 0)
-        at = token.end()
-        tag = (token["tag"] or "").lower()
+    for token in page_tags(html):
+        if token.start > at:
+            pieces.append(html[at : token.start])
+            linked += (token.start - at) * (link_depth > 0)
+        at, tag = token.end, token.name
         if not tag:
             continue
         if tag in INLINE:
             if tag == "a":
-                link_depth = 0 if token["end"] else 1
+                link_depth = 0 if token.closes else 1
             if tag == "br":
                 pieces.append(" ")
             continue
         close_block()
         link_depth = 0
-        if token["end"]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+        if token.closes:
+            if opened[tag] > 0:
+                while stack[-1].tag != tag:
+                    leave()
+                leave()
         elif tag not in VOID:
-            ended = ENDED_BY.get(stack[-1].tag, ()) if stack else ()
-            if ended is None or tag in ended:
-                stack.pop()
-            attributes = token["attributes"]
-            names = {w for found in _NAMED.findall(attributes) for w in re.findall(r"[a-z]+", "".join(found).lower())} if attributes else ()
-            stack.append(_Open(tag, (f"<{tag}>", *(f".{n}" for n in names)), _LABEL in attributes))
+            ended = ENDED_BY.get(stack[-1].tag, ())
+            if ended is None or tag in ended or len(stack) > MOST_DEEP:
+                leave()
+            names = [w for found in _NAMED.findall(token.attributes) for w in re.findall(r"[a-z]+", "".join(found).lower())]
+            around = stack[-1].around
+            new = dict.fromkeys(n for n in (f"<{tag}>", *(f".{n}" for n in names)) if n not in around)
+            stack.append(_Open(tag, (*around, *new) if new else around, stack[-1].main or _LABEL in token.attributes))
+            opened[tag] += 1
     pieces.append(html[at:])
     close_block()
     return blocks

@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reliefcost.llm.arrays import appended, named, running_sums
 from reliefcost.session import materialize
 
 _MAIL = "A-Za-z0-9._%+-"
@@ -133,30 +134,6 @@ SENTENCES = """
 COPIES, PRECISION = 24, 0.9
 
 
-def _added(blocks: Column, open_: Column, item: Column) -> tuple[Column, Column]:
-    """``item`` at the end of a list kept as full blocks and an open one, so that adding n items copies little."""
-    full = F.size(open_) >= 128
-    return F.when(full, F.array_append(blocks, open_)).otherwise(blocks), F.when(full, F.array(item)).otherwise(F.array_append(open_, item))
-
-
-def _named(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _ends(lengths: Column) -> Column:
-    """Running sums of an array of longs."""
-    none = F.array()
-    start = F.struct(none.cast("array<array<bigint>>").alias("blocks"), none.cast("array<bigint>").alias("open"), F.lit(0).cast("long").alias("sum"))
-
-    def step(done: Column, length: Column) -> Column:
-        total = done["sum"] + length
-        blocks, open_ = _added(done["blocks"], done["open"], total)
-        return F.struct(blocks.alias("blocks"), open_.alias("open"), total.alias("sum"))
-
-    return F.aggregate(lengths, start, step, lambda d: F.flatten(F.array_append(d["blocks"], d["open"])))
-
-
 def matches(text: Column, kind: Kind, context: int = 0) -> Column:
     """The kind's spans in ``text``: array of (start, end, match, before), code points from 0, end exclusive.
 
@@ -168,16 +145,16 @@ def matches(text: Column, kind: Kind, context: int = 0) -> Column:
         # What stands between the matches, and their lengths, give the places.
         def with_ends(parts: Column) -> Column:
             lengths = F.transform(found, lambda m, i: (F.length(F.get(parts, i)) + F.length(m)).cast("long"))
-            return _named(_ends(lengths), lambda ends: F.transform(found, lambda m, i: span(m, i, parts, ends)))
+            return named(running_sums(lengths), lambda ends: F.transform(found, lambda m, i: span(m, i, parts, ends)))
 
-        return _named(F.split(text, kind.pattern, -1), with_ends)
+        return named(F.split(text, kind.pattern, -1), with_ends)
 
     def span(match: Column, i: Column, parts: Column, ends: Column) -> Column:
         end = F.get(ends, i)
         before = F.right(F.get(parts, i), F.lit(context)) if context else F.lit("")
         return F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("match"), before.alias("before"))
 
-    spans = _named(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, nothing).otherwise(placed(found)))
+    spans = named(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, nothing).otherwise(placed(found)))
     if kind.test:
         spans = F.filter(spans, lambda s: kind.test(s["match"]))
     return F.when(F.contains(text, F.lit(kind.needs)), spans).otherwise(nothing) if kind.needs else spans
@@ -306,7 +283,7 @@ def _accepted(spans: Column) -> Column:
         overlaps = F.coalesce(last["end"] > span["start"], F.lit(False))
         hidden = ~base & (span["start"] < done["covered"])
         settled = ~base & ~hidden & ~overlaps & last.isNotNull()
-        blocks, open_ = _added(done["blocks"], done["open"], last)
+        blocks, open_ = appended(done["blocks"], done["open"], last)
         replaced = ~overlaps | (span["score"] > last["score"])
         after_base = F.when(overlaps, F.array().cast(f"array<{_SPAN}>")).otherwise(done["last"])
         return F.struct(
@@ -334,7 +311,7 @@ def with_personal_data(documents: DataFrame, model: SpanModel, text: str = "text
 
         def judged(s: Column) -> Column:
             known = F.struct(*[c.alias(n) for n, c in features(s, kind.name).items()])
-            return _span(s, kind, _named(known, lambda f: model.score(lambda n: f[n])))
+            return _span(s, kind, named(known, lambda f: model.score(lambda n: f[n])))
 
         scored = F.transform(matches(whole, kind, CONTEXT), judged)
         return F.filter(scored, lambda s: s["score"] >= model.thresholds[kind.name])
@@ -344,11 +321,11 @@ def with_personal_data(documents: DataFrame, model: SpanModel, text: str = "text
 
     def settled(found: Column) -> Column:
         base, proposed = found["base"], found["proposed"]
-        kept = _named(_accepted(F.array_sort(F.concat(base, proposed))), lambda a: F.concat(*[of_kind(a, k.name) for k in PROPOSED]))
+        kept = named(_accepted(F.array_sort(F.concat(base, proposed))), lambda a: F.concat(*[of_kind(a, k.name) for k in PROPOSED]))
         return F.when(F.size(proposed) > 0, F.concat(base, kept)).otherwise(base)
 
     found = F.struct(F.concat(*[spans(k) for k in BASE]).alias("base"), F.concat(*[spans(k) for k in PROPOSED]).alias("proposed"))
-    return documents.withColumn(name, _named(found, settled))
+    return documents.withColumn(name, named(found, settled))
 
 
 def of_kind(spans: Column, kind: str) -> Column:

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -203,6 +205,33 @@ def test_licenses(spark):
     assert got[7]["labels"] == "cc-by-nc-4.0,gpl"
 
 
+def test_license_places_match_plain_patterns(spark):
+    rng = random.Random(9)
+    pieces = ["mit", "MIT", "license", "License", "general", "public", "apache", " ", "\n", "-", "é", "licensed", "ſ", "_", "7"]
+    texts = ["".join(rng.choice(pieces) + rng.choice(["", " ", ", "]) for _ in range(rng.randrange(80))) for _ in range(200)]
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    for row in licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row["text"].translate(lower))
+        found = [(i, label) for i in range(len(words)) for phrase, label in phrases.items() if tuple(words[i : i + len(phrase)]) == phrase]
+        starts = [i for i, _ in found]
+        assert (row["n_words"], row["n_base"]) == (len(words), len(found))
+        assert (row["first_word"], row["last_word"]) == ((min(starts), max(starts)) if found else (None, None))
+        labels = sorted({label for _, label in found})
+        assert row["base_labels"] == ",".join(labels) and set(labels) <= set(row["labels"].split(",")) | {""}
+
+
+def test_license_lists_take_linear_time(spark):
+    def seconds(mentions):
+        rows = spark.createDataFrame([("gplv3, package " * mentions,)], "text string")
+        began = time.monotonic()
+        assert licenses.scan_licenses(rows).first()["labels"] == "gpl-3.0"
+        return time.monotonic() - began
+
+    seconds(10)
+    assert seconds(10_000) < 10 * seconds(1_000) + 10
+
+
 def test_benchmark_questions_with_other_values(spark):
     # Made-up questions: asked as they stand, with other values, and with values that contradict each other.
     question = "Then Tom has 3 apples and buys 4 kg more at the shop, then Tom eats 3 of them before noon today."
@@ -229,7 +258,9 @@ def test_licenses_named_without_the_word_license(spark):
         "It is GNU GPL.": "gpl",
         "Available under the MIT": "mit",
         "She studied at the MIT with python-2.0": "",
-        "Copyright by the MIT": "mit",
+        "She teaches physics at the MIT. Copyright 2020, all of it licensed.": "",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
     }
     got = {r["text"]: r for r in licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
     assert {t: r["labels"] for t, r in got.items()} == texts

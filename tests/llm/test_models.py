@@ -1,6 +1,7 @@
 """The trained models on made-up texts, pages and urls."""
 
 import random
+import time
 
 import pytest
 
@@ -80,6 +81,31 @@ def test_main_text_of_a_page(block_model):
     assert block_model.main_text(None) == block_model.main_text("") == block_model.main_text("<p></p><!-- <p>x</p>") == ""
 
 
+#: Made-up pages in layouts that the training pages lack, with their main texts.
+PAGES = {
+    "<body><title-bar>Top</title-bar><svg class='i' /><main><h2>On rivers</h2><p>A river carries water to the sea, slowly.</p></main></body>":
+        "On rivers\nA river carries water to the sea, slowly.",
+    "<body><select-box open></select-box><article><h1>Soup</h1><svg viewBox='0 0 1 1'><title>icon</title></svg><p>Boil the onions for an hour.</p></article></body>":
+        "Soup\nBoil the onions for an hour.",
+    "<body><article><p>Weather: 3 < 5 and 7 > 2, they said.</p><select><option>One<p>The rest of the story stands here.</p></article></body>":
+        "Weather: 3 < 5 and 7 > 2, they said.\nOne\nThe rest of the story stands here.",
+    "<body><article><p title='a > b'>First part of it.</p><p class=\"x>Second part of it.</p></article></body>": "First part of it.\nSecond part of it.",
+    "<html><body><article>" + "<x-y>" * 2000 + "<p>Deep inside there is a text.</p></article></body></html>": "Deep inside there is a text.",
+}
+
+
+def test_pages_of_other_layouts(block_model):
+    assert [block_model.main_text(page) for page in PAGES] == list(PAGES.values())
+
+
+@pytest.mark.parametrize("piece", ["<x>a", "<svg>a", "<a '", "<a \">\" ", "</x>", "<!", "<!--", "<y1><z2>b</y1>", "<p class='a b'>", "<", "<script "])
+def test_broken_pages_take_linear_time(piece):
+    began = time.monotonic()
+    main_text.page_blocks(piece * (1_000_000 // len(piece)))
+    main_text.page_blocks("".join(piece.replace("x", f"x{i}") for i in range(50_000)) + ">")
+    assert time.monotonic() - began < 20
+
+
 def test_extracted_column(spark, block_model):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article><p>Some words in a text.</p></article>", "old")], "page_id long, html string, text string")
     assert [r["text"] for r in main_text.extract_main_text(pages, block_model).orderBy("page_id").collect()] == ["", "Some words in a text."]
