@@ -4,8 +4,8 @@ Texts are read as templates: each number, name and unit becomes one typed slot,
 other words stay.  Every window of eight template words is hashed, and windows of
 documents are joined with those of the benchmark; a shorter question is one window
 of its own length.  An occurrence is a question if enough of the question's windows
-match and its slots are filled consistently: where the question repeats a value, the
-occurrence must repeat its own.  Questions are also looked for by their exact words,
+match, if these hold most of what tells the question from others, and if its slots are
+filled consistently: where the question repeats a value, the occurrence must repeat its own.  Questions are also looked for by their exact words,
 which finds copies in other letter case and questions that are little but slots.
 
 Only document windows that a fixed-size bit table of the benchmark's windows lets
@@ -32,6 +32,9 @@ WINDOW, LEAST_WORDS = 8, 4
 TABLE_BITS = 22
 #: A question counts as found from these shares of matched windows and of consistently filled slots.
 LEAST_MATCHED, LEAST_CONSISTENT = 0.25, 0.85
+#: The share of its telling words that the matched windows must hold.  A word that is not common tells
+#: less the more questions have it, so "which of the following is an example of" tells next to nothing.
+LEAST_TOLD = 0.7
 #: By exact words it counts as found from this share of matched windows.
 LEAST_EXACT = 0.85
 #: Words that are units after a number.
@@ -135,22 +138,34 @@ def _filled(words: Template, at: np.ndarray, length: int) -> list[np.ndarray]:
 
 
 def _question_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of every question: item, exact, length, size (its words), windows (how many differ), hash, asked_at, asked."""
+    """The windows of every question: item, exact, length, size (its words), windows (how many differ), hash, asked_at, asked, told (telling words)."""
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for item, text in zip(frame["item"], frame["text"], strict=True):
                 for exact, words in enumerate(templates([text])):
                     size = len(words.codes)
+                    telling = ~words.slot & ~np.isin(words.own, _COMMON)
                     for length, hashes, at in windows(words, bool(exact), {min(size, WINDOW)} - {0}):
                         yield pd.DataFrame({
                             "item": item, "exact": bool(exact), "length": length, "size": size, "windows": len(np.unique(hashes)),
                             "hash": hashes.view(np.int64), "asked_at": at, "asked": pd.Series(_filled(words, at, length), dtype=object),
+                            "told": pd.Series([np.unique(words.own[a : a + length][telling[a : a + length]]).view(np.int64) for a in at], dtype=object),
                         })
 
-    schema = "item string, exact boolean, length int, size long, windows long, hash long, asked_at long, asked array<long>"
+    schema = "item string, exact boolean, length int, size long, windows long, hash long, asked_at long, asked array<long>, told array<long>"
     return benchmark.select(_row_key("item_id").alias("item"), "text").mapInPandas(find, schema)
 
 
+def _weighed(questions: DataFrame) -> DataFrame:
+    """``questions`` with ``told`` as (word, weight), the weights of a question's telling words adding up to 1."""
+    words = questions.select("item", "exact", F.explode("told").alias("word")).distinct()
+    rarity = words.groupBy("exact", "word").agg((1 / F.count("*")).alias("weight"))
+    weights = words.join(rarity, ["exact", "word"])
+    totals = weights.groupBy("item", "exact").agg(F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("weights"), F.sum("weight").alias("total"))
+    told = F.transform("told", lambda w: F.struct(w.alias("word"), (F.col("weights")[w] / F.col("total")).alias("weight")))
+    return questions.join(totals, ["item", "exact"], "left").withColumn("told", told).drop("weights", "total")
+
+
 def _document_windows(documents: DataFrame, table: np.ndarray, lengths: tuple[set[int], set[int]]) -> DataFrame:
     """The windows of documents that ``table`` lets through: doc, hash, at, filled."""
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,7 +197,7 @@ def _found(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     word, or at words less than half a question apart, as in copies with words added or
     left out.  All matches of a document are tried together too, for scattered copies.
     """
-    questions = materialize(_question_windows(benchmark), "benchmark-windows")
+    questions = materialize(_weighed(materialize(_question_windows(benchmark), "benchmark-windows")), "benchmark-windows")
     table = bit_table(questions.select(F.shiftrightunsigned("hash", 64 - TABLE_BITS)), TABLE_BITS)
     lengths: tuple[set[int], set[int]] = (set(), set())
     for exact, length in questions.select("exact", "length").distinct().collect():  # at most 16 rows
@@ -192,14 +207,17 @@ def _found(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     place = F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), p.cast("long").alias("number")) for i, p in enumerate(places)]))
     occurrences = (
         _document_windows(documents, table, lengths).join(questions, "hash")
-        .select("doc", "item", "exact", "windows", "hash", F.arrays_zip("asked", "filled").alias("fill"), place.alias("place"))
+        .select("doc", "item", "exact", "windows", "hash", "told", F.arrays_zip("asked", "filled").alias("fill"), place.alias("place"))
         .groupBy("doc", "item", "exact", "windows", "place")
-        .agg(F.size(F.collect_set("hash")).cast("long").alias("matched"), F.array_distinct(F.flatten(F.collect_set("fill"))).alias("fill"))
+        .agg(F.size(F.collect_set("hash")).cast("long").alias("matched"), F.array_distinct(F.flatten(F.collect_set("fill"))).alias("fill"),
+             F.array_distinct(F.flatten(F.collect_set("told"))).alias("told"))
     )
     values = F.size(F.array_distinct(F.transform("fill", lambda f: f["asked"])))
     share = F.col("matched") / F.col("windows")
     consistency = F.when(F.size("fill") > 0, values / F.size("fill")).otherwise(1.0)
-    judged = occurrences.select("doc", "item", "exact", "matched", "windows", share.alias("share"), consistency.alias("consistency"))
+    # A question of common words and slots alone has nothing to tell.
+    told = F.when(F.size("told") > 0, F.aggregate("told", F.lit(0.0), lambda sum_, w: sum_ + w["weight"])).otherwise(1.0)
+    judged = occurrences.where(told >= LEAST_TOLD).select("doc", "item", "exact", "matched", "windows", share.alias("share"), consistency.alias("consistency"))
     return judged.where((F.col("share") >= F.when(F.col("exact"), LEAST_EXACT).otherwise(LEAST_MATCHED)) & (F.col("consistency") >= LEAST_CONSISTENT))
 
 

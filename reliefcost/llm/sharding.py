@@ -41,16 +41,18 @@ def with_shards(rows: DataFrame, keys: Sequence[str], weights: Sequence[float],
     return rows.withColumn(name, rendezvous_shard([rows[k] for k in keys], weights))
 
 
-def with_slots(rows: DataFrame, keys: Sequence[str], shard: str = "shard", name: str = "slot") -> DataFrame:
+def with_slots(rows: DataFrame, keys: Sequence[str], shard: str = "shard", name: str = "slot", copy: str | None = None) -> DataFrame:
     """``rows`` with each row's place in its shard: 0, 1, 2, ... without gaps.
 
     Rows of a shard are numbered in ``SLOT_PARTS`` parts by a hash of the key,
     each part after the counts of those before it.  The numbers depend on the
     keys alone, not on how the rows were partitioned; rows that repeat a key get
-    neighbouring places.
+    neighbouring places.  ``copy`` names a column that numbers such rows: each copy
+    then goes about a third of the shard beyond the one before it.
     """
     part, first = "__slot_part", "__slot_first"
-    part_of = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit("slot")), F.lit(SLOT_PARTS)).cast("int")
+    drawn = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit("slot")), F.lit(SLOT_PARTS))
+    part_of = (drawn if copy is None else F.pmod(drawn + F.col(copy) * F.lit(SLOT_PARTS // 3), F.lit(SLOT_PARTS))).cast("int")
     parted = rows.withColumn(part, part_of)
     before = Window.partitionBy("__s").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (

@@ -329,3 +329,35 @@ def test_empty_tables(spark):
     runs = lines.LineRuns(spark)
     runs.add(none)
     assert lines.drop_repeated(none, runs, 5).isEmpty()
+
+
+def test_stock_phrases_are_no_questions(spark):
+    # Made-up questions that begin alike.
+    asked = ["Which of the following is an example of weathering?", "Which of the following is an example of a conductor?", "What is the best example of a liquid at room temperature?"]
+    questions = [(i, q) for i, q in enumerate(asked)]
+    texts = ["Which of the following is an example of a mammal? A whale.", f"Test: {asked[0]} Rust.", "Which of the following is an example of it", f"{asked[2]} {asked[1]}"]
+    assert _hits(spark, list(enumerate(texts)), questions) == [(1, 0), (3, 1), (3, 2)]
+
+
+def test_copies_lie_apart_in_a_shard(spark):
+    rows = [(i, f"text {i}", "s") for i in range(400) for _ in range(1 + i % 3)] + [(None, None, None)] * 2
+    placed = corpus_pipeline.assign_shards(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert len(placed) == len(rows)
+    by_shard = defaultdict(dict)
+    for r in placed:
+        by_shard[r["shard"]][r["slot"]] = r["text"]
+    for slots in by_shard.values():
+        texts = [slots[i] for i in range(len(slots))]
+        assert len(texts) < 6 or all(a != b for a, b in zip(texts, texts[1:]))
+
+
+def test_pipeline_on_a_table(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    given = {(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    placed = corpus_pipeline.run(spark, folder).collect()
+    assert placed and {(r["doc_id"], r["text"]) for r in placed} <= given
+    slots = defaultdict(set)
+    for r in placed:
+        slots[r["shard"]].add(r["slot"])
+    assert set(slots) <= set(range(24)) and all(s == set(range(len(s))) for s in slots.values())
+    assert sum(map(len, slots.values())) == len(placed)
