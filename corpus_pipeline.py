@@ -7,7 +7,7 @@ are written below ``spark.checkpoint.dir``, so a lost executor costs one stage a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reliefcost.llm import decontamination, mixing, near_duplicates, sharding, toxicity
@@ -24,7 +24,7 @@ def row_key() -> Column:
 
 
 def reject_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier, trained on the folder's labels, does not call toxic."""
+    """Documents that the classifier, trained on the folder's labels, does not call toxic; a null text is not."""
     model = toxicity.fit_toxicity(documents, spark.read.parquet(f"{folder}/labels.parquet"))
     scored = toxicity.with_toxicity(documents, model, "__toxicity")
     return scored.where(F.col("__toxicity") < toxicity.TOXIC_FROM).select(*documents.columns)
@@ -52,8 +52,10 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 
 def assign_shards(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard and their place in it."""
-    return sharding.with_slots(sharding.with_shards(documents, ["doc_id"], [1] * SHARDS), ["doc_id"])
+    """Documents with their shard and their place in it; copies of a document lie far apart. A null text is a text like others."""
+    copy = F.row_number().over(Window.partitionBy(row_key()).orderBy("doc_id"))
+    sharded = sharding.with_shards(documents.withColumn("__copy", copy), ["doc_id"], [1] * SHARDS)
+    return sharding.with_slots(sharded, ["doc_id"], copy="__copy").drop("__copy")
 
 
 STAGES = [
