@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 #: Texts are worked on in slices of about this many characters, which bounds a task's memory.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 #: A-Z to a-z, all other bytes as they are.
 LOWER = bytes(range(256)).lower()
 _BASE = 0x9E3779B97F4A7C15
