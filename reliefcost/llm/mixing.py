@@ -5,13 +5,17 @@ rarely a whole number.  The fractions are settled in pairs: words are moved from
 one document's share to the other's, in a random direction that keeps both
 expectations, until one of the two is a whole number of copies.  Moving words,
 not copies, keeps the source's total where it was.  Each chunk of a source ends
-with one unsettled document; those are settled with each other in a tree of
-chunks, so a source misses its target by part of one document, mostly a small one.
+with one unsettled document, a small one, since a document that holds much of its
+chunk is first paired with all smaller ones together.  Those left are settled with
+each other in a tree of chunks, and a source's last one by a draw of its own.  So
+each document is taken as often as it should be on average, and a source misses its
+target by part of one small document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,8 +26,8 @@ from reliefcost.session import materialize
 
 #: Documents settled together in one task, about, and chunks whose leftovers are.
 CHUNK_ROWS, FANOUT = 2_000, 2_000
-#: A chunk is drawn again, up to so many times, until rounding its last document would miss by this share of its words.
-DRAWS, NEAR = 64, 1e-4
+#: A document with more than this share of its chunk's words is paired with all smaller ones together.
+HEAVY = 1 / 200
 #: A document is taken so many times at most.
 MOST_COPIES = 3
 
@@ -49,18 +53,37 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: floa
     onwards = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     level = (F.sum("source_size").over(everything) - F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("cap")) / F.sum("weight").over(onwards)
     leveled = per_source.withColumn("full", F.col("cap") <= level * F.col("weight")).withColumn("level", level)
-    rest = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), "level"))).over(everything)["level"]
+    rest = F.first(F.when(~F.col("full"), F.col("level")), ignorenulls=True).over(everything)
     target = F.when(F.col("full"), F.col("cap")).otherwise(rest * F.col("weight"))
     return leveled.withColumn("target", target).select("source", "rows", "source_size", "target")
 
 
+def settle_heavy(sizes: np.ndarray, copies: np.ndarray, random: np.random.Generator) -> None:
+    """Rounds the ``copies`` of heavy documents in place by moving words from or to all smaller documents; largest come first."""
+    whole = np.floor(copies)
+    parts = copies - whole
+    for i in np.flatnonzero(sizes > HEAVY * sizes.sum()):
+        while 1e-9 < parts[i] < 1 - 1e-9:
+            # Each smaller document can gain or lose so much.
+            room = np.minimum(parts[i + 1 :], 1 - parts[i + 1 :])
+            words = float(room @ sizes[i + 1 :])
+            if words < 1e-6:
+                break
+            gain, loss = min((1 - parts[i]) * sizes[i], words), min(parts[i] * sizes[i], words)
+            moved = gain if random.random() * (gain + loss) < loss else -loss
+            parts[i] += moved / sizes[i]
+            parts[i + 1 :] -= room * (moved / words)
+    copies[:] = whole + parts
+
+
 def settle(sizes: np.ndarray, copies: np.ndarray, random: np.random.Generator) -> int | None:
-    """Rounds ``copies`` in place by moving words between documents in turn.
+    """Rounds ``copies`` in place by moving words between documents in turn; largest come first.
 
     Returns the place of the one document left unsettled, if there is one.
     Documents without words are settled by rounding down.
     """
     copies[sizes == 0] = np.floor(copies[sizes == 0])
+    settle_heavy(sizes, copies, random)
     draws = random.random(len(sizes))
     held, held_size, held_part = None, 0.0, 0.0
     for i, (size, part) in enumerate(zip(sizes.tolist(), (copies % 1).tolist(), strict=True)):
@@ -106,17 +129,10 @@ def taken_copies(documents: DataFrame, weights: Sequence[float], most_copies: in
     def settle_group(group: pd.DataFrame) -> pd.DataFrame:
         # Large documents first: what is left open is mostly small.
         group = group.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
-        sizes, random = group["size"].to_numpy(), np.random.default_rng([seed, len(group), int(group["size"].sum())])
-        best = None
-        for _ in range(DRAWS):
-            copies = group["copies"].to_numpy(dtype=float, copy=True)
-            left = settle(sizes, copies, random)
-            miss = 0.0 if left is None else abs(copies[left] - round(copies[left])) * sizes[left]
-            if best is None or miss < best[0]:
-                best = miss, copies, left
-            if miss <= NEAR * sizes.sum():
-                break
-        return group.assign(copies=best[1], open=np.arange(len(group)) == (-1 if best[2] is None else best[2]))[schema_names]
+        name = f"{group['source'].iloc[0]}:{group['chunk'].iloc[0]}:{len(group)}"
+        copies = group["copies"].to_numpy(dtype=float, copy=True)
+        left = settle(group["size"].to_numpy(), copies, np.random.default_rng([seed, crc32(name.encode())]))
+        return group.assign(copies=copies, open=np.arange(len(group)) == (-1 if left is None else left))[schema_names]
 
     schema_names = [f.split()[0] for f in schema.split(", ")]
     settled = materialize(shared.groupBy("source", "chunk").applyInPandas(settle_group, schema), "mix")
@@ -128,7 +144,9 @@ def taken_copies(documents: DataFrame, weights: Sequence[float], most_copies: in
         settled = materialize(higher.groupBy("source", "chunk").applyInPandas(settle_group, schema), "mix")
         parts.append(settled.where("not open"))
         left = settled.where("open")
-    parts.append(left)  # one document of each source, rounded below
+    # One document of each source is left: up with the chance of its fraction, else down.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("last")), F.lit(2**32)) / 2**32
+    parts.append(left.withColumn("copies", F.floor(F.col("copies") + draw).cast("double")))
     together = parts[0]
     for part in parts[1:]:
         together = together.unionByName(part)

@@ -89,10 +89,48 @@ def test_near_duplicates_match_brute_force(spark, documents, rows):
 
 def test_near_duplicates_in_blocks(spark, documents, monkeypatch):
     whole = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(documents).collect()}
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4_000)
+    monkeypatch.setattr(near_duplicates, "LEADER_BLOCK", 4_000)
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(documents).collect()} == whole
 
 
+@pytest.mark.parametrize("block", [5_000, 10**6])
+def test_blocks_bring_every_open_pair_together(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(6)
+    seats = [(bucket, i, rng.choice([1, 1, 1, 2, 3 + i]), 1_000) for bucket in range(3) for i in rng.sample(range(60), 30)]
+    seats += [(9, i, component, weight) for bucket, i, component, weight in seats if bucket == 0]
+    tiles = defaultdict(list)
+    for r in near_duplicates._block_tiles(spark.createDataFrame(seats, "bucket long, doc_id long, component long, weight long")).collect():
+        tiles[r["place"], r["tile"]].append(r)
+    met = Counter()
+    for tile in tiles.values():
+        others = [r for r in tile if not r["first"]]
+        for a in (r for r in tile if r["first"]):
+            for b in others or [r for r in tile if r["doc_id"] > a["doc_id"]]:
+                met[tile[0]["place"], *sorted((a["doc_id"], b["doc_id"]))] += 1
+    expected = {(s, *sorted((i, j))) for s, i, c, _ in seats for t, j, d, _ in seats if s == t < 9 and i != j and c != d}
+    assert expected <= set(met)
+    assert {place for place, *_ in met} == {0, 1, 2}
+
+
+def test_groups_whose_least_documents_are_outliers(spark):
+    rng = random.Random(8)
+    base = _words(rng, 400).split()
+
+    def changed(places):
+        words = list(base)
+        for place in places:
+            words[place] = f"x{rng.randrange(10**6)}"
+        return " ".join(words)
+
+    # The first four share about three quarters of their shingles with the rest, too few for a link.
+    texts = [changed(range(5 + i, 400, 28)) for i in range(4)] + [changed([7 * i]) for i in range(4, 40)]
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: min(i, 4) for i in range(40)}
+
+
 def test_similarity_estimate():
     rng = np.random.default_rng(3)
     for common in (200, 600, 900):
@@ -166,6 +204,16 @@ def test_targets_are_capped_and_shared_again(spark):
     assert got == {"a": pytest.approx(30), "b": pytest.approx(67.5), "c": pytest.approx(33.75), None: pytest.approx(168.75)}
 
 
+def test_documents_are_taken_as_often_as_they_should(spark):
+    sizes = [900, 500, 400, 300, 120, 80]
+    rows = [(6 * source + i, f"s{source:03}", size) for source in range(800) for i, size in enumerate(sizes)]
+    taken = mixing.taken_copies(spark.createDataFrame(rows, "doc_id long, source string, size long"), (2, 3)).collect()
+    for turn, chance in enumerate((0.8, 1.2)):
+        for place in range(len(sizes)):
+            copies = [r["copies"] for r in taken if int(r["source"][1:]) % 2 == turn and r["doc_id"] % 6 == place]
+            assert abs(np.mean(copies) - chance) < 0.08  # four standard errors
+
+
 def test_mixed_rows_repeat_whole_rows(spark, documents):
     mixed = mixing.mix(documents, (5, 2, 1))
     assert mixed.columns == documents.columns
