@@ -5,13 +5,16 @@
 2. A sketch has 256 registers: each is the exponent, to a base near 1, of the
    least of one exponential draw per shingle.  Sketches of parts of a set merge by
    their greater registers, and registers agree with about the sets' similarity.
-3. Documents that agree on all registers of a band meet in a bucket.  Buckets
-   that share documents form a neighbourhood.
-4. Within a neighbourhood, a pair's similarity is estimated from its sketches by
-   maximum likelihood; pairs that may reach the limit are compared by whole sets.
-   Neighbourhoods are cut into blocks, so no task holds more than two blocks, and
-   a task returns a spanning forest of the links it found, never all pairs.
-5. Links are joined to components.
+3. Documents that agree on all registers of a band meet in a bucket, and only
+   documents that share one are compared.  A pair's similarity is estimated from its
+   sketches by maximum likelihood; pairs that may reach the limit are compared by
+   whole sets.
+4. First, each bucket's least document is compared with its others and leaves the
+   bucket, twice over.  That joins most groups of copies with one comparison for
+   each copy.  Buckets whose documents are by then all joined are done.
+5. What is left of the others is compared pair by pair, but for pairs already
+   joined, in blocks of bounded size.  A task returns a spanning forest of the links
+   it found, never all pairs.
 """
 
 from __future__ import annotations
@@ -37,8 +40,10 @@ BASE, RATE = 1.001, 20.0
 BANDS, BAND_REGISTERS = 48, 8
 #: Standard errors that an estimate may lie below the limit and still be checked.
 MARGIN = 4.0
-#: Documents of a block of a neighbourhood.
-BLOCK = 2000
+#: Rounds in which the least document of each bucket is compared with the others.
+LEADER_ROUNDS = 2
+#: A document's weight is its shingles plus this; so many units of weight are compared in one task with a leader, or with another block.
+DOCUMENT_WEIGHT, LEADER_BLOCK, BLOCK = 1_000, 500_000, 2_000_000
 #: Size of the bit table that keeps the texts of documents without a neighbour from being shuffled.
 TABLE_BITS = 23
 
@@ -109,10 +114,11 @@ def joint_similarity(size_a: np.ndarray, size_b: np.ndarray, greater: np.ndarray
     return (low + high) / 2
 
 
-def linked_pairs(sets: list[np.ndarray], registers: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links among sets of one neighbourhood.
+def linked_pairs(sets: list[np.ndarray], registers: np.ndarray, first: np.ndarray, joined: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links among sets that are not joined yet.
 
     ``first`` marks the sets of the first block; if others exist, only pairs across the blocks are compared.
+    Sets of equal number in ``joined`` are known to belong together.
     """
     parent = list(range(len(sets)))
 
@@ -127,6 +133,7 @@ def linked_pairs(sets: list[np.ndarray], registers: np.ndarray, first: np.ndarra
     others = np.flatnonzero(~first)
     for i in np.flatnonzero(first):
         against = others if len(others) else np.arange(i + 1, len(sets))
+        against = against[joined[against] != joined[i]]
         ratio = np.minimum(sizes[against], sizes[i]) / np.maximum(sizes[against], sizes[i])
         against = against[ratio * 100 >= percent]
         against = against[(registers[against] == registers[i]).sum(axis=1) >= (limit - 0.02) * REGISTERS]
@@ -175,31 +182,102 @@ def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.where("doc_id is not null").select("doc_id", "text", place.alias("place")).mapInPandas(choose, "doc_id long, text string")
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among documents of a neighbourhood: doc_id, text, component, tile, first; tiles come whole and in order."""
+def _links(texts: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) found within tiles; ``tiles`` has place and tile, which name one, doc_id, component and first."""
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, ids, sets, registers, firsts = None, [], [], [], []
+        current, ids, sets, registers, marks = None, [], [], [], []
 
-        def found() -> pd.DataFrame:
-            pairs = linked_pairs(sets, np.concatenate(registers), np.array(firsts), percent) if len(sets) > 1 else []
-            return pd.DataFrame([(ids[i], ids[j]) for i, j in pairs], columns=["a", "b"], dtype="int64")
+        def found() -> list[tuple[int, int]]:
+            if len(sets) < 2:
+                return []
+            first, joined = (np.array(column) for column in zip(*marks, strict=True))
+            return [(ids[i], ids[j]) for i, j in linked_pairs(sets, np.concatenate(registers), first, joined, percent)]
+
+        def table(links: list[tuple[int, int]]) -> pd.DataFrame:
+            return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
         for frame in frames:
             for part in slices(frame):
+                links = []
                 shingles, starts = shingle_sets(part["text"].tolist())
                 rows = sketch(shingles, starts)
-                keys = list(zip(part["component"], part["tile"], strict=True))
-                for i, (key, doc_id, first) in enumerate(zip(keys, part["doc_id"], part["first"], strict=True)):
+                keys = zip(part["place"], part["tile"], strict=True)
+                for i, (key, doc_id, mark) in enumerate(zip(keys, part["doc_id"], zip(part["first"], part["component"], strict=True), strict=True)):
                     if key != current:
-                        yield found()
-                        current, ids, sets, registers, firsts = key, [], [], [], []
+                        links += found()
+                        current, ids, sets, registers, marks = key, [], [], [], []
                     ids.append(doc_id)
                     sets.append(shingles[starts[i] : starts[i + 1]].copy())
                     registers.append(rows[i : i + 1])
-                    firsts.append(first)
-        yield found()
-
-    return members.mapInPandas(compare, "a long, b long")
+                    marks.append(mark)
+                yield table(links)
+        yield table(found())
+
+    # Written first, so that few tiles are sent to the texts and not the texts to them.
+    members = texts.join(materialize(tiles, "tiles"), "doc_id").repartition("place", "tile").sortWithinPartitions("place", "tile")
+    return materialize(members.mapInPandas(compare, "a long, b long"), "near-links")
+
+
+def _leader_tiles(seats: DataFrame) -> DataFrame:
+    """Each bucket's leader beside the documents that are not joined to it, in as many tiles as their weight needs."""
+    pairs = seats.where("component != leader_component").select("leader", "leader_component", "doc_id", "component", "weight").distinct()
+    tiles = F.ceil(F.sum("weight") / LEADER_BLOCK).cast("long").alias("tiles")
+    leaders = materialize(pairs.groupBy("leader", "leader_component").agg(tiles), "leaders")
+    others = pairs.join(leaders.select("leader", "tiles"), "leader").select(
+        F.col("leader").alias("place"), F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile"), "doc_id", "component", F.lit(False).alias("first")
+    )
+    return others.unionByName(leaders.select(
+        F.col("leader").alias("place"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile"),
+        F.col("leader").alias("doc_id"), F.col("leader_component").alias("component"), F.lit(True).alias("first"),
+    ))
+
+
+def _block_tiles(seats: DataFrame) -> DataFrame:
+    """All pairs of blocks of each bucket, except within its heaviest component, whose documents are joined already."""
+    # Buckets of the same documents are compared once.
+    members = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("doc_id", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2))]
+    buckets = seats.groupBy("bucket").agg(*members).groupBy("n", "members_1", "members_2").agg(F.min("bucket").alias("bucket")).select("bucket")
+    once = seats.join(buckets, "bucket", "left_semi")
+    weights = once.groupBy("bucket", "component").agg(F.sum("weight").alias("weight")).groupBy("bucket").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("main"),
+        F.ceil(F.max("weight") / BLOCK).cast("long").alias("main_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK).cast("long").alias("blocks"),
+    )
+    placed = once.join(weights, "bucket").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), F.when(F.col("component") == F.col("main"), F.col("main_blocks")).otherwise(F.col("blocks")))
+    )
+    among = "transform(sequence(0L, blocks - 1), o -> struct(least(block, o) * blocks + greatest(block, o) as tile, block <= o as first))"
+    with_main = "transform(sequence(0L, main_blocks - 1), m -> struct(blocks * blocks + block * main_blocks + m as tile, true as first))"
+    as_main = "transform(sequence(0L, blocks - 1), o -> struct(blocks * blocks + o * main_blocks + block as tile, false as first))"
+    tiles = F.expr(f"explode(if(component = main, {as_main}, concat({among}, {with_main}))) as t")
+    return placed.select(F.col("bucket").alias("place"), "doc_id", "component", tiles).select("place", "t.tile", "doc_id", "component", "t.first")
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one component, each beside its bucket's least document."""
+    leaders = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.min_by("component", "doc_id").alias("leader_component"),
+        F.min("component").alias("least"), F.max("component").alias("most"),
+    ).where("least < most").drop("least", "most")
+    return materialize(members.join(materialize(leaders, "buckets"), "bucket"), "bucket-members")
+
+
+def _near_links(documents: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """node, component of linked documents; ``members`` has bucket, doc_id and weight."""
+    seats = _seats(members.withColumn("component", F.col("doc_id")))
+    texts = materialize(_texts_of(documents, seats.select("doc_id").distinct()), "near-texts")
+    links = _links(texts, _leader_tiles(seats), percent)
+    for turn in range(1, LEADER_ROUNDS + 1):
+        components = connected_components(links)
+        # A leader has met all others of its bucket.
+        left = seats.where("doc_id != leader").select("bucket", "doc_id", "weight")
+        joined = left.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        seats = _seats(joined)
+        if seats.isEmpty():
+            return components
+        tiles = _leader_tiles(seats) if turn < LEADER_ROUNDS else _block_tiles(seats)
+        links = links.union(_links(texts, tiles, percent))
+    return connected_components(links)
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -214,21 +292,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     sets = materialize(_sets(documents), "shingle-sets")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("model")), "set-classes")
-    models = filled.join(classes.select(F.col("model").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = materialize(
-        models.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most"), "buckets"
-    )
-    near = connected_components(models.join(shared, "bucket").select("doc_id", "least"))
-
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own, other = F.col("block"), F.col("other")
-    tiles = (
-        near.join(blocks, "component").withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.col("node").alias("doc_id"), "component", (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("tile"), (own <= other).alias("first"))
-    )
-    members = _texts_of(documents, near.select("node")).join(tiles, "doc_id").repartition("component", "tile").sortWithinPartitions("component", "tile")
-    links = connected_components(_links(members, percent))
+    models = filled.join(classes.select(F.col("model").alias("doc_id")), "doc_id", "left_semi")
+    members = models.select("doc_id", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"), F.explode("buckets").alias("bucket"))
+    links = _near_links(documents, members, percent)
 
     grouped = (
         sets.drop("buckets").join(classes, ["key_a", "key_b"], "left")
