@@ -107,3 +107,8 @@ def money(c: str, dtype: DataType | None = None) -> Column:
 def money_readable(c: str, dtype: DataType | None = None) -> Column:
     """True where a non-null value passes the money rule; null stays null."""
     return F.expr(f"CASE WHEN {ident(c)} IS NULL THEN NULL ELSE ({_readable_money_sql(c, dtype)}) IS NOT NULL END")
+
+
+def whole_code(name: str) -> Column:
+    """Text of digits as a whole number, so that ``007`` equals 7; other text is null."""
+    return F.when(F.col(name).rlike(r"^[0-9]+\z"), F.col(name).try_cast("bigint"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reliefcost import presets as P
-from reliefcost.functions.parsing import iso_timestamp
+from reliefcost.functions.parsing import iso_timestamp, whole_code
 from reliefcost.plans.cleaning import ISO_TIME_SQL, MERGED_DISASTERS_SQL, merged_table
 from reliefcost.sources.tables import load_raw_tables
 from reliefcost.sources.versions import latest_versions
@@ -68,17 +68,32 @@ SELECT disasterNumber, CAST(year AS INTEGER) AS year, count(*) AS projects, sum(
 FROM standing WHERE disasterNumber IS NOT NULL GROUP BY disasterNumber, year
 """
 
+REPEATED_PROJECT_WORK_SQL = rf"""
+WITH standing AS (
+    SELECT DISTINCT * FROM (
+        SELECT id, disasterNumber, stateNumberCode, countyCode, damageCategoryCode, applicationTitle,
+               CASE WHEN isnan(totalObligated) THEN 0 ELSE coalesce(totalObligated, 0) END AS amount,
+               {ISO_TIME_SQL.format(c="lastRefresh")} AS published_at
+        FROM public_assistance
+    ) AS p QUALIFY row_number() OVER (PARTITION BY id ORDER BY published_at DESC NULLS LAST) = 1
+),
+worded AS (
+    SELECT *, array_to_string(list_sort(list_distinct(list_filter(
+        regexp_split_to_array(lower(applicationTitle), '[\s\x0b\x85\p{{Z}}]+'), lambda w: w <> ''))), ' ') AS words
+    FROM standing
+)
+SELECT disasterNumber, stateNumberCode, countyCode, damageCategoryCode, words, count(*) AS projects, sum(amount) AS total_obligated
+FROM worded
+WHERE words <> '' AND disasterNumber IS NOT NULL AND stateNumberCode IS NOT NULL AND countyCode IS NOT NULL AND damageCategoryCode IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
 
 def _amount(name: str = "totalObligated") -> Column:
     """The amount; 0 where it is null or NaN."""
     return F.coalesce(F.nanvl(F.col(name), F.lit(0.0)), F.lit(0.0))
 
 
-def _code(name: str) -> Column:
-    """Text of digits as a whole number, so that ``007`` equals 7; other text is null."""
-    return F.when(F.col(name).rlike(r"^[0-9]+\z"), F.col(name).try_cast("bigint"))
-
-
 def county_recovery_costs(spark: SparkSession, raw_root: str) -> DataFrame:
     """Declared disasters, published project rows and their money for every county of either table.
 
@@ -88,7 +103,7 @@ def county_recovery_costs(spark: SparkSession, raw_root: str) -> DataFrame:
     t = load_raw_tables(spark, raw_root, ["declarations", "public_assistance"], with_position=False)
     county = ["stateCode", "countyCode"]
     declared = t["declarations"].select(
-        _code("fipsStateCode").alias("stateCode"), _code("fipsCountyCode").alias("countyCode"), P.KEY
+        whole_code("fipsStateCode").alias("stateCode"), whole_code("fipsCountyCode").alias("countyCode"), P.KEY
     )
     declared = declared.dropna(subset=county).groupBy(*county).agg(F.count_distinct(P.KEY).alias("disasters"))
     funded = t["public_assistance"].select(
@@ -148,3 +163,19 @@ def cost_development(spark: SparkSession, raw_root: str) -> DataFrame:
         .groupBy(P.KEY, "year")
         .agg(F.count(F.lit(1)).alias("projects"), F.sum("amount").alias("total_obligated"))
     )
+
+
+def repeated_project_work(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Projects of one disaster, county and damage category whose titles have the same words, under different ids.
+
+    Each project counts with its current version, so its own republished rows are no
+    repetition.  Case, order and repetition of words make no difference.
+    """
+    place = [P.KEY, "stateNumberCode", "countyCode", "damageCategoryCode"]
+    projects = load_raw_tables(spark, raw_root, ["public_assistance"], with_position=False)["public_assistance"]
+    standing = latest_versions(projects.select("id", "lastRefresh", *place, "applicationTitle", "totalObligated"))
+    words = F.array_distinct(F.split(F.lower("applicationTitle"), r"(?U)\s+"))
+    words = F.array_join(F.array_sort(F.array_remove(words, "")), " ")
+    worded = standing.dropna(subset=place).withColumn("words", words).where("words <> ''")
+    alike = worded.groupBy(*place, "words").agg(F.count(F.lit(1)).alias("projects"), F.sum(_amount()).alias("total_obligated"))
+    return alike.where("projects > 1")

@@ -9,6 +9,7 @@ from reliefcost.plans import cleaning as L
 from reliefcost.plans import costs as K
 from reliefcost.plans import explore as X
 from reliefcost.plans import ingestion as I
+from reliefcost.plans import planning as N
 from reliefcost.plans import raw_profile as R
 from reliefcost.plans import transform as T
 from tests.conftest import duck
@@ -61,6 +62,8 @@ CASES = {
     "county_recovery_costs": (K.county_recovery_costs, K.COUNTY_RECOVERY_COSTS_SQL),
     "reconcile_disaster_costs": (K.reconcile_disaster_costs, K.RECONCILE_DISASTER_COSTS_SQL),
     "cost_development": (K.cost_development, K.COST_DEVELOPMENT_SQL),
+    "repeated_project_work": (K.repeated_project_work, K.REPEATED_PROJECT_WORK_SQL),
+    "county_disaster_days": (N.county_disaster_days, N.COUNTY_DISASTER_DAYS_SQL),
     "orphan_project_disasters": (R.orphan_project_disasters, R.ORPHAN_PROJECT_DISASTERS_SQL),
     "top_disasters_by_obligation": (R.top_disasters_by_obligation, R.TOP_DISASTERS_BY_OBLIGATION_SQL),
 }
@@ -79,7 +82,10 @@ def test_query_matches_sql(spark, data_root, which, name):
     pairs = {"value", "col_b", "category", "bin"} & set(got.columns)
     pairs |= {"countyCode", "year"} & set(got.columns[1:2])
     two_part = got.columns[0] in ("column", "col_a", "dataset", "scale", "section", "stateCode", "disasterNumber") and (pairs or got.columns[0] in ("dataset", "section"))
-    order = key[:2] if two_part or name == "pair_plot_table" else key[:1]
+    if name == "repeated_project_work":
+        order = key[:5]
+    else:
+        order = key[:2] if two_part or name == "pair_plot_table" else key[:1]
     got = got.sort_values(order, na_position="first").reset_index(drop=True)
     ref = ref.sort_values(order, na_position="first").reset_index(drop=True)
     for c in key:
