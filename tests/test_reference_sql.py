@@ -82,10 +82,8 @@ def test_query_matches_sql(spark, data_root, which, name):
     pairs = {"value", "col_b", "category", "bin"} & set(got.columns)
     pairs |= {"countyCode", "year"} & set(got.columns[1:2])
     two_part = got.columns[0] in ("column", "col_a", "dataset", "scale", "section", "stateCode", "disasterNumber") and (pairs or got.columns[0] in ("dataset", "section"))
-    if name == "repeated_project_work":
-        order = key[:5]
-    else:
-        order = key[:2] if two_part or name == "pair_plot_table" else key[:1]
+    order = key[:2] if two_part or name == "pair_plot_table" else key[:1]
+    order = key[:5] if name == "repeated_project_work" else order
     got = got.sort_values(order, na_position="first").reset_index(drop=True)
     ref = ref.sort_values(order, na_position="first").reset_index(drop=True)
     for c in key:
