@@ -6,8 +6,9 @@ Spark accepts one null token, so every column is read as text, the tokens
 are turned into nulls, and types are inferred afterwards in one aggregate:
 a column becomes ``bigint``, ``double`` or ``boolean`` only if every
 non-null value reads as that type.  Date-like text stays text until the
-cleaning parses it.  A multi-line CSV file cannot be split, so each file is
-one task; land large sources as Parquet once (see ``ingest``).
+cleaning parses it.  Spark reads a multi-line CSV file in one task, so tables
+with larger files than ``WHOLE_FILE_BYTES`` are first cut into records by many
+tasks (see ``records``); the rows are the same.
 """
 
 from __future__ import annotations
@@ -18,6 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefcost.sources.position import POSITION, unsplit_row, with_position
+from reliefcost.sources.records import largest_file, read_records
+
+# The largest file that one task reads whole: the size of Spark's usual blocks.
+WHOLE_FILE_BYTES = 128 << 20
+
+FIELD_OPTIONS = {
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+}
 
 # The null tokens of pandas' CSV reader, in its own order.
 NULL_TOKENS = (
@@ -58,21 +72,14 @@ def read_csv(
     ``types`` names the columns that are not text; without it types are inferred.
     A field that its type can't hold is null.  ``position`` adds ``_position``.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("multiLine", str(multiline or position).lower())
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("inferSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    multiline = multiline or position
+    raw = spark.read.options(header="true", inferSchema="false", multiLine=multiline, **FIELD_OPTIONS).csv(path)
     names = raw.columns
     hidden = [POSITION] if position else []
-    if position:  # a multi-line file is never split, so its rows are numbered in order
+    if multiline and largest_file(spark, path) > WHOLE_FILE_BYTES:
+        fields = F.from_csv("text", raw.schema.toDDL(), FIELD_OPTIONS)
+        raw = read_records(spark, path).select(fields.alias("fields"), POSITION).select("fields.*", *hidden)
+    elif position:  # a multi-line file is never split here, so its rows are numbered in order
         raw = with_position(raw, unsplit_row())
     cleaned = raw.select(*[F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) for c in names], *hidden)
     types = infer_types(cleaned.select(*names)) if types is None else types

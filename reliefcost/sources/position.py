@@ -24,7 +24,7 @@ _ROW_BITS = 40
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
-def _normalized(path: str) -> str:
+def normalized(path: str) -> str:
     """A file URI without scheme and authority, the same however the URI was spelled."""
     return re.sub(_SCHEME, "", path)
 
@@ -42,10 +42,10 @@ def unsplit_row() -> Column:
 def with_position(df: DataFrame, row: Column | None = None) -> DataFrame:
     """``df`` (a file scan) with ``_position``; ``row`` orders the rows of a file (default: Parquet's index)."""
     row = parquet_row() if row is None else row
-    files = sorted(df.inputFiles(), key=_normalized)
+    files = sorted(df.inputFiles(), key=normalized)
     if len(files) <= 1:
         return df.select("*", row.alias(POSITION))
-    ordinals = df.sparkSession.createDataFrame([(_normalized(f), i) for i, f in enumerate(files)], "_file string, _ord bigint")
+    ordinals = df.sparkSession.createDataFrame([(normalized(f), i) for i, f in enumerate(files)], "_file string, _ord bigint")
     keyed = df.select("*", F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("_file"), row.alias("_row"))
     # A left join never drops a row, whatever the path spelling.
     joined = keyed.join(sent_if_small(ordinals), "_file", "left")

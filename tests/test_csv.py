@@ -1,7 +1,12 @@
 """CSV reading and writing with the text a bulk download carries (made-up rows)."""
 
 import datetime as dt
+import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from reliefcost.sources import csv
 from reliefcost.sources.csv import read_csv
 from reliefcost.sources.ingest import ingest_datasets, landed_path
 from reliefcost.sources.writers import read_written_csv, write_csv
@@ -61,3 +66,44 @@ def test_long_ids_stay_apart(spark, tmp_path):
     assert dict(table.dtypes) == {"id": "bigint", "big": "string", "mixed": "string"}
     assert [r["id"] for r in table.orderBy("id").collect()] == [9007199254740992001, 9007199254740992002]
     assert [r["id"] for r in read_csv(spark, str(path), {"id": "bigint"}).orderBy("id").collect()] == [9007199254740992001, 9007199254740992002]
+
+
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Every file counts as large, and a block holds a few lines."""
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 0, raising=False)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+# Made-up fields: line breaks, doubled and stray quotes, quoted commas, white space, nulls.
+FIELDS = (
+    "plain", "", "NA", '""', '"two\nlines"', '"a\n\n""b"",\n"', '5" pipe', '  "x', '"ab"c', '"x "y" z', '"""\n"', '"\n"""', '" , "', "é",
+)
+
+
+def _made_up_csv(seed: int, end: str = "\n") -> str:
+    rng = random.Random(seed)
+    rows = [",".join([str(i), *rng.choices(FIELDS, k=3)]) + "\n" for i in range(400)]
+    long_field = '"' + "a line of a long field\n" * 60 + '"'
+    rows[200:200] = ["\n", f"long,{long_field},x,y\n"]
+    return ("id,\"first\n,field\",b,c\n" + "".join(rows)).replace("\n", end)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_give_the_same_rows_in_order(spark, tmp_path, request, end):
+    for i in range(3):
+        (tmp_path / f"part-{i}.csv").write_text(_made_up_csv(i, end), encoding="utf-8", newline="")
+    whole = read_csv(spark, str(tmp_path), {}, position=True).orderBy("_position").drop("_position").collect()
+    request.getfixturevalue("small_blocks")
+    cut = read_csv(spark, str(tmp_path), {}, position=True)
+    assert cut.select("_position").distinct().count() == len(whole) == 1203
+    assert cut.orderBy("_position").drop("_position").collect() == whole
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, small_blocks):
+    path = tmp_path / "large.csv"
+    path.write_text(_made_up_csv(7), encoding="utf-8")
+    tasks = read_csv(spark, str(path), {}).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 401
